@@ -25,9 +25,9 @@ class Measure:
     sql: str
     ordered: bool = False
 
-    def column(self, prefix: str = "") -> Column:
+    def column(self) -> Column:
         """The aggregate, named after the measure."""
-        return F.expr(f"{self.sql} AS `{prefix}{self.name}`")
+        return F.expr(f"{self.sql} AS `{self.name}`")
 
 
 def _value_at(position: str) -> str:
@@ -54,7 +54,8 @@ MIN_MINUS_MAX = Measure("min_minus_max", f"{MIN.sql} - {MAX.sql}")
 LATEST = Measure("latest", _value_at(STATEMENT_COUNT), ordered=True)
 
 # The statement just past the centre of a history of at least three: the third of 3 or 4, the eighth of 13.
-MIDDLE = Measure("mid", _value_at(f"greatest(shiftright({STATEMENT_COUNT} + 3, 1), 3)"), ordered=True)
+MIDDLE_POSITION = f"greatest(shiftright({STATEMENT_COUNT} + 3, 1), 3)"
+MIDDLE = Measure("mid", _value_at(MIDDLE_POSITION), ordered=True)
 
 # The first and last values that are not missing.
 FIRST = Measure("first", f"min_by(value, IF(value IS NULL, NULL, {POSITION}))", ordered=True)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from riskpanel.functions.dates import falls_on
 from riskpanel.functions.numbers import MISSING_MARK, array_of, finite_double
 from riskpanel.operators.histories import Histories, Step
-from riskpanel.operators.measures import Measure
+from riskpanel.operators.measures import MIDDLE_POSITION, POSITION, Measure
 from riskpanel.operators.ordering import with_row_number
 from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, ValueOf, attribute_name
-from riskpanel.spec import ATTRIBUTE, CUSTOMER, CUSTOMER_CODE, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
+from riskpanel.spec import CUSTOMER, CUSTOMER_CODE, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
 
 NUMBERS = "numbers"
 CODES = "codes"
@@ -78,6 +78,20 @@ def measure_attributes(statements: DataFrame, attributes: Sequence[str], measure
     )
 
 
+def middle_values(statements: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Per customer and attribute, ``x_mid``: the value on the middle statement, null if the history is too short.
+
+    Only one statement per customer is unpacked; in a history without a middle, the last one stands in to give the rows.
+    """
+
+    def pick(numbered: DataFrame) -> DataFrame:
+        values = unpack(numbered.where(f"{POSITION} = least({MIDDLE_POSITION}, {STATEMENT_COUNT})"), len(attributes))
+        middle = F.expr(f"IF({POSITION} = {MIDDLE_POSITION}, {VALUE}, NULL) AS x_mid")
+        return values.select(CUSTOMER, attribute_name(attributes), middle)
+
+    return Histories.of(pack(statements, attributes)).numbered().apply(pick)
+
+
 def last_statements(statements: DataFrame, count: int = 1) -> DataFrame:
     """Each customer's last ``count`` statements, whole, with ``recency`` from 1 for the latest.
 
@@ -158,7 +172,7 @@ def category_levels(train: DataFrame, test: DataFrame, categorical: Sequence[str
         F.count_if("in_train").alias("train_customers"), F.count_if(~F.col("in_train")).alias("test_customers")
     )
     return counts.select(
-        attribute_name(categorical).alias(ATTRIBUTE),
+        attribute_name(categorical),
         "code",
         "train_customers",
         "test_customers",

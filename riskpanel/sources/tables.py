@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.functions.numbers import quoted
+from riskpanel.session import concurrently
 from riskpanel.spec import CARD_STATEMENTS, CUSTOMER, DATE, LOADED_AT, SEQUENCE, PanelSpec
 
 SCORE_LINES_SCHEMA = "line_id bigint, model_name string, customer_id string, prediction double"
@@ -13,6 +16,8 @@ TRAINING_LOG_SCHEMA = (
     "run_id bigint, fold int, boost_round int, data_split string, metric_name string, metric_value double"
 )
 
+_MAX_DICTIONARY_COLUMNS = 500
+
 
 def statement_schema(spec: PanelSpec = CARD_STATEMENTS) -> str:
     """The schema of statements as they are delivered, with the date still text."""
@@ -40,6 +45,16 @@ def read_statements(spark: SparkSession, path: str, spec: PanelSpec = CARD_STATE
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at the path and return it as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    """Replace the Parquet table at the path and return it as read back.
+
+    Feature tables are written without dictionaries: their values rarely repeat, and a thousand dictionaries per task
+    cost more memory and time than they save.
+    """
+    dictionaries = len(rows.schema) <= _MAX_DICTIONARY_COLUMNS
+    rows.write.mode("overwrite").option("parquet.enable.dictionary", dictionaries).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_all(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Store several tables, given by path, side by side."""
+    return concurrently(spark, lambda path: store(tables[path], path), tables)
