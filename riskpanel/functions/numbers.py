@@ -62,6 +62,11 @@ def half_precision(value: str) -> str:
     return f"IF(abs({value}) < {_HALF_OVERFLOW}, float(rint({value} / {step}) * {step}), NULL)"
 
 
+def denoised_half(value: str) -> str:
+    """The denoised value rounded to half precision, widened to double."""
+    return f"double({half_precision(denoised(value))})"
+
+
 def safe_divide(numerator: str, denominator: str) -> str:
     """The quotient, or null where the denominator is zero."""
     return f"try_divide({numerator}, {denominator})"

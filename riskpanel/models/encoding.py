@@ -1,0 +1,76 @@
+"""Translating between our feature arrays and trees on one side, and MLlib's vectors and saved nodes on the other."""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskpanel.functions.arrays import constant_array
+from riskpanel.operators.matrix import FEATURES
+
+# The fields of a node in the Parquet table that MLlib saves a tree model as.
+SAVED_NODE_FIELDS = (
+    "id int, prediction double, impurityStats array<double>, gain double, leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>, numCategories int>"
+)
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """The features of a vector, in order, and the codes of the unordered ones.
+
+    A code is replaced by its place among the feature's ``levels``, from 1. Place 0 stands for any code that training
+    never saw, which every split sends to the right.
+    """
+
+    features: Sequence[str]
+    levels: Mapping[str, Sequence[int]]
+
+    def restricted_to(self, places: Sequence[int]) -> Encoding:
+        """The encoding of the features at these places."""
+        kept = [self.features[place] for place in places]
+        return Encoding(kept, {name: codes for name, codes in self.levels.items() if name in kept})
+
+    def bins(self, at_least: int) -> int:
+        """MLlib needs a bin for every level."""
+        return max([at_least, *(len(codes) + 1 for codes in self.levels.values())])
+
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        """Replace the array ``features`` by a vector that declares the unordered features."""
+        values = F.col(FEATURES)
+        declared = {"num_attrs": len(self.features)}
+        if self.levels:
+            levels = self._levels_by_feature().cast("array<array<float>>")
+            values = F.transform(values, lambda x, no: F.coalesce(F.array_position(levels[no], x), x))
+            nominal = [{"idx": self.features.index(name), "num_vals": len(c) + 1} for name, c in self.levels.items()]
+            declared["attrs"] = {"nominal": nominal}
+        vector = array_to_vector(values).alias(FEATURES, metadata={"ml_attr": declared})
+        return rows.select(*rows.drop(FEATURES).columns, vector)
+
+    def node_columns(self) -> list[Column]:
+        """The structure of ``tree_nodes``, from columns with the :data:`SAVED_NODE_FIELDS`.
+
+        MLlib also goes left *at* a threshold, which is therefore raised by the least amount that changes a double.
+        """
+        feature_no, left = F.col("split.featureIndex"), F.col("split.leftCategoriesOrThreshold")
+        is_leaf, by_codes = F.col("leftChild") < 0, F.col("split.numCategories") >= 0
+        at_most = F.get(left, 0)
+        below = at_most + F.greatest(F.abs(at_most) * sys.float_info.epsilon, F.lit(sys.float_info.min))
+        levels = F.coalesce(F.get(self._levels_by_feature(), feature_no), F.array())
+        return [
+            F.col("id").alias("node_no"),
+            F.when(is_leaf, "leaf").when(by_codes, "category").otherwise("numeric").alias("node_kind"),
+            F.coalesce(F.get(constant_array(self.features, "string"), feature_no), F.lit("")).alias("feature"),
+            F.when(is_leaf | by_codes, 0.0).otherwise(below).alias("threshold"),
+            F.filter(levels, lambda code, no: F.array_contains(left, (no + 1).cast("double"))).alias("left_codes"),
+            F.col("leftChild").alias("left_no"),
+            F.col("rightChild").alias("right_no"),
+        ]
+
+    def _levels_by_feature(self) -> Column:
+        return constant_array((self.levels.get(name) for name in self.features), "array<int>")

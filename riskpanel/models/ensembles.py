@@ -7,15 +7,16 @@ it is among ``left_codes``. A model's margin is ``base_margin`` plus the ``leaf_
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.scores import probability
 from riskpanel.models.forest import Forest, add_leaf_sums
 from riskpanel.operators.bounded import collect_at_most
@@ -126,7 +127,7 @@ class Ensembles:
         sizes = self.nodes.groupBy(MODEL_ID).agg(
             F.expr("count_if(node_no = 0) AS model_trees"), F.expr(f"count_if(NOT {_IS_SPLIT}) AS model_leaves")
         )
-        offered = sizes.withColumn("feature", F.explode(F.split(F.lit("\n".join(self.features)), "\n")))
+        offered = sizes.withColumn("feature", F.explode(constant_array(self.features, "string")))
         used = self.nodes.where(_IS_SPLIT).groupBy(MODEL_ID, "feature").agg(F.count("*").alias("split_count"))
         counts = offered.join(used, [MODEL_ID, "feature"], "left").fillna(0, "split_count")
         return counts.select(MODEL_ID, "feature", "split_count", "model_trees", "model_leaves")
@@ -141,15 +142,16 @@ class Ensembles:
 
 def unstack_predictions(summed: DataFrame, stops: Sequence[Stop]) -> DataFrame:
     """Turn the result of :meth:`Ensembles.with_leaf_sums` into one row per stop."""
-
-    def of_stop(values: Iterable[str], sql_type: str) -> Column:
-        return F.expr(f"CAST(array({', '.join(values)}) AS array<{sql_type}>)[stop_no]")
-
-    margin = F.col("leaf_sum") + of_stop((f"{model.base_margin!r}D" for model, _ in stops), "double")
+    described = constant_array(
+        ({MODEL_ID: model.model_id, TREES: trees, "base_margin": model.base_margin} for model, trees in stops),
+        f"struct<{MODEL_ID} bigint, {TREES} int, base_margin double>",
+    )
+    stop = described[F.col("stop_no")]
+    margin = stop["base_margin"] + F.col("leaf_sum")
     return summed.selectExpr("*", "posexplode(leaf_sums) AS (stop_no, leaf_sum)").select(
         *summed.drop("leaf_sums").columns,
-        of_stop((f"{model.model_id}L" for model, _ in stops), "bigint").alias(MODEL_ID),
-        of_stop((str(trees) for _, trees in stops), "int").alias(TREES),
+        stop[MODEL_ID].alias(MODEL_ID),
+        stop[TREES].alias(TREES),
         margin.alias(MARGIN),
         probability(margin).alias(PREDICTION),
     )

@@ -26,6 +26,7 @@ class Forest:
         nodes = nodes.sort_by([(name, "ascending") for name in ("model_id", "tree_no", "node_no")])
         node_no, kind = nodes["node_no"].to_numpy(), nodes["node_kind"].to_numpy()
         self.roots = np.flatnonzero(node_no == 0)
+        self.block_rows = max(16, _CELLS_PER_BLOCK // max(1, len(self.roots)))
         self.model_id = nodes["model_id"].to_numpy()[self.roots]
         self.tree_no = nodes["tree_no"].to_numpy()[self.roots]
         self.is_split = kind != "leaf"
@@ -78,14 +79,23 @@ class Forest:
 
 def add_leaf_sums(batches: Iterator[pa.RecordBatch], forest: Forest, stops: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Replace each batch's last column, the feature arrays, by the arrays of :meth:`Forest.leaf_sums`."""
-    block = max(16, _CELLS_PER_BLOCK // max(1, len(forest.roots)))
     for batch in batches:
-        for start in range(0, len(batch), block):
-            part = batch.slice(start, block)
-            values = part.columns[-1].flatten().to_numpy()
-            sums = forest.leaf_sums(values.reshape(len(part), len(values) // len(part)), stops)
-            offsets = np.arange(len(part) + 1, dtype=np.int32) * len(stops)
-            yield part.set_column(part.num_columns - 1, "leaf_sums", pa.ListArray.from_arrays(offsets, sums.ravel()))
+        for start in range(0, len(batch), forest.block_rows):
+            block = batch.slice(start, forest.block_rows)
+            sums = forest.leaf_sums(_as_matrix(block.columns[-1]), stops)
+            offsets = np.arange(len(block) + 1, dtype=np.int32) * len(stops)
+            yield block.set_column(block.num_columns - 1, "leaf_sums", pa.ListArray.from_arrays(offsets, sums.ravel()))
+
+
+def leaf_totals(forest: Forest, features: pa.Array) -> pa.Array:
+    """For each feature array, the sum of the leaves reached in all trees."""
+    blocks = (features.slice(start, forest.block_rows) for start in range(0, len(features), forest.block_rows))
+    return pa.array(np.concatenate([forest.leaf_values(_as_matrix(block)).sum(axis=1) for block in blocks]))
+
+
+def _as_matrix(arrays: pa.Array) -> np.ndarray:
+    values = arrays.flatten().to_numpy()
+    return values.reshape(len(arrays), len(values) // len(arrays))
 
 
 def _pairs(high: np.ndarray, low: np.ndarray) -> np.ndarray:

@@ -1,0 +1,148 @@
+"""Boosting with tree dropout, a leaf limit and an L2 penalty, composed of MLlib regression trees.
+
+Each round is a Newton step (Friedman, Hastie and Tibshirani, 2000): a weighted least-squares tree, which MLlib fits
+across the cluster. The penalty decides which of its splits stay and shrinks its leaves; MLlib's search for each split
+does not see it. Dropout follows Rashmi and Gilad-Bachrach (2015).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskpanel.functions.scores import probability
+from riskpanel.models.boosting import FittedTrees
+from riskpanel.models.encoding import SAVED_NODE_FIELDS, Encoding
+from riskpanel.models.ensembles import MARGIN, MODEL_ID, TREE_NODES_SCHEMA
+from riskpanel.models.forest import Forest, leaf_totals
+from riskpanel.models.settings import BoostingSettings, Regularization
+from riskpanel.operators.bounded import arrow_table
+from riskpanel.operators.matrix import FEATURES, features_at
+from riskpanel.sources.storage import checkpointed
+from riskpanel.spec import CUSTOMER, TARGET
+
+Node = dict[str, Any]
+
+# Margins are stored with the rows this often. In between, only trees whose weight has changed since are walked.
+ROUNDS_PER_CHECKPOINT = 25
+
+_LEAST_CURVATURE = 1e-6
+_LEAF = {"node_kind": "leaf", "feature": "", "threshold": 0.0, "left_codes": [], "left_no": -1, "right_no": -1}
+
+
+def fit_regularized_trees(rows: DataFrame, encoding: Encoding, settings: BoostingSettings, folder: str) -> FittedTrees:
+    """Fit on rows with ``customer_id``, ``target`` and ``features``; MLlib's trees are saved in the new ``folder``."""
+    random = np.random.default_rng(settings.seed)
+    positives, negatives = rows.selectExpr(f"count_if({TARGET} = 1)", f"count_if({TARGET} = 0)").first()
+    base_margin = math.log((positives + 0.5) / (negatives + 0.5))
+    stored = rows.select(CUSTOMER, TARGET, FEATURES, F.lit(base_margin).alias(MARGIN))
+    trees: list[pa.Table] = []
+    weights, stored_weights = np.zeros(settings.rounds), np.zeros(settings.rounds)
+
+    for tree_no in range(settings.rounds):
+        if tree_no and tree_no % ROUNDS_PER_CHECKPOINT == 0:
+            stored = checkpointed(_shift_margins(stored, trees, weights - stored_weights, encoding))
+            stored_weights = weights.copy()
+        dropped = draw_dropped(random, tree_no, settings.regularization)
+        remaining = weights.copy()
+        remaining[dropped] = 0
+        sample = _shift_margins(_sample_rows(stored, tree_no, settings), trees, remaining - stored_weights, encoding)
+
+        offered = math.ceil(settings.feature_share * len(encoding.features))
+        places = sorted(random.choice(len(encoding.features), offered, replace=False).tolist())
+        narrowed = sample.withColumn(FEATURES, features_at(places))
+        grown = _fit_newton_step(narrowed, encoding.restricted_to(places), settings, f"{folder}/tree-{tree_no}")
+        nodes = ({**node, MODEL_ID: 0, "tree_no": tree_no} for node in prune(grown, settings.regularization))
+        trees.append(arrow_table(nodes, TREE_NODES_SCHEMA))
+
+        # The new tree partly does the work of the dropped ones, so all of them are scaled to share it.
+        weights[dropped] *= len(dropped) / (len(dropped) + 1)
+        weights[tree_no] = settings.learning_rate / (len(dropped) + 1)
+
+    model = _weighted(trees, weights)
+    return FittedTrees(rows.sparkSession.createDataFrame(model).drop(MODEL_ID), model.num_rows, base_margin)
+
+
+def draw_dropped(random: np.random.Generator, trees: int, restraints: Regularization) -> np.ndarray:
+    """The numbers of the earlier trees that this round does without."""
+    if random.random() < restraints.rounds_without_dropout:
+        return np.empty(0, int)
+    count = min(random.binomial(trees, restraints.drop_share), restraints.max_dropped)
+    return random.permutation(trees)[:count]
+
+
+def prune(nodes: Sequence[Node], restraints: Regularization) -> list[Node]:
+    """Cut a tree back to what growing it best leaf first would give, and set its penalized gains and leaf values.
+
+    Each node brings the summed ``curvature`` and ``residual`` of its rows.
+    """
+    by_number = {node["node_no"]: node for node in nodes}
+
+    def step(node: Node) -> float:
+        return node["residual"] / (node["curvature"] + restraints.l2_penalty)
+
+    def children(node: Node) -> list[Node]:
+        return [] if node["node_kind"] == "leaf" else [by_number[node["left_no"]], by_number[node["right_no"]]]
+
+    def gain(node: Node) -> float:
+        return sum(child["residual"] * step(child) for child in children(node)) - node["residual"] * step(node)
+
+    splits, leaves = [], [by_number[0]]
+    while len(leaves) < restraints.max_leaves and gain(best := max(leaves, key=gain)) > restraints.min_gain:
+        splits.append({**best, "gain": gain(best), "leaf_value": 0.0})
+        leaves = [leaf for leaf in leaves if leaf is not best] + children(best)
+    return splits + [{**leaf, **_LEAF, "gain": 0.0, "leaf_value": step(leaf)} for leaf in leaves]
+
+
+def _sample_rows(rows: DataFrame, tree_no: int, settings: BoostingSettings) -> DataFrame:
+    draw = tree_no // settings.regularization.rows_redrawn_every
+    lot = F.pmod(F.xxhash64(F.lit(settings.seed), F.lit(draw), CUSTOMER), F.lit(1 << 20))
+    return rows.where(lot < settings.row_share * (1 << 20))
+
+
+def _fit_newton_step(rows: DataFrame, encoding: Encoding, settings: BoostingSettings, folder: str) -> list[Node]:
+    chance = probability(F.col(MARGIN))
+    curvature = F.greatest(chance * (1 - chance), F.lit(_LEAST_CURVATURE))
+    steps = rows.select(FEATURES, curvature.alias("curvature"), ((F.col(TARGET) - chance) / curvature).alias("step"))
+    learner = DecisionTreeRegressor(
+        featuresCol=FEATURES,
+        labelCol="step",
+        weightCol="curvature",
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        maxBins=encoding.bins(settings.bins),
+        seed=settings.seed,
+    )
+    vectors = encoding.vectors(steps).persist()
+    try:
+        learner.fit(vectors).save(folder)
+    finally:
+        vectors.unpersist()
+    sums = [F.col("impurityStats")[0].alias("curvature"), F.col("impurityStats")[1].alias("residual")]
+    saved = rows.sparkSession.read.schema(SAVED_NODE_FIELDS).parquet(f"{folder}/data")
+    return [node.asDict() for node in saved.select(*encoding.node_columns(), *sums).collect()]
+
+
+def _shift_margins(rows: DataFrame, trees: Sequence[pa.Table], changes: np.ndarray, encoding: Encoding) -> DataFrame:
+    """Add to each margin what the changes in the trees' weights amount to."""
+    if not changes.any():
+        return rows
+    forest = Forest(_weighted(trees, changes), encoding.features)
+    shift = F.arrow_udf(lambda features: leaf_totals(forest, features), "double")
+    return rows.withColumn(MARGIN, F.col(MARGIN) + shift(FEATURES))
+
+
+def _weighted(trees: Sequence[pa.Table], weights: np.ndarray) -> pa.Table:
+    return pa.concat_tables(
+        tree.drop_columns("leaf_value").append_column("leaf_value", pc.multiply(tree["leaf_value"], weight))
+        for tree, weight in zip(trees, weights)
+        if weight
+    )

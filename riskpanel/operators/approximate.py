@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.numbers import is_finite
 from riskpanel.functions.scores import NEGATIVE_WEIGHT, class_weight, shuffle_key, total_weight
 from riskpanel.operators.bounded import broadcast_if_small
@@ -15,7 +16,7 @@ from riskpanel.operators.ordering import with_edges_passed
 from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, attribute_name, attribute_values
 from riskpanel.spec import CUSTOMER, PREDICTION, TARGET
 
-QUANTILES = 4000
+QUANTILES = 2000
 RANKING_EDGES = 4095
 
 # A group's edges take up to half a megabyte.
@@ -45,7 +46,7 @@ def approx_rank_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def approx_cutoff(scored: DataFrame, by: Sequence[str], share: float = TOP_PERCENT / 100) -> DataFrame:
-    """Per group, the exact ``total_weight`` and the ``cutoff`` score above which ``share`` of it lies, within 0.05%.
+    """Per group, the exact ``total_weight`` and the ``cutoff`` score above which ``share`` of it lies, within 0.07%.
 
     Spark's quantile sketch knows no weights, so each class gets its own, and their quantiles are merged by weight.
     """
@@ -71,7 +72,7 @@ def riskiest_customers(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def with_approx_rank_share(scores: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add ``rank_share``: the share of the group's scores below this one, equal ones counting half, within 0.05%."""
+    """Add ``rank_share``: the share of the group's scores below this one, equal ones counting half, within 0.07%."""
     quantiles = scores.groupBy(*by).agg(_quantiles(PREDICTION, QUANTILES))
     joined = scores.join(broadcast_if_small(quantiles, _MAX_BROADCAST_GROUPS), list(by))
     located = with_edges_passed(joined, "quantiles", QUANTILES, {"below": f"< {PREDICTION}", "upto": f"<= {PREDICTION}"})
@@ -90,8 +91,8 @@ def attribute_bins(statements: DataFrame, attributes: Sequence[str], bins: int =
 
 def _quantiles(column: str, count: int) -> Column:
     """The values at the shares 1/count to 1, from a sketch whose error is a quarter of that step."""
-    shares = ", ".join(f"{no / count!r}D" for no in range(1, count + 1))
-    return F.expr(f"percentile_approx({column}, array({shares}), {4 * count}) AS quantiles")
+    shares = constant_array((no / count for no in range(1, count + 1)), "double")
+    return F.percentile_approx(column, shares, 4 * count).alias("quantiles")
 
 
 def _interpolated_counts(bins: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -35,5 +35,9 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records as a DataFrame. Going through Arrow spares the Python workers that a plain list would start."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(records, schema))
+
+
+def arrow_table(records: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
+    """The fields of the records that a Spark schema names; absent ones are null."""
+    return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema)))

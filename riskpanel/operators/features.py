@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.numbers import denoised_double, quoted
+from riskpanel.functions.numbers import denoised_double, denoised_half, quoted
 from riskpanel.operators import measures
 from riskpanel.operators.measures import Measure
 from riskpanel.operators.statements import ATTRIBUTE_NO, attribute_name, named, payment_position
-from riskpanel.operators.summaries import CALENDAR_FEATURES, calendar_profile, summarize
+from riskpanel.operators.summaries import CALENDAR_FEATURES, calendar_profile, histories_for, pack, take_measures, unpack
 from riskpanel.spec import CUSTOMER, DATE, TARGET, PanelSpec, require_columns
 
 _COUNTS = (measures.COUNT, measures.DISTINCT)
@@ -20,19 +20,21 @@ _COUNTS = (measures.COUNT, measures.DISTINCT)
 
 @dataclass(frozen=True)
 class FeatureSwitches:
-    """The blocks of features that can be left out.
+    """The blocks of features that can be left out, and how they are computed.
 
     Attributes:
         category: Counts, deviations, means and first values of the codes. The latest codes always stay.
         lag: First values of the numeric attributes, and recent differences of the family attributes.
         middle: The family attributes on the middle statement.
         difference_periods: How many statements back the recent differences reach.
+        half_precision: Also round the denoised numbers to 16 bits, for models that were fitted on such values.
     """
 
     category: bool = True
     lag: bool = True
     middle: bool = True
     difference_periods: tuple[int, ...] = (1, 2)
+    half_precision: bool = False
 
 
 ALL_BLOCKS = FeatureSwitches()
@@ -54,8 +56,9 @@ class FeatureSet:
     Plans thus stay a few columns wide until the last projection, and only the measures that are read get computed.
     """
 
-    def __init__(self, spec: PanelSpec, features: Sequence[Feature]) -> None:
+    def __init__(self, spec: PanelSpec, features: Sequence[Feature], half_precision: bool = False) -> None:
         self.spec = spec
+        self.half_precision = half_precision
         self.features = tuple(features)
         self.names = [feature.name for feature in features]
         self.measures = list(dict.fromkeys([measures.LATEST, *(f.measure for f in features if f.measure)]))
@@ -78,7 +81,7 @@ class FeatureSet:
             features += _block(spec.families, [measures.MIDDLE])
         if switches.category:
             features += cls.of_categories(spec).features
-        return cls(spec, features)
+        return cls(spec, features, switches.half_precision)
 
     @classmethod
     def of_categories(cls, spec: PanelSpec) -> FeatureSet:
@@ -87,32 +90,38 @@ class FeatureSet:
         return cls(spec, _block(spec.categorical, variation) + _block(spec.averaged_codes, [measures.MEAN]))
 
     @classmethod
-    def by_name(cls, spec: PanelSpec, names: Sequence[str]) -> FeatureSet:
+    def by_name(cls, spec: PanelSpec, names: Sequence[str], switches: FeatureSwitches = ALL_BLOCKS) -> FeatureSet:
         """The features with these names, in that order. An unknown name is refused."""
-        catalog = {feature.name: feature for feature in cls.full(spec).features}
+        catalog = {feature.name: feature for feature in cls.full(spec, switches).features}
         require_columns(catalog, names, "the feature table")
-        return cls(spec, [catalog[name] for name in names])
+        return cls(spec, [catalog[name] for name in names], switches.half_precision)
 
     def profiles(
-        self, statements: DataFrame, facts: DataFrame | None = None, customers: DataFrame | None = None
+        self, statements: DataFrame, extras: DataFrame | None = None, customers: DataFrame | None = None
     ) -> DataFrame:
-        """One row per customer on which :meth:`expressions` can be evaluated. Numbers are denoised first.
+        """One row per customer on which :meth:`expressions` can be evaluated.
 
         Args:
             statements: Valid statements.
-            facts: The calendar profile, perhaps with further columns, such as labels. It is joined while the profiles
-                are still partitioned by id. By default it is computed if a feature needs it.
+            extras: Further columns per customer, such as labels, joined while the profiles are partitioned by id.
             customers: Restricts the work to the customers listed.
         """
-        if facts is None and set(self.names) & set(CALENDAR_FEATURES):
-            facts = calendar_profile(statements)
+        needs_calendar = not set(self.names).isdisjoint(CALENDAR_FEATURES)
 
-        def finish(summaries: DataFrame) -> DataFrame:
-            gathered = self.gather(summaries)
-            return gathered if facts is None else gathered.join(facts.hint("shuffle_hash"), CUSTOMER, "left")
+        def profile_route(packed: DataFrame) -> DataFrame:
+            profiles = self.gather(take_measures(self.unpack(packed), self.measures))
+            for narrow in (calendar_profile(packed) if needs_calendar else None, extras):
+                if narrow is not None:
+                    # Hashing the narrow side spares sorting the wide one.
+                    profiles = profiles.join(narrow.hint("shuffle_hash"), CUSTOMER, "left")
+            return profiles
 
-        numeric, categorical = self.spec.numeric, self.spec.categorical
-        return summarize(statements, numeric, categorical, self.measures, finish, denoised_double, customers)
+        packed = pack(statements, self.spec.numeric, self.spec.categorical)
+        return histories_for(packed, self.measures, customers).apply(profile_route)
+
+    def unpack(self, packed: DataFrame) -> DataFrame:
+        """The values that measures are taken of: codes as they are, numbers denoised."""
+        return unpack(packed, len(self.spec.numeric), denoised_half if self.half_precision else denoised_double)
 
     def gather(self, summaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Fold the measures of each customer's attributes, one row each, into the array ``profile``."""
@@ -145,12 +154,8 @@ def build_features(
 
     Nothing is fitted, so training and test statements are processed independently. Undefined features are null.
     """
-    facts = calendar_profile(statements)
-    leading = [CUSTOMER, DATE]
-    if extras is not None:
-        facts = facts.join(extras, CUSTOMER, "left")
-        leading += extras.drop(CUSTOMER).columns
-    return features.profiles(statements, facts, customers).selectExpr(*leading, *named(features.expressions()))
+    leading = [CUSTOMER, DATE, *(extras.drop(CUSTOMER).columns if extras is not None else ())]
+    return features.profiles(statements, extras, customers).selectExpr(*leading, *named(features.expressions()))
 
 
 def attach_labels(customers: DataFrame, labels: DataFrame) -> DataFrame:

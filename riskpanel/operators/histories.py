@@ -2,12 +2,13 @@
 
 Nearly all histories are a dozen statements that lie in as many files. Aggregating them before the shuffle would only
 inflate it, so they are shuffled once, as they are, and everything else happens in place. A pooled account may hold a
-large share of all statements. It takes another route: it is numbered by a sort across the cluster and aggregated where
-its rows lie. Both routes give the same results.
+large share of all statements. It takes another route: it is numbered by a sort across the cluster, and aggregated in
+parts wherever its rows lie. Both routes give the same results.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,21 +24,35 @@ DEFAULT_POOLED_SIZE = 20_000
 
 # An account that is not among so many largest holds under 1/10,000 of the statements, a fair load for one task.
 MAX_POOLED_ACCOUNTS = 10_000
-_SIGHTINGS = 200
 
-Step = Callable[[DataFrame], DataFrame]
+# The aggregation buffers of so many statements take about half a gigabyte.
+STATEMENTS_PER_TASK = 250_000
+_MAX_TASKS = 200_000
 
+# How often an account of the pooled size shows up in the sample.
+_SIGHTINGS = 200
 
-def find_pooled_accounts(statements: DataFrame) -> list[str]:
-    """The customers with about ``spark.riskpanel.pooledAccountRows`` statements or more.
 
-    Sizes are estimated from a sample of the id column. The estimate only picks a route; every statement is processed.
+@dataclass(frozen=True)
+class SizeEstimate:
+    """Which accounts are pooled, and about how many statements all others have together.
+
+    The estimate only picks routes and a number of tasks; every statement is processed whatever it says.
     """
-    size = int(statements.sparkSession.conf.get(POOLED_SIZE_SETTING, str(DEFAULT_POOLED_SIZE)))
-    sightings = min(size, _SIGHTINGS)
-    counts = statements.select(CUSTOMER).sample(fraction=sightings / size, seed=0).groupBy(CUSTOMER).count()
-    largest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(MAX_POOLED_ACCOUNTS)
-    return [row[CUSTOMER] for row in largest.collect()]
+
+    pooled_accounts: list[str]
+    ordinary_statements: float
+
+    @classmethod
+    def of(cls, statements: DataFrame) -> SizeEstimate:
+        """Count a sample of the id column. An account is pooled from ``spark.riskpanel.pooledAccountRows`` rows on."""
+        size = int(statements.sparkSession.conf.get(POOLED_SIZE_SETTING, str(DEFAULT_POOLED_SIZE)))
+        sightings = min(size, _SIGHTINGS)
+        counts = statements.select(CUSTOMER).sample(fraction=sightings / size, seed=0).rollup(CUSTOMER).count()
+        largest = counts.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(1 + MAX_POOLED_ACCOUNTS)
+        pooled = dict(largest.collect())
+        everyone = pooled.pop(None, 0)
+        return cls(list(pooled), (everyone - sum(pooled.values())) * size / sightings)
 
 
 @dataclass(frozen=True)
@@ -50,16 +65,17 @@ class Histories:
     @classmethod
     def of(cls, statements: DataFrame, customers: DataFrame | None = None) -> Histories:
         """The histories of all customers, or of those listed in ``customers``."""
-        accounts = find_pooled_accounts(statements)
-        is_pooled = F.col(CUSTOMER).isin(accounts)
-        ordinary = statements.where(~is_pooled) if accounts else statements
-        pooled = statements.where(is_pooled) if accounts else None
+        estimate = SizeEstimate.of(statements)
+        is_pooled = F.col(CUSTOMER).isin(estimate.pooled_accounts)
+        ordinary, pooled = statements, None
+        if estimate.pooled_accounts:
+            ordinary, pooled = statements.where(~is_pooled), statements.where(is_pooled)
         if customers is not None:
             wanted = customers.select(CUSTOMER).distinct()
             ordinary = ordinary.join(wanted, CUSTOMER, "left_semi")
             if pooled is not None:
                 pooled = pooled.join(F.broadcast(wanted.where(is_pooled)), CUSTOMER, "left_semi")
-        return cls(ordinary.repartition(CUSTOMER), pooled)
+        return cls(_partitioned_by_customer(ordinary, estimate.ordinary_statements), pooled)
 
     def numbered(self) -> Histories:
         """Add ``history_position``, from 1 by date and then arrival, and the history's length, ``s_2_count``."""
@@ -70,11 +86,23 @@ class Histories:
         )
         if self.pooled is None:
             return Histories(ordinary)
-        keys = self.pooled.select(CUSTOMER, DATE, SEQUENCE)
-        places = with_row_number(keys, POSITION, [DATE, SEQUENCE], by=[CUSTOMER], group_size=STATEMENT_COUNT)
-        return Histories(ordinary, self.pooled.join(places.drop(CUSTOMER, DATE).hint("merge"), SEQUENCE))
+        keys = [CUSTOMER, DATE, SEQUENCE]
+        places = with_row_number(self.pooled.select(*keys), POSITION, keys[1:], [CUSTOMER], group_size=STATEMENT_COUNT)
+        return Histories(ordinary, self.pooled.join(places.hint("merge"), keys))
+
+    def apply(self, step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Run ``step`` on both routes and unite the results.
 
-    def apply(self, step: Step = lambda rows: rows) -> DataFrame:
-        """Run ``step`` on both routes and unite the results. It may group by customer, but not use a window."""
+        The step may group and join by customer, which costs ordinary customers no further shuffle. It must not put a
+        customer's statements into a window or a list.
+        """
         result = step(self.ordinary)
         return result if self.pooled is None else result.unionByName(step(self.pooled))
+
+
+def _partitioned_by_customer(statements: DataFrame, count: float) -> DataFrame:
+    """The session's number of shuffle partitions is raised where it would make the later aggregation spill."""
+    needed = min(math.ceil(count / STATEMENTS_PER_TASK), _MAX_TASKS)
+    if needed > int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return statements.repartition(needed, CUSTOMER)
+    return statements.repartition(CUSTOMER)

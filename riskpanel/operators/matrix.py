@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.numbers import array_of, imputed, is_finite, quoted
 from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, attribute_name
 from riskpanel.spec import CUSTOMER, NEVER_FEATURES, TARGET, require_columns
@@ -34,25 +35,30 @@ def model_matrix(table: DataFrame) -> DataFrame:
     return table.selectExpr(*keys, *cells)
 
 
-def imputation_report(table: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Per ``feature``: its type, size and range in the matrix, and how many of the table's values were ``imputed``."""
-    types = _narrow_types(matrix)
-    cells = f"posexplode({array_of(types)}) AS ({ATTRIBUTE_NO}, {VALUE})"
-    is_gap = F.expr(f"({is_finite(VALUE)}) IS NOT TRUE")
-    gaps = table.selectExpr(cells).groupBy(ATTRIBUTE_NO).agg(F.count_if(is_gap).alias("imputed"))
-    ranges = (
-        matrix.selectExpr(cells)
+def imputation_report(table: DataFrame) -> DataFrame:
+    """Per ``feature`` of a table: its type, size and range in the model matrix, and how many values were ``imputed``.
+
+    Narrowing keeps the order of values, so one pass over the table suffices and only the extremes are narrowed.
+    """
+    types = _narrow_types(table)
+    filled = F.expr(imputed(VALUE, "double"))
+    totals = (
+        table.selectExpr(f"posexplode({array_of(types)}) AS ({ATTRIBUTE_NO}, {VALUE})")
         .groupBy(ATTRIBUTE_NO)
-        .agg(F.count("*").alias("customers"), F.min(VALUE).alias("min_value"), F.max(VALUE).alias("max_value"))
+        .agg(
+            F.count("*").alias("customers"),
+            F.expr(f"count_if(({is_finite(VALUE)}) IS NOT TRUE) AS imputed"),
+            F.min(filled).alias("min_value"),
+            F.max(filled).alias("max_value"),
+        )
     )
-    return ranges.join(gaps, ATTRIBUTE_NO).select(
-        attribute_name(list(types)).alias("feature"),
-        attribute_name(list(types.values())).alias("stored_type"),
-        "customers",
-        "imputed",
-        F.col("min_value").cast("double"),
-        F.col("max_value").cast("double"),
+    stored_type = constant_array(types.values(), "string")[F.col(ATTRIBUTE_NO)]
+    extremes = (
+        F.when(stored_type == "float", F.col(name).cast("float")).otherwise(F.col(name)).alias(name)
+        for name in ("min_value", "max_value")
     )
+    feature = attribute_name(list(types)).alias("feature")
+    return totals.select(feature, stored_type.alias("stored_type"), "customers", "imputed", *extremes)
 
 
 def feature_array(expressions: Iterable[str], stored_type: str = "float") -> str:
@@ -61,6 +67,11 @@ def feature_array(expressions: Iterable[str], stored_type: str = "float") -> str
     return f"transform({values}, x -> {imputed('x', stored_type)}) AS {FEATURES}"
 
 
+def features_at(places: Iterable[int]) -> Column:
+    """The entries of the array ``features`` at the given places."""
+    return F.transform(constant_array(places, "int"), lambda place: F.col(FEATURES)[place])
+
+
 def feature_rows(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """A feature table as its id, its target if any, and the array of the named features. A missing one is refused."""
     require_columns(table.columns, names, "the feature table")

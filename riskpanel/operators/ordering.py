@@ -100,11 +100,6 @@ def with_edges_passed(rows: DataFrame, edges: str, max_edges: int, conditions: M
     return rows
 
 
-def restore_order(rows: DataFrame, index: str) -> DataFrame:
-    """Sort by a row number and drop it, as the last step before writing."""
-    return rows.orderBy(index).drop(index)
-
-
 def _fixed_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return checkpointed(in_sorted_ranges(rows, order).withColumn(_RANGE, F.spark_partition_id()))
 

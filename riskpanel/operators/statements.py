@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.dates import strict_date
 from riskpanel.functions.numbers import array_of, finite, is_finite, quoted, row_sum, safe_divide
 from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, PanelSpec
@@ -90,8 +91,7 @@ def named(expressions: Mapping[str, str]) -> list[str]:
 
 def attribute_name(attributes: Sequence[str]) -> Column:
     """The ``attribute`` that an ``attribute_no`` stands for. Numbers are cheaper to group and shuffle than names."""
-    names = F.split(F.lit("\n".join(attributes)), "\n")
-    return names[F.col(ATTRIBUTE_NO)].alias(ATTRIBUTE)
+    return constant_array(attributes, "string")[F.col(ATTRIBUTE_NO)].alias(ATTRIBUTE)
 
 
 def attribute_values(statements: DataFrame, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

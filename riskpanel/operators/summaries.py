@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.dates import falls_on
 from riskpanel.functions.numbers import MISSING_MARK, array_of, finite_double
-from riskpanel.operators.histories import Histories, Step
+from riskpanel.operators.histories import Histories
 from riskpanel.operators.measures import MIDDLE_POSITION, POSITION, Measure
 from riskpanel.operators.ordering import with_row_number
 from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, ValueOf, attribute_name
@@ -43,39 +43,27 @@ def unpack(packed: DataFrame, numeric_count: int, clean: ValueOf = finite_double
     )
 
 
-def summarize(
-    statements: DataFrame,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    measures: Sequence[Measure],
-    finish: Step,
-    clean: ValueOf = finite_double,
-    customers: DataFrame | None = None,
-) -> DataFrame:
-    """Take every measure per customer and ``attribute_no``, and pass the result through ``finish``.
+def histories_for(packed: DataFrame, measures: Sequence[Measure], customers: DataFrame | None = None) -> Histories:
+    """The histories of all or the listed customers, numbered only if one of the measures needs that."""
+    histories = Histories.of(packed, customers)
+    return histories.numbered() if any(measure.ordered for measure in measures) else histories
 
-    Grouping the long layout needs a dozen aggregates however many attributes there are, and runs several times faster
-    than one aggregate per attribute and measure. ``finish`` sees ordinary customers still partitioned by id, so
-    regrouping or joining them by id costs no further shuffle.
-    """
-    histories = Histories.of(pack(statements, numeric, categorical), customers)
-    if any(measure.ordered for measure in measures):
-        histories = histories.numbered()
-    aggregates = [measure.column() for measure in measures]
 
-    def measure_route(packed: DataFrame) -> DataFrame:
-        values = unpack(packed, len(numeric), clean)
-        return finish(values.groupBy(CUSTOMER, ATTRIBUTE_NO).agg(*aggregates))
+def take_measures(values: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Every measure per customer and ``attribute_no`` of unpacked statements.
 
-    return histories.apply(measure_route)
+    Grouping the long layout needs a dozen aggregates however many attributes there are, and runs several times faster
+    than one aggregate per attribute and measure.
+    """
+    return values.groupBy(CUSTOMER, ATTRIBUTE_NO).agg(*(measure.column() for measure in measures))
 
 
 def measure_attributes(statements: DataFrame, attributes: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per customer and numeric attribute, with a column ``x_<measure>`` for each measure."""
-    results = [F.col(measure.name).alias(f"x_{measure.name}") for measure in measures]
-    return summarize(
-        statements, attributes, (), measures, lambda rows: rows.select(CUSTOMER, attribute_name(attributes), *results)
-    )
+    histories = histories_for(pack(statements, attributes), measures)
+    measured = histories.apply(lambda packed: take_measures(unpack(packed, len(attributes)), measures))
+    results = (F.col(measure.name).alias(f"x_{measure.name}") for measure in measures)
+    return measured.select(CUSTOMER, attribute_name(attributes), *results)
 
 
 def middle_values(statements: DataFrame, attributes: Sequence[str]) -> DataFrame:

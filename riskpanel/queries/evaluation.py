@@ -32,7 +32,9 @@ def top_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of defaults that each model places in the riskiest 4% of the weighted population."""
     results = metrics.rank_metrics(inputs.held_out_scores(spark, data_dir), [MODEL])
-    return results.select(MODEL, "total_weight", "cut_weight", "rows_inside", "captured", "positives", "capture_rate")
+    # On its own, unlike as a half of the rank score, the rate is also defined where everybody defaulted.
+    rate = F.try_divide("captured", "positives").alias("capture_rate")
+    return results.select(MODEL, "total_weight", "cut_weight", "rows_inside", "captured", "positives", rate)
 
 
 def weighted_gini(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,5 +82,4 @@ def established_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all training statements without gaps in arrival order, and store them in that order."""
-    numbered = intake.store_in_arrival_order(inputs.delivered(spark, data_dir, "train"), new_folder(spark, "arrivals"))
-    return numbered.select(SEQUENCE, CUSTOMER, intake.ROW_ID)
+    return intake.store_in_arrival_order(inputs.delivered(spark, data_dir, "train"), new_folder(spark, "arrivals"))

@@ -14,7 +14,7 @@ from riskpanel.plans.scoring import load_ensembles
 from riskpanel.queries import inputs
 from riskpanel.sources.storage import new_folder
 from riskpanel.sources.tables import read_table
-from riskpanel.spec import ATTRIBUTE, BOOST_ROUND, CUSTOMER, DATE, FOLD, LINE, MODEL, PREDICTION, SEQUENCE, STATEMENT_COUNT
+from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, FOLD, MODEL, PREDICTION, SEQUENCE, STATEMENT_COUNT
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 from riskpanel.streaming import scores, statements
 from riskpanel.streaming.replay import StreamJob, replay
@@ -23,53 +23,53 @@ from riskpanel.streaming.runtime import StreamSetup
 
 def stream_statement_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid test statement, appended exactly once, with the payment comparisons of its denoised values."""
-    setup = _replay(spark, data_dir, "test_statements", SEQUENCE, statements.take_in_statements)
+    setup = _replay(spark, data_dir, "test_statements", statements.take_in_statements)
     comparisons = payment_gaps(SPEC, str) | after_pay_differences(SPEC, str)
     return spark.read.parquet(f"{setup.output}/statements").select(SEQUENCE, CUSTOMER, DATE, *comparisons)
 
 
 def stream_latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of each training customer's latest statement, kept current through late arrivals."""
-    setup = _replay(spark, data_dir, "train_statements", SEQUENCE, statements.track_latest_statements)
+    setup = _replay(spark, data_dir, "train_statements", statements.track_latest_statements)
     return latest_values(setup.table(spark, [CUSTOMER]).read(), SPEC, keep=[SEQUENCE, DATE])
 
 
 def stream_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running statistics of every numeric attribute of each training customer."""
-    setup = _replay(spark, data_dir, "train_statements", SEQUENCE, statements.track_history_statistics)
+    setup = _replay(spark, data_dir, "train_statements", statements.track_history_statistics)
     return setup.table(spark, [CUSTOMER, ATTRIBUTE]).read()
 
 
 def stream_recent_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer's latest family attributes and their last two changes, revised by late statements."""
-    setup = _replay(spark, data_dir, "test_statements", SEQUENCE, statements.track_recent_statements)
+    setup = _replay(spark, data_dir, "test_statements", statements.track_recent_statements)
     return recent_changes(setup.table(spark, [CUSTOMER]).read(), SPEC.families, (1, 2))
 
 
 def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer's score by the saved numeric models, renewed with every statement of theirs."""
     job = partial(statements.rescore_customers, ensembles=load_ensembles(spark, data_dir, "numeric"))
-    setup = _replay(spark, data_dir, "test_statements", SEQUENCE, job)
+    setup = _replay(spark, data_dir, "test_statements", job)
     return setup.table(spark, [CUSTOMER, MODEL_KIND]).read().select(CUSTOMER, DATE, STATEMENT_COUNT, PREDICTION)
 
 
 def stream_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each template customer's blend, revised as the four models' scores and their corrections arrive."""
     job = partial(scores.blend_arriving_scores, template=inputs.template(spark, data_dir))
-    return _replay(spark, data_dir, "test_scores", LINE, job).table(spark, [CUSTOMER]).read()
+    return _replay(spark, data_dir, "test_scores", job).table(spark, [CUSTOMER]).read()
 
 
 def stream_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress and best checkpoint of every run and fold, followed from the training log."""
-    setup = _replay(spark, data_dir, "training_log", BOOST_ROUND, scores.track_checkpoints)
+    setup = _replay(spark, data_dir, "training_log", scores.track_checkpoints)
     return setup.table(spark, [RUN, FOLD]).read()
 
 
 def stream_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's log loss against the known outcomes, followed as its out-of-fold predictions arrive."""
     job = partial(scores.track_log_loss, labels=inputs.labels(spark, data_dir))
-    return _replay(spark, data_dir, "holdout_scores", CUSTOMER, job).table(spark, [MODEL]).read()
+    return _replay(spark, data_dir, "holdout_scores", job).table(spark, [MODEL]).read()
 
 
-def _replay(spark: SparkSession, data_dir: str, table: str, scatter_by: str, job: StreamJob) -> StreamSetup:
-    return replay(read_table(spark, data_dir, table), scatter_by, job, new_folder(spark, f"{table}-stream"))
+def _replay(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> StreamSetup:
+    return replay(read_table(spark, data_dir, table), job, new_folder(spark, f"{table}-stream"))

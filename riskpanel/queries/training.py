@@ -16,7 +16,7 @@ from riskpanel.models import trials
 from riskpanel.models.cross_validation import CrossValidation
 from riskpanel.models.ensembles import MODEL_ID
 from riskpanel.models.evaluation import RANK_SCORE
-from riskpanel.models.settings import CATEGORICAL_TREES, NUMERIC_TREES, BoostingSettings
+from riskpanel.models.settings import CATEGORICAL_TREES, DROPOUT_TREES, NUMERIC_TREES, BoostingSettings
 from riskpanel.models.store import ModelStore
 from riskpanel.models.training_set import TrainingSet
 from riskpanel.operators.features import FeatureSet, FeatureSwitches, build_features
@@ -52,6 +52,11 @@ def train_numeric_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, NUMERIC_TREES)
 
 
+def try_dropout_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold and test predictions of the first rounds of leaf-wise boosting with dropout and an L2 penalty."""
+    return _train_and_score(spark, data_dir, DROPOUT_TREES).drop("trees_used")
+
+
 def statements_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run features, both trainers and the blend with two outside models; return the submission with all four scores."""
     folder = new_folder(spark, "full-run")

@@ -20,8 +20,9 @@ FOLD = "fold"
 SPLIT = "data_split"
 BOOST_ROUND = "boost_round"
 DATASET = "dataset"
+ROW_ID = "row_id"
 
-NEVER_FEATURES = (CUSTOMER, DATE, SEQUENCE, LOADED_AT, CUSTOMER_CODE, TARGET, DATASET, "row_id")
+NEVER_FEATURES = (CUSTOMER, DATE, SEQUENCE, LOADED_AT, CUSTOMER_CODE, TARGET, DATASET, ROW_ID)
 
 
 class MissingColumnsError(ValueError):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,34 @@ from riskpanel.streaming.runtime import StreamSetup
 
 StreamJob = Callable[[SparkSession, StreamSetup], Sequence[StreamingQuery]]
 
+# A backlog, then two deliveries of the size in which late statements usually come.
+BACKLOG_THEN_LATE_ROWS = (0.94, 0.03, 0.03)
 
-def replay(rows: DataFrame, scatter_by: str, job: StreamJob, folder: str, deliveries: int = 3) -> StreamSetup:
-    """Deliver all rows in several parts to a job in a new folder, and return where its results are.
 
-    Rows are assigned to deliveries by a hash of ``scatter_by``, so they arrive out of order. The job stops after each
-    delivery and resumes from its recorded progress for the next.
+def replay(
+    rows: DataFrame, job: StreamJob, folder: str, shares: Sequence[float] = BACKLOG_THEN_LATE_ROWS
+) -> StreamSetup:
+    """Deliver all rows, in parts of the given shares, to a job in a new folder, and return where its results are.
+
+    Rows are assigned to deliveries at random, so they arrive out of order. The job stops after each delivery and
+    resumes from its recorded progress for the next.
     """
     spark = rows.sparkSession
     setup = StreamSetup(inbox=f"{folder}/inbox", output=f"{folder}/output")
-    outbox = f"{folder}/outbox"
-    scattered = rows.withColumn("delivery", F.pmod(F.xxhash64(scatter_by), F.lit(deliveries)))
-    scattered.write.partitionBy("delivery").parquet(outbox)
-    parts = [name for name in list_folder(spark, outbox) if name.startswith("delivery=")]
-    # An empty table still makes one, empty, delivery.
-    for number, part in enumerate([f"{outbox}/{name}" for name in parts] or [outbox]):
-        move(spark, part, f"{setup.inbox}/delivery-{number}")
+    for number, delivery in enumerate(_write_deliveries(rows, f"{folder}/outbox", shares)):
+        move(spark, delivery, f"{setup.inbox}/delivery-{number}")
         for query in job(spark, setup):
             query.awaitTermination()
     return setup
+
+
+def _write_deliveries(rows: DataFrame, outbox: str, shares: Sequence[float]) -> list[str]:
+    """The folders of the deliveries that got any rows. An empty table makes one empty delivery."""
+    passed = sum(((F.col("lot") >= bound).cast("int") for bound in accumulate(shares[:-1])), F.lit(0))
+    scattered = rows.withColumn("lot", F.rand(seed=0)).withColumn("delivery", passed).drop("lot")
+    scattered.write.partitionBy("delivery").parquet(outbox)
+    folders = [f"{outbox}/{name}" for name in list_folder(rows.sparkSession, outbox) if name.startswith("delivery=")]
+    if not folders:
+        folders = [f"{outbox}/delivery=0"]
+        rows.write.parquet(folders[0])
+    return folders

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskpanel.functions.numbers import denoised, denoised_double
+from riskpanel.functions.numbers import denoised
 from riskpanel.models.ensembles import MODEL_KIND, Ensembles
 from riskpanel.operators import measures
 from riskpanel.operators.features import FeatureSet
@@ -86,11 +86,11 @@ def rescore_customers(
 ) -> list[StreamingQuery]:
     """Keep each customer's score by each kind of model, computed anew whenever a statement of theirs arrives.
 
-    The state holds running measures, so no history is read twice. Models may use latest values and measures that do
-    not depend on the order of statements; others are refused.
+    The state holds running measures, so no history is read twice. Models may use latest values, counts, means,
+    extremes and deviations; one that needs more of the history is refused.
     """
     features = FeatureSet.by_name(spec, ensembles.features)
-    running_measures = [measure for measure in features.measures if not measure.ordered]
+    running_measures = [m for m in features.measures if not m.ordered and m != measures.DISTINCT]
     unsupported = [
         feature.name
         for feature in features.features
@@ -101,7 +101,7 @@ def rescore_customers(
 
     packed = pack(_valid(spark, setup, spec), spec.numeric, spec.categorical).withColumn("order", F.expr(_HISTORY_ORDER))
     running = (
-        unpack(packed, len(spec.numeric), denoised_double)
+        features.unpack(packed)
         .groupBy(CUSTOMER, ATTRIBUTE_NO)
         .agg(
             F.max(DATE).alias(DATE),
