@@ -24,8 +24,7 @@ SAVED_NODE_FIELDS = (
 class Encoding:
     """The features of a vector, in order, and the codes of the unordered ones.
 
-    A code is replaced by its place among the feature's ``levels``, from 1. Place 0 stands for any code that training
-    never saw, which every split sends to the right.
+    A code is replaced by its place among the feature's ``levels``, from 1. Place 0 stands for any other code.
     """
 
     features: Sequence[str]
@@ -47,8 +46,8 @@ class Encoding:
         if self.levels:
             levels = self._levels_by_feature().cast("array<array<float>>")
             values = F.transform(values, lambda x, no: F.coalesce(F.array_position(levels[no], x), x))
-            nominal = [{"idx": self.features.index(name), "num_vals": len(c) + 1} for name, c in self.levels.items()]
-            declared["attrs"] = {"nominal": nominal}
+            sizes = {self.features.index(name): max(len(codes) + 1, 2) for name, codes in self.levels.items()}
+            declared["attrs"] = {"nominal": [{"idx": no, "num_vals": size} for no, size in sizes.items()]}
         vector = array_to_vector(values).alias(FEATURES, metadata={"ml_attr": declared})
         return rows.select(*rows.drop(FEATURES).columns, vector)
 
@@ -56,20 +55,23 @@ class Encoding:
         """The structure of ``tree_nodes``, from columns with the :data:`SAVED_NODE_FIELDS`.
 
         MLlib also goes left *at* a threshold, which is therefore raised by the least amount that changes a double.
+        Only listed codes can go left in ``tree_nodes``, so a split that sends "any other code" left is mirrored.
         """
         feature_no, left = F.col("split.featureIndex"), F.col("split.leftCategoriesOrThreshold")
         is_leaf, by_codes = F.col("leftChild") < 0, F.col("split.numCategories") >= 0
         at_most = F.get(left, 0)
         below = at_most + F.greatest(F.abs(at_most) * sys.float_info.epsilon, F.lit(sys.float_info.min))
         levels = F.coalesce(F.get(self._levels_by_feature(), feature_no), F.array())
+        mirrored = by_codes & F.array_contains(left, 0.0)
+        left_codes = F.filter(levels, lambda _, no: F.array_contains(left, (no + 1).cast("double")) != mirrored)
         return [
             F.col("id").alias("node_no"),
             F.when(is_leaf, "leaf").when(by_codes, "category").otherwise("numeric").alias("node_kind"),
             F.coalesce(F.get(constant_array(self.features, "string"), feature_no), F.lit("")).alias("feature"),
             F.when(is_leaf | by_codes, 0.0).otherwise(below).alias("threshold"),
-            F.filter(levels, lambda code, no: F.array_contains(left, (no + 1).cast("double"))).alias("left_codes"),
-            F.col("leftChild").alias("left_no"),
-            F.col("rightChild").alias("right_no"),
+            left_codes.alias("left_codes"),
+            F.when(mirrored, F.col("rightChild")).otherwise(F.col("leftChild")).alias("left_no"),
+            F.when(mirrored, F.col("leftChild")).otherwise(F.col("rightChild")).alias("right_no"),
         ]
 
     def _levels_by_feature(self) -> Column:

@@ -1,7 +1,7 @@
 """Tree ensembles kept as two tables, ``fold_models`` and ``tree_nodes``, and scoring customers with them.
 
-A tree starts at node 0. A ``numeric`` node sends a row left if its feature is below ``threshold``, a ``category`` node if
-it is among ``left_codes``. A model's margin is ``base_margin`` plus the ``leaf_value`` reached in each of its trees.
+A tree starts at node 0. A ``numeric`` node sends a row left if its feature is below ``threshold``, a ``category`` node
+if it is among ``left_codes``. A model's margin is ``base_margin`` plus the ``leaf_value`` reached in each of its trees.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ MODEL_ID = "model_id"
 MODEL_KIND = "model_kind"
 MARGIN = "margin"
 TREES = "trees"
+LEAF_SUMS = "leaf_sums"
 
 FOLD_MODELS_SCHEMA = "model_id bigint, model_kind string, fold int, tree_limit int, base_margin double"
 TREE_NODES_SCHEMA = (
@@ -61,7 +62,7 @@ Stop = tuple[FoldModel, int]
 
 @dataclass(frozen=True)
 class Ensembles:
-    """Models with their nodes. They score rows, one per customer, whose array ``features`` follows ``self.features``."""
+    """Models with their nodes. They score a row per customer, whose array ``features`` follows ``self.features``."""
 
     models: tuple[FoldModel, ...]
     nodes: DataFrame
@@ -84,7 +85,7 @@ class Ensembles:
         return cls(tuple(FoldModel(*row[:-1]) for row in rows), nodes, tuple(features))
 
     def staged_predictions(self, rows: DataFrame, stops: Sequence[Stop]) -> DataFrame:
-        """Each row once per stop, with ``model_id``, ``trees``, ``margin`` and ``prediction`` in place of its features."""
+        """Each row once per stop, with ``model_id``, ``trees``, ``margin`` and ``prediction`` for its features."""
         return unstack_predictions(self.with_leaf_sums(rows, stops), stops)
 
     def predictions(self, rows: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ class Ensembles:
         kinds = []
         for kind in sorted({model.model_kind for model in self.models}):
             members = [
-                probability(F.col("leaf_sums")[no] + model.base_margin)
+                probability(F.col(LEAF_SUMS)[no] + model.base_margin)
                 for no, model in enumerate(self.models)
                 if model.model_kind == kind
             ]
@@ -104,7 +105,7 @@ class Ensembles:
             kinds.append(F.struct(F.lit(kind), F.lit(len(members)), mean))
         per_kind = F.array(*kinds).cast(f"array<struct<{MODEL_KIND}: string, models: int, {PREDICTION}: double>>")
         summed = self.with_leaf_sums(rows, [(model, model.tree_limit) for model in self.models])
-        return summed.select("*", F.inline(per_kind)).drop("leaf_sums")
+        return summed.select("*", F.inline(per_kind)).drop(LEAF_SUMS)
 
     def with_leaf_sums(self, rows: DataFrame, stops: Sequence[Stop]) -> DataFrame:
         """Replace ``features`` by the array ``leaf_sums``, one per stop. Each tree is walked once for all stops.
@@ -112,18 +113,19 @@ class Ensembles:
         Models that fit in one broadcast need no shuffle. Larger ones are applied share by share, and the sums added.
         """
         keys = rows.drop(FEATURES).schema
-        schema = StructType([*keys, StructField("leaf_sums", ArrayType(DoubleType()))])
+        schema = StructType([*keys, StructField(LEAF_SUMS, ArrayType(DoubleType()))])
         wanted = np.array([(model.model_id, trees) for model, trees in stops], np.int64).reshape(-1, 2)
         inputs = rows.select(*keys.names, FEATURES)
-        parts = [inputs.mapInArrow(partial(add_leaf_sums, forest=share, stops=wanted), schema) for share in self._shares]
+        walks = (partial(add_leaf_sums, forest=share, stops=wanted) for share in self._shares)
+        parts = [inputs.mapInArrow(walk, schema) for walk in walks]
         if len(parts) == 1:
             return parts[0]
         zeros = f"array_repeat(0D, {len(stops)})"
-        added = f"aggregate(collect_list(leaf_sums), {zeros}, (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
-        return reduce(DataFrame.union, parts).groupBy(*keys.names).agg(F.expr(added).alias("leaf_sums"))
+        added = f"aggregate(collect_list({LEAF_SUMS}), {zeros}, (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
+        return reduce(DataFrame.union, parts).groupBy(*keys.names).agg(F.expr(added).alias(LEAF_SUMS))
 
     def split_counts(self) -> DataFrame:
-        """Per ``model_id`` and ``feature``, unused ones included: ``split_count``, ``model_trees``, ``model_leaves``."""
+        """Per ``model_id`` and ``feature``, used or not: ``split_count``, ``model_trees`` and ``model_leaves``."""
         sizes = self.nodes.groupBy(MODEL_ID).agg(
             F.expr("count_if(node_no = 0) AS model_trees"), F.expr(f"count_if(NOT {_IS_SPLIT}) AS model_leaves")
         )
@@ -148,8 +150,8 @@ def unstack_predictions(summed: DataFrame, stops: Sequence[Stop]) -> DataFrame:
     )
     stop = described[F.col("stop_no")]
     margin = stop["base_margin"] + F.col("leaf_sum")
-    return summed.selectExpr("*", "posexplode(leaf_sums) AS (stop_no, leaf_sum)").select(
-        *summed.drop("leaf_sums").columns,
+    return summed.selectExpr("*", f"posexplode({LEAF_SUMS}) AS (stop_no, leaf_sum)").select(
+        *summed.drop(LEAF_SUMS).columns,
         stop[MODEL_ID].alias(MODEL_ID),
         stop[TREES].alias(TREES),
         margin.alias(MARGIN),

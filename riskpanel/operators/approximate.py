@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ RANKING_EDGES = 4095
 
 # A group's edges take up to half a megabyte.
 _MAX_BROADCAST_GROUPS = 200
+# From 128 sketches in a task on, Spark would sort all values by their group.
+_SKETCHES_PER_SCAN = 96
 
 
 def approx_rank_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -75,18 +79,22 @@ def with_approx_rank_share(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``rank_share``: the share of the group's scores below this one, equal ones counting half, within 0.07%."""
     quantiles = scores.groupBy(*by).agg(_quantiles(PREDICTION, QUANTILES))
     joined = scores.join(broadcast_if_small(quantiles, _MAX_BROADCAST_GROUPS), list(by))
-    located = with_edges_passed(joined, "quantiles", QUANTILES, {"below": f"< {PREDICTION}", "upto": f"<= {PREDICTION}"})
+    searches = {"below": f"< {PREDICTION}", "upto": f"<= {PREDICTION}"}
+    located = with_edges_passed(joined, "quantiles", QUANTILES, searches)
     return located.select(*scores.columns, ((F.col("below") + F.col("upto")) / (2 * QUANTILES)).alias("rank_share"))
 
 
 def attribute_bins(statements: DataFrame, attributes: Sequence[str], bins: int = 256) -> DataFrame:
     """Per attribute, its ``value_count`` and the inner edges of bins of equal frequency, each within 0.1% in rank."""
-    values = attribute_values(statements, attributes).where(is_finite(VALUE))
-    sketches = values.groupBy(ATTRIBUTE_NO).agg(F.count("*").alias("value_count"), _quantiles(VALUE, bins))
-    edges = sketches.select("*", F.posexplode(F.slice("quantiles", 1, bins - 1)).alias("index", "edge"))
-    return edges.select(
-        attribute_name(attributes), (F.col("index") + 1).alias("edge_no"), "value_count", F.col("edge").cast("double")
-    )
+
+    def edges_of(batch: Sequence[str]) -> DataFrame:
+        values = attribute_values(statements, batch).where(is_finite(VALUE))
+        sketches = values.groupBy(ATTRIBUTE_NO).agg(F.count("*").alias("value_count"), _quantiles(VALUE, bins))
+        edges = sketches.select("*", F.posexplode(F.slice("quantiles", 1, bins - 1)).alias("index", "edge"))
+        edge_no = (F.col("index") + 1).alias("edge_no")
+        return edges.select(attribute_name(batch), edge_no, "value_count", F.col("edge").cast("double"))
+
+    return reduce(DataFrame.union, map(edges_of, batched(attributes, _SKETCHES_PER_SCAN)))
 
 
 def _quantiles(column: str, count: int) -> Column:

@@ -32,7 +32,8 @@ def monthly_features(statements: DataFrame, attributes: Sequence[str]) -> DataFr
 
 
 def _month_totals(values: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    totals = (F.expr(f"{kind}({x}) AS {x}_{kind}") for x in attributes for kind in ("count", "sum", "min", "max", "var_pop"))
+    kinds = ("count", "sum", "min", "max", "var_pop")
+    totals = (F.expr(f"{kind}({x}) AS {x}_{kind}") for x in attributes for kind in kinds)
     return values.groupBy(CUSTOMER, AS_OF).agg(F.count("*").alias("statements"), *totals)
 
 

@@ -12,7 +12,14 @@ from riskpanel.functions.numbers import denoised_double, denoised_half, quoted
 from riskpanel.operators import measures
 from riskpanel.operators.measures import Measure
 from riskpanel.operators.statements import ATTRIBUTE_NO, attribute_name, named, payment_position
-from riskpanel.operators.summaries import CALENDAR_FEATURES, calendar_profile, histories_for, pack, take_measures, unpack
+from riskpanel.operators.summaries import (
+    CALENDAR_FEATURES,
+    calendar_profile,
+    histories_for,
+    pack,
+    take_measures,
+    unpack,
+)
 from riskpanel.spec import CUSTOMER, DATE, TARGET, PanelSpec, require_columns
 
 _COUNTS = (measures.COUNT, measures.DISTINCT)

@@ -34,7 +34,8 @@ def split_for(fold: Column | int) -> Column:
 def fold_splits(assigned: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Each customer once for every fold, with their ``data_split`` there."""
     repeated = assigned.withColumn("model_fold", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
-    return repeated.select(F.col("model_fold").alias(FOLD), *assigned.drop(FOLD).columns, split_for(F.col("model_fold")))
+    model_fold = F.col("model_fold")
+    return repeated.select(model_fold.alias(FOLD), *assigned.drop(FOLD).columns, split_for(model_fold))
 
 
 def sample_customers(customers: DataFrame, size: int, seed: int = SEED) -> DataFrame:

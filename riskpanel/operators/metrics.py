@@ -93,8 +93,8 @@ def rank_metrics(scored: DataFrame, by: Sequence[str] = (), score: str = PREDICT
 def with_rank_metrics(counts: DataFrame) -> DataFrame:
     """Derive the metrics from ``positives``, ``negatives``, ``captured`` and ``misordered``.
 
-    ``misordered`` counts the pairs in which a default is ranked behind another customer who did not default; each lowers
-    the Gini sum by the same amount. Adds ``total_weight``, ``cut_weight``, ``rows_inside`` and, null unless both classes
+    ``misordered`` counts the pairs in which a default is ranked behind a customer who did not default; each lowers the
+    Gini sum by the same amount. Adds ``total_weight``, ``cut_weight``, ``rows_inside`` and, null unless both classes
     occur, ``capture_rate``, ``raw_gini``, ``ideal_gini``, ``gini`` and ``rank_score``.
     """
     weight = NEGATIVE_WEIGHT
@@ -151,5 +151,5 @@ def _runs(scored: DataFrame, by: Sequence[str], score: str) -> DataFrame:
         "hits",
         "misses",
         "transform(hit_slots, slot -> int(slot - first_slot)) AS hit_places",
-        "aggregate(hit_slots, 0L, (total, slot) -> total + (slot - first_slot)) - hits * (hits - 1) div 2 AS misordered",
+        "aggregate(hit_slots, 0L, (sum, slot) -> sum + (slot - first_slot)) - hits * (hits - 1) div 2 AS misordered",
     )

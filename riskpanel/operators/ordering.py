@@ -69,17 +69,17 @@ def with_running_totals(
     return joined.select(*rows.columns, *running, *(f"total_{name}" for name in amounts))
 
 
-def with_average_rank(rows: DataFrame, name: str, value: str, key: str) -> DataFrame:
+def with_average_rank(rows: DataFrame, name: str, value: str, key: str, by: Sequence[str] = ()) -> DataFrame:
     """Rank ``value`` from 1 in rising order; equal values share the mean of their places, and null has no rank.
 
     The unique ``key`` spreads a frequent value over several ranges, and the ranks are joined back piece by piece.
     """
-    numbered = with_row_number(rows, "_place", [F.asc_nulls_last(value), key])
+    numbered = with_row_number(rows, "_place", [F.asc_nulls_last(value), key], by)
     pieces = numbered.withColumn("_piece", F.expr(f"_place div {_ROWS_PER_TIE_PIECE}"))
-    spans = pieces.groupBy(value, "_piece").agg(F.min("_place").alias("first"), F.max("_place").alias("last"))
-    tie = Window.partitionBy(value)
-    ranks = spans.select(value, "_piece", ((F.min("first").over(tie) + F.max("last").over(tie)) / 2).alias(name))
-    return pieces.join(ranks, [value, "_piece"], "left").select(*rows.columns, name)
+    spans = pieces.groupBy(*by, value, "_piece").agg(F.min("_place").alias("first"), F.max("_place").alias("last"))
+    tie = Window.partitionBy(*by, value)
+    ranks = spans.select(*by, value, "_piece", ((F.min("first").over(tie) + F.max("last").over(tie)) / 2).alias(name))
+    return pieces.join(ranks, [*by, value, "_piece"], "left").select(*rows.columns, name)
 
 
 def with_edges_passed(rows: DataFrame, edges: str, max_edges: int, conditions: Mapping[str, str]) -> DataFrame:

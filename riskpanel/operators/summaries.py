@@ -31,7 +31,7 @@ def pack(statements: DataFrame, numeric: Sequence[str], categorical: Sequence[st
 
 
 def unpack(packed: DataFrame, numeric_count: int, clean: ValueOf = finite_double) -> DataFrame:
-    """One row per packed statement and attribute: ``attribute_no``, the cleaned ``value``, and a category's ``code``."""
+    """A row per packed statement and attribute: ``attribute_no``, the cleaned ``value`` and a category's ``code``."""
     keys = [column for column in packed.columns if column not in (NUMBERS, CODES)]
     both = f"concat(CAST({NUMBERS} AS array<double>), CAST({CODES} AS array<double>))"
     is_number = f"{ATTRIBUTE_NO} < {numeric_count}"

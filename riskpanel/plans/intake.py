@@ -21,7 +21,7 @@ _ROW_INDEX_BITS = 36
 def load_statements(
     spark: SparkSession, delivery_path: str, valid_path: str, quarantine_path: str, spec: PanelSpec = CARD_STATEMENTS
 ) -> tuple[DataFrame, DataFrame]:
-    """Store valid statements typed and cleaned, and the others unchanged with their status; return both as read back."""
+    """Store valid statements typed and cleaned, the others unchanged with their status; return both as read back."""
     delivered, spec = read_statements(spark, delivery_path, spec)
     outputs = {
         valid_path: clean_numbers(valid_statements(delivered), spec),

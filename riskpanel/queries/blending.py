@@ -6,21 +6,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.operators.blending import (
-    SUBMISSION_BLEND,
-    Blend,
-    best_candidate,
-    evaluate_blends,
-    greedy_selection,
-    held_out_panel,
-)
+from riskpanel.operators.blending import SUBMISSION_BLEND, Blend, best_candidate, evaluate_blends, greedy_selection
 from riskpanel.operators.bounded import local_table
 from riskpanel.operators.predictions import align_by_customer
 from riskpanel.plans.submission import blend_files, write_submission
 from riskpanel.queries import inputs
 from riskpanel.sources.csv_files import read_predictions
 from riskpanel.sources.storage import new_folder
-from riskpanel.sources.tables import read_table
 from riskpanel.spec import CUSTOMER, PREDICTION
 
 MODELS = SUBMISSION_BLEND.models
@@ -57,7 +49,7 @@ def blend_stage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     for stages, name in enumerate(("pair", "trio", "final")):
         candidates[name] = replace(SUBMISSION_BLEND, stages=SUBMISSION_BLEND.stages[:stages])
     records = {name: {"candidate": name, "customers": 0} for name in candidates}
-    for name, row in evaluate_blends(_panel(spark, data_dir), candidates).items():
+    for name, row in evaluate_blends(inputs.blend_panel(spark, data_dir), candidates).items():
         records[name].update(row.asDict(), customers=row["positives"] + row["negatives"])
     schema = "candidate string, customers bigint, capture_rate double, gini double, rank_score double"
     return local_table(spark, records.values(), schema)
@@ -70,9 +62,11 @@ def blend_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
         for c in C_PERCENTS
         for d in D_PERCENTS
     }
-    results = evaluate_blends(_panel(spark, data_dir), grid)
+    results = evaluate_blends(inputs.blend_panel(spark, data_dir), grid)
     scores, best = {point: row["rank_score"] for point, row in results.items()}, best_candidate(results)
-    records = ({"c_percent": c, "d_percent": d, "rank_score": scores.get((c, d)), "chosen": (c, d) == best} for c, d in grid)
+    records = (
+        {"c_percent": c, "d_percent": d, "rank_score": scores.get((c, d)), "chosen": (c, d) == best} for c, d in grid
+    )
     return local_table(spark, records, "c_percent int, d_percent int, rank_score double, chosen boolean")
 
 
@@ -86,11 +80,7 @@ def greedy_blend_selection(spark: SparkSession, data_dir: str) -> DataFrame:
             "rank_score": step.rank_score,
             **{column: step.bag.count(model) / len(step.bag) for model, column in weight_columns.items()},
         }
-        for step in greedy_selection(_panel(spark, data_dir), MODELS, GREEDY_STEPS)
+        for step in greedy_selection(inputs.blend_panel(spark, data_dir), MODELS, GREEDY_STEPS)
     )
     weights = ", ".join(f"{column} double" for column in weight_columns.values())
     return local_table(spark, records, f"step_no int, added_model string, rank_score double, {weights}")
-
-
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return held_out_panel(read_table(spark, data_dir, "holdout_scores"), inputs.labels(spark, data_dir), MODELS)

@@ -5,7 +5,7 @@ from riskpanel.queries.prediction_files_sql import ALIGN_PREDICTIONS
 
 FINAL_BLEND = "0.65 * (0.99 * (model_a + model_b) / 2 + 0.01 * model_c) + 0.35 * model_d"
 
-_PANEL = f"""(
+PANEL = f"""(
     SELECT customer_id, labels.target,
            {", ".join(f"max(prediction) FILTER (model_name = 'model_{x}') AS model_{x}" for x in "abcd")}
     FROM holdout_scores JOIN train_labels AS labels USING (customer_id)
@@ -51,7 +51,7 @@ FROM (SELECT customer_id, prediction AS blended FROM ({BLEND_SUBMISSION}))
 BLEND_STAGE_SCORES = f"""
 WITH blends AS (
     UNPIVOT (SELECT *, (model_a + model_b) / 2 AS pair, 0.99 * pair + 0.01 * model_c AS trio,
-                    0.65 * trio + 0.35 * model_d AS final FROM {_PANEL})
+                    0.65 * trio + 0.35 * model_d AS final FROM {PANEL})
     ON model_a, model_b, model_c, model_d, pair, trio, final INTO NAME candidate VALUE prediction
 )
 SELECT candidate, coalesce(customers, 0) AS customers, capture_rate, gini, rank_score
@@ -64,7 +64,7 @@ WITH grid AS (SELECT c_percent, unnest(range(0, 51, 5))::INT AS d_percent FROM u
 blends AS (
     SELECT *, c_percent / 100 AS c, d_percent / 100 AS d,
            (1 - d) * ((1 - c) * (model_a + model_b) / 2 + c * model_c) + d * model_d AS prediction
-    FROM (SELECT *, unnest((SELECT list(grid) FROM grid), recursive := true) FROM {_PANEL})
+    FROM (SELECT *, unnest((SELECT list(grid) FROM grid), recursive := true) FROM {PANEL})
 ), scores AS (
     SELECT c_percent, d_percent, rank_score, coalesce(rank_score >= max(rank_score) OVER () - 1e-12, false) AS best
     FROM grid LEFT JOIN {rank_metrics("blends", "c_percent, d_percent")} USING (c_percent, d_percent)
@@ -75,7 +75,7 @@ FROM scores
 """
 
 GREEDY_BLEND_SELECTION = f"""
-WITH panel AS MATERIALIZED {_PANEL},
+WITH panel AS MATERIALIZED {PANEL},
 step0 AS (SELECT 0 AS a, 0 AS b, 0 AS c, 0 AS d),
 {", ".join(_greedy_step(step) for step in range(1, 11))}
 SELECT step_no, added_model, rank_score, {", ".join(f"{x} / step_no AS weight_{x}" for x in "abcd")}

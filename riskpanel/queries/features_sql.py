@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from riskpanel.queries.histories_sql import calendar, measured, payment_position
-from riskpanel.queries.inputs_sql import denoised, valid
+from riskpanel.queries.inputs_sql import Clean, denoised, halved, valid
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 # The attributes that have a feature of each measure.
@@ -26,17 +26,17 @@ def _among(attributes: Sequence[str]) -> str:
     return f"attribute IN {tuple(attributes)}"
 
 
-def _per_customer(table: str) -> str:
-    return f"(SELECT * FROM {calendar(table)} JOIN ({payment_position(table, denoised)}) USING (customer_id))"
+def _per_customer(table: str, clean: Clean = denoised) -> str:
+    return f"(SELECT * FROM {calendar(table)} JOIN ({payment_position(table, clean)}) USING (customer_id))"
 
 
-def _per_attribute(table: str) -> str:
-    return f"(FROM {measured(table, SPEC.numeric, denoised)} UNION ALL FROM {measured(table, SPEC.categorical)})"
+def _per_attribute(table: str, clean: Clean = denoised) -> str:
+    return f"(FROM {measured(table, SPEC.numeric, clean)} UNION ALL FROM {measured(table, SPEC.categorical)})"
 
 
 def feature_values(table: str) -> str:
     """One row per customer and ``feature``, with its ``value`` and whether it is a ``whole`` number."""
-    cells = ", ".join(f"CASE WHEN {_among(has)} THEN ('_{name}', x_{name}::DOUBLE) END" for name, has in _MEASURED.items())
+    cells = ", ".join(f"CASE WHEN {_among(has)} THEN ('_{m}', x_{m}::DOUBLE) END" for m, has in _MEASURED.items())
     return f"""(
         SELECT customer_id, attribute || cell[1] AS feature, cell[2] AS value,
                {_among(SPEC.categorical)} AND cell[1] NOT IN ('_mean', '_std') AS whole
@@ -51,7 +51,7 @@ def feature_values(table: str) -> str:
     )"""
 
 
-def _feature_table(dataset: str) -> str:
+def _feature_table(dataset: str, clean: Clean = denoised) -> str:
     table = f"{dataset}_statements"
     return f"""
         SELECT '{dataset}' AS dataset, customer_id, attribute, s_2, cid,
@@ -59,8 +59,8 @@ def _feature_table(dataset: str) -> str:
                CASE WHEN {_among(SPEC.numeric)} THEN latest END AS latest_value,
                CASE WHEN {_among(SPEC.categorical)} THEN latest::INT END AS latest_code,
                {", ".join(f"CASE WHEN {_among(has)} THEN x_{name} END AS x_{name}" for name, has in _MEASURED.items())}
-        FROM {_per_attribute(table)}
-        JOIN {_per_customer(table)} USING (customer_id)
+        FROM {_per_attribute(table, clean)}
+        JOIN {_per_customer(table, clean)} USING (customer_id)
         LEFT JOIN train_labels USING (customer_id)
     """
 
@@ -80,6 +80,8 @@ def _matrix_report(dataset: str) -> str:
 
 BUILD_FEATURE_TABLES = f"{_feature_table('train')} UNION ALL {_feature_table('test')}"
 
+HALF_PRECISION_FEATURE_TABLES = f"{_feature_table('train', halved)} UNION ALL {_feature_table('test', halved)}"
+
 PREPARE_MODEL_MATRIX = f"{_matrix_report('train')} UNION ALL {_matrix_report('test')}"
 
 REFRESH_FEATURE_TABLE = f"""

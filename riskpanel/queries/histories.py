@@ -53,7 +53,8 @@ def first_last_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each training customer's category codes vary: count, distinct count, deviation, first code and some means."""
     features = FeatureSet.of_categories(PanelSpec(categorical=SPEC.categorical, averaged_codes=SPEC.averaged_codes))
-    return features.profiles(inputs.valid(spark, data_dir, "train")).selectExpr(CUSTOMER, *named(features.expressions()))
+    profiles = features.profiles(inputs.valid(spark, data_dir, "train"))
+    return profiles.selectExpr(CUSTOMER, *named(features.expressions()))
 
 
 def calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from riskpanel.queries.inputs_sql import after_pay, deviation, finite, long_form, payment_gaps, valid
+from riskpanel.queries.inputs_sql import Clean, after_pay, deviation, finite, long_form, payment_gaps, valid
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 
-def measured(table: str, attributes: Sequence[str], clean: Callable[[str], str] = finite) -> str:
+def measured(table: str, attributes: Sequence[str], clean: Clean = finite) -> str:
     """Every measure of the attributes, per customer and attribute."""
     return f"""(
         SELECT *,
@@ -45,10 +45,11 @@ def calendar(table: str) -> str:
     )"""
 
 
-def payment_position(table: str, clean: Callable[[str], str] = finite) -> str:
+def payment_position(table: str, clean: Clean = finite) -> str:
     """The payment comparisons on each customer's latest statement."""
     return f"""
-        SELECT customer_id, {payment_gaps(clean)}, {after_pay(clean)}, {clean("p_2")} / nullif({clean("b_9")}, 0) AS p2b9
+        SELECT customer_id, {payment_gaps(clean)}, {after_pay(clean)},
+               {clean("p_2")} / nullif({clean("b_9")}, 0) AS p2b9
         FROM {valid(table)}
         WHERE place = n
     """

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpanel.operators.blending import SUBMISSION_BLEND, held_out_panel
 from riskpanel.operators.metrics import usable_scores
 from riskpanel.operators.statements import valid_statements
 from riskpanel.plans.feature_tables import StatementInputs
@@ -52,6 +53,12 @@ def held_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_scores(read_table(spark, data_dir, "holdout_scores"))
 
 
+def blend_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled customers with an out-of-fold prediction from each model of the blend."""
+    scores = read_table(spark, data_dir, "holdout_scores")
+    return held_out_panel(scores, labels(spark, data_dir), SUBMISSION_BLEND.models)
+
+
 def label_file(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Export the labels as the CSV file that the jobs read, and return its path."""
     path = f"{folder}/train_labels.csv"
@@ -65,7 +72,9 @@ def statement_inputs(spark: SparkSession, data_dir: str, folder: str) -> Stateme
     return StatementInputs(train, test, label_file(spark, data_dir, folder))
 
 
-def prediction_files(spark: SparkSession, data_dir: str, folder: str, models: Sequence[str]) -> tuple[str, dict[str, str]]:
+def prediction_files(
+    spark: SparkSession, data_dir: str, folder: str, models: Sequence[str]
+) -> tuple[str, dict[str, str]]:
     """Export the template and the models' lines as CSV files in line order; return the template's path and theirs."""
     lines = score_lines(spark, data_dir)
     files = {"template": template(spark, data_dir), **{model: lines.where(F.col(MODEL) == model) for model in models}}

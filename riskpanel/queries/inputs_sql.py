@@ -10,6 +10,9 @@ from collections.abc import Callable, Sequence
 
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
+# Turns a column into the SQL for its cleaned value.
+Clean = Callable[[str], str]
+
 STATEMENT_DATE = (
     "CASE WHEN regexp_full_match(s_2, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND s_2 >= '0001' THEN TRY_CAST(s_2 AS DATE) END"
 )
@@ -26,6 +29,12 @@ def denoised(value: str) -> str:
     return f"(round_even({hundredths}, 0) / 100)::FLOAT::DOUBLE"
 
 
+def halved(value: str) -> str:
+    """The denoised value rounded to half precision, as a double."""
+    step = "pow(2, greatest(floor(log2(greatest(abs(v), 1e-30))), -14) - 10)"
+    return f"[CASE WHEN abs(v) < 65520 THEN round_even(v / {step}, 0) * {step} END FOR v IN [{denoised(value)}]][1]"
+
+
 def valid(table: str) -> str:
     """The valid statements, with their ``place`` in the history and its length ``n``."""
     return f"""(
@@ -37,7 +46,7 @@ def valid(table: str) -> str:
     )"""
 
 
-def long_form(rows: str, attributes: Sequence[str], clean: Callable[[str], str] = finite) -> str:
+def long_form(rows: str, attributes: Sequence[str], clean: Clean = finite) -> str:
     """One row per statement and ``attribute``, with its ``raw`` value and the cleaned one, ``x``."""
     names = ", ".join(f"'{name}'" for name in attributes)
     return f"""(
@@ -46,18 +55,18 @@ def long_form(rows: str, attributes: Sequence[str], clean: Callable[[str], str]
     )"""
 
 
-def total(attributes: Sequence[str], clean: Callable[[str], str] = finite) -> str:
+def total(attributes: Sequence[str], clean: Clean = finite) -> str:
     """The sum of a statement's attributes, missing ones counting as zero."""
     return "(" + " + ".join(f"coalesce({clean(name)}, 0)" for name in attributes) + ")"
 
 
-def payment_gaps(clean: Callable[[str], str] = finite) -> str:
+def payment_gaps(clean: Clean = finite) -> str:
     """The columns ``p_minus_s`` and ``p_minus_b``."""
-    payments = total(SPEC.payment, clean)
-    return f"{payments} - {total(SPEC.spend, clean)} AS p_minus_s, {payments} - {total(SPEC.balance, clean)} AS p_minus_b"
+    payments, spending, balances = (total(family, clean) for family in (SPEC.payment, SPEC.spend, SPEC.balance))
+    return f"{payments} - {spending} AS p_minus_s, {payments} - {balances} AS p_minus_b"
 
 
-def after_pay(clean: Callable[[str], str] = finite) -> str:
+def after_pay(clean: Clean = finite) -> str:
     """The fourteen after-pay columns."""
     return ", ".join(
         f"{clean(amount)} - {clean(payment)} AS {amount}_minus_{payment}"

@@ -20,8 +20,9 @@ DELIVERIES = 2
 def load_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw prediction files and list every line after a header: accepted with its id and score, or not."""
     folder = new_folder(spark, "prediction-files")
-    write_line_files(read_table(spark, data_dir, "score_file_lines"), f"{folder}/files")
-    scores, rejected = intake.load_prediction_files(spark, f"{folder}/files", f"{folder}/scores", f"{folder}/quarantine")
+    files = f"{folder}/files"
+    write_line_files(read_table(spark, data_dir, "score_file_lines"), files)
+    scores, rejected = intake.load_prediction_files(spark, files, f"{folder}/scores", f"{folder}/quarantine")
     accepted = scores.selectExpr(FILE_NAME, "true AS accepted", CUSTOMER, PREDICTION)
     return accepted.unionByName(rejected.selectExpr(FILE_NAME, "false AS accepted"), allowMissingColumns=True)
 
@@ -55,7 +56,8 @@ def prediction_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four models' scores side by side for each template customer."""
     models = SUBMISSION_BLEND.models
-    aligned = predictions.align_by_customer(inputs.template(spark, data_dir), inputs.score_lines(spark, data_dir), models)
+    template, lines = inputs.template(spark, data_dir), inputs.score_lines(spark, data_dir)
+    aligned = predictions.align_by_customer(template, lines, models)
     return aligned.select(CUSTOMER, *models, predictions.models_present(models))
 
 

@@ -7,7 +7,7 @@ from riskpanel.queries.prediction_files_sql import ALIGN_PREDICTIONS
 
 
 def _predictions(table: str, tree_counts: str) -> str:
-    """Walks all trees by recursive joins; gives each customer's margin per model and number of ``trees`` in the list."""
+    """Each customer's margin per model and listed number of ``trees``, from walking all trees by recursive joins."""
     return f"""(
         WITH RECURSIVE features AS MATERIALIZED (
             SELECT customer_id, feature, coalesce(value, -1) AS value FROM {feature_values(table)}
@@ -46,7 +46,8 @@ SELECT customer_id, model_id, trees, margin, prediction FROM {_predictions("test
 
 SAVED_MODEL_ROUND_METRICS = f"""
 WITH scored AS MATERIALIZED (
-    SELECT * FROM {_predictions("train_statements", "range(5, tree_count + 1, 5)")} JOIN train_labels USING (customer_id)
+    SELECT * FROM {_predictions("train_statements", "range(5, tree_count + 1, 5)")}
+    JOIN train_labels USING (customer_id)
 )
 SELECT model_id, trees, customers, log_loss, rank_score
 FROM (SELECT model_id, trees, avg({ROW_LOG_LOSS}) AS log_loss FROM scored GROUP BY model_id, trees)

@@ -44,11 +44,12 @@ def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def denoise_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every numeric attribute of every training statement, rounded to two decimals in single precision."""
     values = attribute_values(inputs.delivered(spark, data_dir, "train"), SPEC.numeric, [SEQUENCE, CUSTOMER])
-    return values.select(SEQUENCE, attribute_name(SPEC.numeric), CUSTOMER, F.expr(f"{denoised(VALUE)} AS rounded_value"))
+    rounded = F.expr(denoised(VALUE)).alias("rounded_value")
+    return values.select(SEQUENCE, attribute_name(SPEC.numeric), CUSTOMER, rounded)
 
 
 def denoise_half_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every numeric attribute of every test statement, denoised and then rounded to half precision, which may overflow."""
+    """Every numeric attribute of every test statement, denoised and rounded to half precision, which may overflow."""
     values = attribute_values(inputs.delivered(spark, data_dir, "test"), SPEC.numeric, [SEQUENCE])
     rounded = values.selectExpr("*", f"{denoised(VALUE)} AS denoised").selectExpr(
         "*", f"{half_precision('denoised')} AS rounded_value"

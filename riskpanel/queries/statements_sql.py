@@ -1,6 +1,16 @@
 """The results of :mod:`riskpanel.queries.statements` in DuckDB SQL."""
 
-from riskpanel.queries.inputs_sql import STATEMENT_DATE, after_pay, denoised, finite, long_form, payment_gaps, total, valid
+from riskpanel.queries.inputs_sql import (
+    STATEMENT_DATE,
+    after_pay,
+    denoised,
+    finite,
+    halved,
+    long_form,
+    payment_gaps,
+    total,
+    valid,
+)
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 LOAD_STATEMENTS = f"""
@@ -18,14 +28,8 @@ FROM {long_form("train_statements", SPEC.numeric, denoised)}
 """
 
 DENOISE_HALF_PRECISION = f"""
-WITH spaced AS (
-    SELECT *, pow(2, greatest(floor(log2(greatest(abs(x), 1e-30))), -14) - 10) AS step
-    FROM {long_form("test_statements", SPEC.numeric, denoised)}
-)
-SELECT load_seq, attribute,
-       (CASE WHEN abs(x) < 65520 THEN round_even(x / step, 0) * step END)::FLOAT AS rounded_value,
-       coalesce(isfinite(raw), false) AND rounded_value IS NULL AS overflowed
-FROM spaced
+SELECT load_seq, attribute, x::FLOAT AS rounded_value, coalesce(isfinite(raw), false) AND x IS NULL AS overflowed
+FROM {long_form("test_statements", SPEC.numeric, halved)}
 """
 
 FAMILY_TOTALS = f"""

@@ -1,4 +1,4 @@
-"""Queries that replay a whole table through a streaming job, out of order and with restarts, and return what it stored."""
+"""Queries that replay a whole table through a streaming job, out of order and with restarts, and return its result."""
 
 from __future__ import annotations
 

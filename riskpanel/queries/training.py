@@ -99,7 +99,8 @@ def reload_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
     table = store(build_features(inputs.valid(spark, data_dir, "test"), reverse_order), new_folder(spark, "features"))
 
     rows = checkpointed(feature_rows(table, validation.data.features))
-    fresh = reduce(DataFrame.union, (model.predict(rows).withColumn(FOLD, F.lit(fold)) for fold, model in fitted.items()))
+    by_fold = (model.predict(rows).withColumn(FOLD, F.lit(fold)) for fold, model in fitted.items())
+    fresh = reduce(DataFrame.union, by_fold)
     saved = ModelStore(spark, validation.models.path).load().ensembles
     reloaded = saved.predictions(feature_rows(table, saved.features)).selectExpr(
         f"int({MODEL_ID}) AS {FOLD}", CUSTOMER, f"{PREDICTION} AS reloaded_prediction"
@@ -121,7 +122,7 @@ def feature_switch_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_features_by_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three cross-validations, each on the most used half of the features of the one before, with their split counts."""
+    """The split counts of three cross-validations, each on the most used half of the features of the one before."""
     data, settings = _training_set(spark, data_dir), _budgeted(spark, NUMERIC_TREES)
     return trials.prune_features(data, settings, PRUNING_PASSES, new_folder(spark, "pruning"))
 

@@ -19,6 +19,9 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     """A session on this machine, for trials and tests. On a cluster, ``spark-submit`` supplies the settings."""
     defaults = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -33,15 +33,17 @@ from riskpanel.streaming.runtime import StreamSetup
 _HISTORY_ORDER = f"CAST(unix_date({DATE}) * {2**64}BD + {SEQUENCE} AS decimal(30, 0))"
 
 
-def take_in_statements(spark: SparkSession, setup: StreamSetup, spec: PanelSpec = CARD_STATEMENTS) -> list[StreamingQuery]:
-    """Append each statement once: to ``statements``, denoised and with its payment comparisons, or to ``quarantine``."""
+def take_in_statements(
+    spark: SparkSession, setup: StreamSetup, spec: PanelSpec = CARD_STATEMENTS
+) -> list[StreamingQuery]:
+    """Append each statement once: to ``statements``, denoised and with payment comparisons, or to ``quarantine``."""
     arriving = setup.read(spark, statement_schema(spec))
     comparisons = payment_gaps(spec, _widened) | after_pay_differences(spec, _widened)
     outputs = {
         "statements": clean_numbers(valid_statements(arriving), spec, denoised).selectExpr("*", *named(comparisons)),
         "quarantine": rejected_statements(arriving),
     }
-    return [setup.writer(rows, name).format("parquet").start(f"{setup.output}/{name}") for name, rows in outputs.items()]
+    return [setup.writer(rows, name).start(f"{setup.output}/{name}", "parquet") for name, rows in outputs.items()]
 
 
 def track_latest_statements(
@@ -99,9 +101,9 @@ def rescore_customers(
     if unsupported:
         raise ValueError(f"these features cannot be kept up incrementally: {', '.join(unsupported)}")
 
-    packed = pack(_valid(spark, setup, spec), spec.numeric, spec.categorical).withColumn("order", F.expr(_HISTORY_ORDER))
+    packed = pack(_valid(spark, setup, spec), spec.numeric, spec.categorical)
     running = (
-        features.unpack(packed)
+        features.unpack(packed.withColumn("order", F.expr(_HISTORY_ORDER)))
         .groupBy(CUSTOMER, ATTRIBUTE_NO)
         .agg(
             F.max(DATE).alias(DATE),

@@ -13,14 +13,17 @@ from tests import made_up_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(settings={"spark.sql.shuffle.partitions": "4"})
+    # No test runs long enough for the JVM's optimizing compiler to pay off.
+    quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.extraJavaOptions": quick_start}
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
 @pytest.fixture(scope="session")
 def scattered_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats small data as large: it stays in several partitions, and short histories count as pooled."""
+    """A session that treats small data as large: it keeps several partitions, and short histories count as pooled."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -16,15 +16,18 @@ import pyarrow.parquet as pq
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 ODD_IDS = ["", " ", "a", "A", "a ", 'say "hi"', "x,y", "#1", "two\nlines", "back\\", "null", "é", "￮", "😀", "z" * 5000]
-BAD_DATES = [None, "", "2021-02-30", "2021-2-3", " 2021-02-03", "2021-02-03\n", "２０２１-02-03", "2021-02-03T00", "9" * 999]
+BAD_DATES = [
+    *(None, "", "2021-02-30", "2021-2-3", "2021-02-03T00"),
+    *(" 2021-02-03", "2021-02-03\n", "２０２１-02-03", "9" * 999),
+]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 0.125, 0.015, -2.5, 2049.0, 65519.0, 65520.0, 250000.0]
 ODD_SCORES = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 1.0, -0.25, 1.5]
 ODD_LINES = [
     *("", "\r", "\r\r", " ", ",", "id", "id,", ",1", '"",1', "id,1,", "id,1,2", "id;1", "customer_ID,prediction"),
     *("id,nan", "id,inf", "id,1e999", "id,1d", "id,0x1p3", "id,1_0", "id,١", "id,.", "id,1e", "id,\t1", "id,1\r\r"),
-    *("id,1\r", "id, -.5 ", "id,+5.", "id,1E-3", " id ,1", "﻿id,1", "i\rd,1", "#id,1", "id,0." + "3" * 10_000),
-    *('"id","0.5"', '"a,b",1', '"a""b",1', 'a"b,1', '"a"b,1', '"a,1', '"a,1"', '"a,"1"', '",1', '""",1', 'id,"1', 'id,"0,5"'),
-    *('"' + 'x""' * 4000 + '",1', '"id" ,1', 'id, "1"', 'id," 1 "', "id,1", "id,1"),
+    *("id,1\r", "id, -.5 ", "id,+5.", "id,1E-3", " id ,1", "\ufeffid,1", "i\rd,1", "#id,1", "id,0." + "3" * 10_000),
+    *('"id","0.5"', '"a,b",1', '"a""b",1', 'a"b,1', '"a"b,1', '"a,1', '"a,1"', '"a,"1"', '",1', '""",1', 'id,"1'),
+    *('"' + 'x""' * 4000 + '",1', '"id" ,1', 'id, "1"', 'id," 1 "', 'id,"0,5"', "id,1", "id,1"),
 ]
 MODELS = ["model_a", "model_b", "model_c", "model_d"]
 POOLED_ACCOUNT = "pooled"
@@ -76,7 +79,8 @@ def write_all(folder: Path) -> str:
     train = {customer: chance.random() < 0.35 for customer in [*ODD_IDS, *(f"train-{no}" for no in range(330))]}
     test = {customer: chance.random() < 0.35 for customer in [*ODD_IDS, *(f"test-{no}" for no in range(40))]}
     listed = chance.sample([*test, "never seen"], len(test) - 2)
-    models = [(2**40 + no, kind, no % 2, 3 + 4 * no, -0.5 * no) for no, kind in enumerate(["categorical"] * 2 + ["numeric"] * 2)]
+    kinds = ["categorical"] * 2 + ["numeric"] * 2
+    models = [(2**40 + no, kind, no % 2, 3 + 4 * no, -0.5 * no) for no, kind in enumerate(kinds)]
     tables = {
         "train_statements": _statements(chance, train, codes=[-1, 0, 1, 2]),
         "test_statements": _statements(chance, test, codes=[-1, 0, 2, 9, 2**31 - 1]),
@@ -87,7 +91,7 @@ def write_all(folder: Path) -> str:
         "score_file_lines": _file_lines(),
         "training_log": _training_log(chance),
         "fold_models": models,
-        "tree_nodes": [node for model in models for tree_no in range(11) for node in _tree(chance, *model[:2], tree_no)],
+        "tree_nodes": [node for model in models for no in range(11) for node in _tree(chance, *model[:2], no)],
     }
     for name, rows in tables.items():
         write_table(folder, name, chance.sample(rows, len(rows)))
@@ -97,8 +101,11 @@ def write_all(folder: Path) -> str:
 def _statements(chance: random.Random, defaults: dict[str, bool], codes: list[int]) -> list[tuple]:
     """Ordinary histories, degenerate ones, invalid rows, and a pooled account with a third of all statements."""
 
+    def number() -> float | None:
+        return chance.choice(ODD_NUMBERS) if chance.random() < 0.1 else chance.gauss(0.3, 1)
+
     def attributes(bad: bool) -> list:
-        row = {name: chance.choice(ODD_NUMBERS) if chance.random() < 0.1 else chance.gauss(0.3, 1) for name in SPEC.numeric}
+        row = {name: number() for name in SPEC.numeric}
         row |= dict.fromkeys(SPEC.redundant, 1.0) | {name: chance.choice([*codes, None]) for name in SPEC.categorical}
         row["p_2"] = chance.gauss(0.2 if bad else 0.8, 0.25)
         if chance.random() < 0.9:
@@ -117,12 +124,14 @@ def _statements(chance: random.Random, defaults: dict[str, bool], codes: list[in
         for _ in range(chance.choice([1, 2, 3, 3, 4, 5, 13] if len(customer) < 8 else [1, 2, 3]))
     ]
     rows += chance.sample(rows, 10)
-    rows += [("constant", date(60), *uniform(0.1, 3))] * 7 + [("blank", date(day), *uniform(None, None)) for day in (0, 7, 63)]
+    rows += [("constant", date(60), *uniform(0.1, 3))] * 7
+    rows += [("blank", date(day), *uniform(None, None)) for day in (0, 7, 63)]
     rows += [("cancelling", date(day), *uniform(value, 0)) for day, value in ((1, 1.5), (2, 0.0), (95, -1.5))]
     rows += [("overflowing", date(3), *uniform(3e38, 0)), ("ancient", "1582-10-10", *uniform(1.0, 0))]
     rows += [(None, text, *attributes(False)) for text in (date(5), None)]
     rows += [(customer, text, *attributes(False)) for text in BAD_DATES for customer in ("a", "only invalid")]
-    rows += [(POOLED_ACCOUNT, date(chance.choice([0, 61, 61, 61, 62, 140])), *attributes(False)) for _ in range(len(rows) // 2)]
+    busy_days = [0, 61, 61, 61, 62, 140]
+    rows += [(POOLED_ACCOUNT, date(chance.choice(busy_days)), *attributes(False)) for _ in range(len(rows) // 2)]
     chance.shuffle(rows)
     night = dt.datetime(2021, 2, 1, 2, 30)
     return [(2**45 * (no - 50), night + dt.timedelta(no * 72 // len(rows)), *row) for no, row in enumerate(rows)]
@@ -142,7 +151,8 @@ def _score_lines(chance: random.Random, customers: list[str | None]) -> list[tup
         for model in [*MODELS, "other"]
         for customer in chance.sample(customers, len(customers) - 2) + chance.sample(customers, 12)
     ]
-    lines += [(model, customer, 0.5) for model in MODELS for customer in customers[2:7]] + [("short", customers[0], 0.1)]
+    lines += [(model, customer, 0.5) for model in MODELS for customer in customers[2:7]]
+    lines += [("short", customers[0], 0.1)]
     return [(7 * no, *line) for no, line in enumerate(lines)]
 
 
@@ -154,11 +164,12 @@ def _holdout_scores(chance: random.Random, defaults: dict[str, bool]) -> list[tu
         if chance.random() < 0.98
     ]
     degenerate = {"": [0, 1, 0], "007": [1, 1], "no/defaults": [0, 0], "unknown": [-1], "all equal": [1, 0] * 7}
-    return rows + [(ODD_IDS[no], model, 0, y, 0.5) for model, targets in degenerate.items() for no, y in enumerate(targets)]
+    rows += [(ODD_IDS[no], model, 0, y, 0.5) for model, targets in degenerate.items() for no, y in enumerate(targets)]
+    return rows
 
 
 def _file_lines() -> list[tuple]:
-    files = {"a b=c.csv": ["﻿id,score", *ODD_LINES], "007": ["", "id,2"], "_x": ["id,3", "id,4"], "only header": ["h"]}
+    files = {"a b=c.csv": ["\ufeffid,score", *ODD_LINES], "007": ["", "id,2"], "_é": ["id,3", "id,4"], "bare": ["h"]}
     return [(5 * no, *line) for no, line in enumerate((name, text) for name, texts in files.items() for text in texts)]
 
 
@@ -184,7 +195,8 @@ def _tree(chance: random.Random, model_id: int, kind: str, tree_no: int, node_no
     if kind == "categorical" and chance.random() < 0.4:
         test = ("category", chance.choice(SPEC.categorical), 0.0, chance.sample([-1, 0, 1, 2], chance.randrange(4)))
     else:
-        feature = chance.choice([chance.choice(SPEC.numeric) + suffix for suffix in ("", "_mean", "_min", "_max")] + ["b_30"])
+        measured = [chance.choice(SPEC.numeric) + suffix for suffix in ("", "_mean", "_min", "_max")]
+        feature = chance.choice([*measured, "b_30"])
         test = ("numeric", feature, chance.choice([-1.0, 0.0, 0.333, 2.0]), [])
     left, right = 2 * node_no + 1, 2 * node_no + 2
     below = _tree(chance, model_id, kind, tree_no, left) + _tree(chance, model_id, kind, tree_no, right)

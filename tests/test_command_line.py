@@ -8,6 +8,7 @@ from riskpanel.queries import blending_sql, inputs, streams_sql
 from riskpanel.sources.csv_files import read_predictions
 from riskpanel.sources.keyed_table import KeyedTable
 from tests.comparison import assert_same_table, run_sql
+from tests.made_up_tables import MODELS
 
 
 def _scores(spark, path):
@@ -28,7 +29,8 @@ def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(
         raise OSError("made-up outage")
 
     def finished_files():
-        return {path: path.stat().st_mtime_ns for name in ("features", "models") for path in (tmp_path / "run" / name).rglob("*")}
+        files = [*(tmp_path / "run" / "features").rglob("*"), *(tmp_path / "run" / "models").rglob("*")]
+        return {path: path.stat().st_mtime_ns for path in files}
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up outage"):
         patched.setattr(full_run, "score_feature_table", write_half_and_stop)
@@ -37,7 +39,8 @@ def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(
     main(command)
     assert finished_files() == before
     submitted = read_predictions(spark, f"{tmp_path}/run/submission.csv").orderBy("line_id").collect()
-    assert [row.customer_id for row in submitted] == [row[0] for row in inputs.template(spark, odd_dir).orderBy("line_id").collect()]
+    listed = inputs.template(spark, odd_dir).orderBy("line_id").collect()
+    assert [row.customer_id for row in submitted] == [row.customer_id for row in listed]
 
     main(f"score --statements {sources.test} --models {tmp_path}/run/models/numeric --output {tmp_path}/scores".split())
     from_statements = _scores(spark, tmp_path / "scores" / "model_name=numeric")
@@ -45,8 +48,9 @@ def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(
 
 
 def test_blend_defaults_to_the_standard_weights(spark, odd_dir, tmp_path):
-    template, paths = inputs.prediction_files(spark, odd_dir, str(tmp_path), ["model_a", "model_b", "model_c", "model_d"])
-    main(["blend", "--template", template, "--output", f"{tmp_path}/out", *(f"--file={m}={p}" for m, p in paths.items())])
+    template, paths = inputs.prediction_files(spark, odd_dir, str(tmp_path), MODELS)
+    files = [f"--file={model}={path}" for model, path in paths.items()]
+    main(["blend", "--template", template, "--output", f"{tmp_path}/out", *files])
     assert_same_table(_scores(spark, tmp_path / "out"), run_sql(blending_sql.BLEND_SUBMISSION, odd_dir))
 
 

@@ -47,8 +47,9 @@ def test_imputation_replaces_everything_that_is_not_a_number(spark):
 
 
 def test_only_exactly_written_real_dates_parse(spark):
-    texts = spark.createDataFrame(pa.table({"text": ["2020-02-29", "2021-02-29", "0000-01-01", "+021-01-01", *BAD_DATES]}))
-    assert [row[0] for row in texts.select(strict_date("text").alias("date")).dropna().collect()] == [dt.date(2020, 2, 29)]
+    texts = pa.table({"text": ["2020-02-29", "2021-02-29", "0000-01-01", "+021-01-01", *BAD_DATES]})
+    parsed = spark.createDataFrame(texts).select(strict_date("text").alias("date"))
+    assert [row.date for row in parsed.dropna().collect()] == [dt.date(2020, 2, 29)]
 
 
 def test_early_january_can_lie_in_the_last_week_of_the_year_before(spark):

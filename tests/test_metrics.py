@@ -1,7 +1,5 @@
 """Rank metrics and learning-curve decisions against row-by-row versions and known values."""
 
-from fractions import Fraction
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,28 +10,11 @@ from riskpanel.operators.blending import SUBMISSION_BLEND, Blend, best_candidate
 from riskpanel.operators.bounded import local_table
 from riskpanel.operators.curves import best_rounds, select_checkpoints
 from riskpanel.operators.metrics import rank_metrics
+from tests.plain_metrics import plain_metrics
 
 SCORED = "team int, customer_id string, target tinyint, prediction double"
 
 
-def _plain_metrics(targets):
-    """Capture rate and Gini coefficient of outcomes listed from riskiest to safest."""
-    weight, positives = sum(1 if y else 20 for y in targets), sum(targets)
-
-    def walk(order):
-        running_weight = found = captured = area = 0
-        for y in order:
-            running_weight, found = running_weight + (1 if y else 20), found + y
-            captured += y and running_weight <= weight // 25
-            area += (1 if y else 20) * (found * weight - running_weight * positives)
-        return captured, area
-
-    if positives in (0, len(targets)):
-        return None, None
-    (captured, area), (_, ideal) = walk(targets), walk(sorted(targets, reverse=True))
-    return captured / positives, float(Fraction(area, ideal))
-
-
 def _ranked(spark, rankings):
     rows = (
         {"team": team, "customer_id": str(no), "target": y, "prediction": -no}
@@ -44,7 +25,8 @@ def _ranked(spark, rankings):
 
 
 def test_known_rank_scores(spark):
-    rankings = [[1, 1, 0, 1, 0, 0, 0, 0], [1] * 3 + [0] * 5, [0] * 5 + [1] * 3, [1] * 20 + [0] * 24, [1] * 19 + [0, 1] + [0] * 23]
+    outcomes = ["11010000", "11100000", "00000111", "1" * 20 + "0" * 24, "1" * 19 + "01" + "0" * 23]
+    rankings = [list(map(int, digits)) for digits in outcomes]
     scores = [row.rank_score for row in rank_metrics(_ranked(spark, rankings), ["team"]).orderBy("team").collect()]
     assert scores == pytest.approx([0.751587, 1, -0.726190, 1, 0.972834], abs=1e-6)
 
@@ -65,7 +47,7 @@ def test_tied_scores_are_ranked_by_id(scattered_spark, teams):
     )
     results = rank_metrics(local_table(scattered_spark, rows, SCORED), ["team"]).orderBy("team").collect()
     for result, members in zip(results, teams, strict=True):
-        expected = _plain_metrics([y for _, y in sorted(members, key=lambda member: -member[0])])
+        expected = plain_metrics([y for _, y in sorted(members, key=lambda member: -member[0])])
         assert (result.capture_rate, result.gini) == pytest.approx(expected)
 
 
@@ -76,14 +58,16 @@ def test_one_group_spanning_many_runs(scattered_spark):
     table = pa.table({"customer_id": np.arange(len(targets)), "target": targets, "prediction": scores})
     result = rank_metrics(scattered_spark.createDataFrame(table)).first()
     assert result.rows_inside > 2**16
-    assert (result.capture_rate, result.gini) == pytest.approx(_plain_metrics(targets[np.argsort(-scores)].tolist()), 1e-12)
+    expected = plain_metrics(targets[np.argsort(-scores)].tolist())
+    assert (result.capture_rate, result.gini) == pytest.approx(expected, rel=1e-12)
 
 
 def test_early_stopping_and_checkpoints_on_a_known_curve(spark):
     values = [0.70, 0.7931, 0.795, 0.794, 0.795, 0.80]
     curve = spark.createDataFrame(pa.table({"fold": [0] * 6, "boost_round": range(0, 300, 50), "score": values}))
     assert sorted(select_checkpoints(curve, ["fold"]).collect()) == [(0, 100, 0.795, 1), (0, 250, 0.80, 2)]
-    assert sorted(best_rounds(curve, ["fold"], [100, 600]).collect()) == [(0, 100, 100, 0.795, 200), (0, 600, 250, 0.80, None)]
+    kept = sorted(best_rounds(curve, ["fold"], [100, 600]).collect())
+    assert kept == [(0, 100, 100, 0.795, 200), (0, 600, 250, 0.80, None)]
 
 
 def test_known_blend(spark):

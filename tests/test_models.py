@@ -24,6 +24,7 @@ from riskpanel.sources.storage import checkpointed
 from riskpanel.sources.tables import read_table, table_path
 from riskpanel.spec import MissingColumnsError
 from tests.comparison import assert_same_table
+from tests.plain_metrics import plain_metrics
 
 QUICK = {"rounds": 4, "learning_rate": 0.3, "max_depth": 2, "min_leaf_rows": 10, "row_share": 1.0, "feature_share": 1.0}
 
@@ -46,7 +47,7 @@ def _table(spark, size, codes):
 
 @pytest.fixture(scope="module")
 def data(spark):
-    return TrainingSet.from_table(_table(spark, 900, [-1, 0, 1, 2, 4, 7]), ["code"], folds=2)
+    return TrainingSet.from_table(_table(spark, 900, [-1, 0, 1, 2, 4, 7] * 100 + [*range(50, 110)]), ["code"], folds=2)
 
 
 def _validation(spark, data, folder, recipe=NUMERIC_TREES, **changes):
@@ -56,10 +57,10 @@ def _validation(spark, data, folder, recipe=NUMERIC_TREES, **changes):
 def test_saved_trees_predict_like_mllib_on_thresholds_and_unseen_codes(spark, data, tmp_path):
     fitted = _validation(spark, data, tmp_path, CATEGORICAL_TREES).train()
     saved = ModelStore(spark, str(tmp_path)).load().ensembles
-    code_sets = {frozenset(row.left_codes) for row in saved.nodes.where("node_kind = 'category'").collect()}
-    assert frozenset({-1, 0, 2, 7}) in code_sets
+    assert [1, 4] in [row.left_codes for row in saved.nodes.collect()]
 
-    unseen = _table(spark, 200, [1, 2, 3, 99]).selectExpr("customer_id", "constant", "code", "level + 1 AS level", "noise")
+    others = _table(spark, 200, [1, 2, 3, 60, 2**31 - 1])
+    unseen = others.selectExpr("customer_id", "constant", "code", "level + 1 AS level", "noise")
     reloaded = saved.predictions(feature_rows(unseen, saved.features))
     for fold, model in fitted.items():
         own = reloaded.where(f"model_id = {fold}").select("customer_id", "prediction")
@@ -69,7 +70,7 @@ def test_saved_trees_predict_like_mllib_on_thresholds_and_unseen_codes(spark, da
 
 
 def test_a_model_is_blind_to_the_labels_of_its_own_fold(spark, data, tmp_path):
-    flipped = replace(data, rows=data.rows.selectExpr("* EXCEPT (target)", "IF(fold = 0, 1Y - target, target) AS target"))
+    flipped = replace(data, rows=data.rows.selectExpr("* EXCEPT (target)", "IF(fold = 0, 1Y - target, target) target"))
     first, second = (
         _validation(spark, version, tmp_path / name).train(folds=[0])[0].nodes.drop("left_codes").toArrow()
         for name, version in {"true": data, "flipped": flipped}.items()
@@ -107,7 +108,8 @@ def test_resuming_keeps_finished_folds_and_redoes_a_half_saved_one(spark, data,
 
 
 def test_tuning_follows_the_direction_of_its_metric(data, tmp_path):
-    trials = tune_depth(data, replace(NUMERIC_TREES, **{**QUICK, "rounds": 2}), [1, 4], str(tmp_path), LOG_LOSS).collect()
+    settings = replace(NUMERIC_TREES, **{**QUICK, "rounds": 2})
+    trials = tune_depth(data, settings, [1, 4], str(tmp_path), LOG_LOSS).collect()
     losses = {row.max_depth: row.mean_score for row in trials}
     assert losses[4] < losses[1]
     assert {row.max_depth for row in trials if row.chosen} == {4}
@@ -117,8 +119,12 @@ def test_the_rank_score_plugs_into_mllib_tuning(data):
     learner = DecisionTreeClassifier(labelCol="target")
     depths = [{learner.maxDepth: 0}, {learner.maxDepth: 2}]
     tuner = CrossValidator(estimator=learner, estimatorParamMaps=depths, evaluator=MetricEvaluator(), numFolds=2)
-    tuned = tuner.fit(Encoding(data.features, data.category_levels()).vectors(data.rows))
-    assert tuned.bestModel.getMaxDepth() == 2 and tuned.avgMetrics[1] > 0.3
+    vectors = Encoding(data.features, data.category_levels()).vectors(data.rows)
+    best = tuner.fit(vectors).bestModel
+    assert best.getMaxDepth() == 2
+    ranking = sorted(best.transform(vectors).collect(), key=lambda row: (-row.probability[1], row.customer_id))
+    expected = sum(plain_metrics([row.target for row in ranking])) / 2
+    assert MetricEvaluator().evaluate(best.transform(vectors)) == pytest.approx(expected)
 
 
 def _plain_dropout_boosting(x, y, settings):
@@ -146,7 +152,8 @@ def test_dropout_boosting_equals_a_plain_version(spark, data, tmp_path, monkeypa
     validation = _validation(spark, level_only, tmp_path, rounds=7, patience=None, regularization=restraints)
     scored = validation.run().ensembles.predictions(level_only.rows.selectExpr("*", "features[0] AS x"))
     learnt_from = scored.where("model_id = 0 AND fold != 0").toArrow().to_pandas()
-    expected = _plain_dropout_boosting(learnt_from.x.to_numpy(), learnt_from.target.to_numpy(float), validation.settings)
+    x, y = learnt_from.x.to_numpy(), learnt_from.target.to_numpy(float)
+    expected = _plain_dropout_boosting(x, y, validation.settings)
     np.testing.assert_allclose(learnt_from.margin, expected, atol=1e-9)
 
 

@@ -91,7 +91,7 @@ def test_loading_keeps_every_statement_once(spark, odd_dir, tmp_path):
         valid, rejected = intake.load_statements(spark, source, f"{tmp_path}/valid", f"{tmp_path}/rejected")
     delivered = spark.read.parquet(source)
     assert valid.count() + rejected.count() == delivered.count()
-    assert set(rejected.select("load_seq", "s_2", "d_103").collect()) < set(delivered.select("load_seq", "s_2", "d_103").collect())
+    assert rejected.drop("status").exceptAll(delivered).isEmpty()
     assert dict(valid.dtypes)["s_2"] == "date" and not set(CARD_STATEMENTS.redundant) & set(valid.columns)
     assert all(value is None or math.isfinite(value) for value in valid.toArrow()["b_1"].to_pylist())
 
@@ -134,8 +134,9 @@ def test_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path):
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(3).selectExpr("id", "'old' AS state"), "first")
+    failing = spark.range(9).selectExpr("id", "IF(id = 8, raise_error('stopped midway'), 'new') AS state")
     with pytest.raises(PySparkException, match="stopped midway"):
-        table.upsert(spark.range(9).selectExpr("id", "IF(id = 8, raise_error('stopped midway'), 'new') AS state"), "second")
+        table.upsert(failing, "second")
     with pytest.raises(ValueError, match="other columns"):
         table.upsert(spark.range(3), "second")
     assert {row.state for row in table.read().collect()} == {"old"}
@@ -148,7 +149,8 @@ def test_work_goes_to_the_folder_that_the_session_names():
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
         return SimpleNamespace(sparkContext=context, conf=settings)
 
-    assert storage.new_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:/shared/"}), "x").startswith("hdfs:/shared/r")
+    on_cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:/shared/"})
+    assert storage.new_folder(on_cluster, "scores").startswith("hdfs:/shared/riskpanel/scores-")
     assert Path(storage.shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(session("yarn", {}))

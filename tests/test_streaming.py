@@ -43,7 +43,8 @@ def test_a_batch_that_fails_in_the_sink_counts_once(spark, odd_dir, tmp_path, mo
                 patched.setattr(KeyedTable, "upsert", failing_upsert)
                 _run(job, spark, setup)
         _run(job, spark, setup)
-    assert_same_table(setup.table(spark, ["model_name"]).read().toArrow(), run_sql(streams_sql.STREAM_LOG_LOSS, odd_dir))
+    stored = setup.table(spark, ["model_name"]).read()
+    assert_same_table(stored.toArrow(), run_sql(streams_sql.STREAM_LOG_LOSS, odd_dir))
 
 
 def test_a_whole_log_delivered_again_changes_nothing(spark, odd_dir, tmp_path):
@@ -54,7 +55,8 @@ def test_a_whole_log_delivered_again_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_mostly_late_statements_revise_the_differences(spark, odd_dir, tmp_path):
-    setup = replay(inputs.delivered(spark, odd_dir, "test"), statements.track_recent_statements, str(tmp_path), EVEN_THIRDS)
+    delivered = inputs.delivered(spark, odd_dir, "test")
+    setup = replay(delivered, statements.track_recent_statements, str(tmp_path), EVEN_THIRDS)
     changes = recent_changes(setup.table(spark, ["customer_id"]).read(), CARD_STATEMENTS.families, (1, 2))
     assert_same_table(changes.toArrow(), run_sql(streams_sql.STREAM_RECENT_DIFFERENCES, odd_dir))
 

@@ -1,4 +1,4 @@
-"""The training queries on the odd tables: everyone is scored once, and the planted signal shows on held-out customers."""
+"""The training queries on the odd tables: everyone is scored once, and the planted signal shows on held-out rows."""
 
 import pandas as pd
 import pytest
@@ -125,7 +125,8 @@ def test_the_depth_with_the_best_mean_is_chosen(result, labels):
 @checks(training.feature_switch_comparison)
 def test_each_block_is_compared_with_the_full_set(result):
     variants = result.groupby("variant")
-    assert variants.feature_count.first().to_dict() == {"all": 1397, "no_category": 1346, "no_lag": 1141, "no_middle": 1312}
+    counts = {"all": 1397, "no_category": 1346, "no_lag": 1141, "no_middle": 1312}
+    assert variants.feature_count.first().to_dict() == counts
     changes = variants.fold_score.transform("mean") - variants.fold_score.mean()["all"]
     assert result.score_change.tolist() == pytest.approx(changes.tolist())
     assert result.mean_score.min() > 0.5
