@@ -26,6 +26,11 @@ def stratified_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED)
     return dealt.select(CUSTOMER, TARGET, (F.col("turn") % folds).cast("int").alias(FOLD))
 
 
+def training_rows(assigned: DataFrame, fold: int) -> DataFrame:
+    """The customers that the model of ``fold`` learns from."""
+    return assigned.where(F.col(FOLD) != fold)
+
+
 def split_for(fold: Column | int) -> Column:
     """Whether the model of ``fold`` learns from a customer (``train``) or is judged on them (``valid``)."""
     return F.when(F.col(FOLD) == fold, HELD_OUT).otherwise(TRAIN).alias(SPLIT)

@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskpanel.operators.bounded import broadcast_if_small
 from riskpanel.operators.measures import POSITION
 from riskpanel.operators.ordering import with_row_number
 from riskpanel.spec import CUSTOMER, DATE, SEQUENCE, STATEMENT_COUNT
 
 POOLED_SIZE_SETTING = "spark.riskpanel.pooledAccountRows"
-DEFAULT_POOLED_SIZE = 20_000
+DEFAULT_POOLED_SIZE = 10_000
 
 # An account that is not among so many largest holds under 1/10,000 of the statements, a fair load for one task.
 MAX_POOLED_ACCOUNTS = 10_000
@@ -71,12 +72,16 @@ class Histories:
         if estimate.pooled_accounts:
             ordinary, pooled = statements.where(~is_pooled), statements.where(is_pooled)
         if customers is not None:
-            wanted = customers.select(CUSTOMER).distinct()
+            wanted = broadcast_if_small(customers.select(CUSTOMER).distinct())
             ordinary = ordinary.join(wanted, CUSTOMER, "left_semi")
             if pooled is not None:
                 pooled = pooled.join(F.broadcast(wanted.where(is_pooled)), CUSTOMER, "left_semi")
         return cls(_partitioned_by_customer(ordinary, estimate.ordinary_statements), pooled)
 
+    def clustered(self) -> Histories:
+        """Put each ordinary customer's statements next to each other, which keeps their buffers in the CPU's cache."""
+        return Histories(self.ordinary.sortWithinPartitions(CUSTOMER), self.pooled)
+
     def numbered(self) -> Histories:
         """Add ``history_position``, from 1 by date and then arrival, and the history's length, ``s_2_count``."""
         in_order = Window.partitionBy(CUSTOMER).orderBy(DATE, SEQUENCE)

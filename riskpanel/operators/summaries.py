@@ -46,7 +46,7 @@ def unpack(packed: DataFrame, numeric_count: int, clean: ValueOf = finite_double
 def histories_for(packed: DataFrame, measures: Sequence[Measure], customers: DataFrame | None = None) -> Histories:
     """The histories of all or the listed customers, numbered only if one of the measures needs that."""
     histories = Histories.of(packed, customers)
-    return histories.numbered() if any(measure.ordered for measure in measures) else histories
+    return histories.numbered() if any(measure.ordered for measure in measures) else histories.clustered()
 
 
 def take_measures(values: DataFrame, measures: Sequence[Measure]) -> DataFrame:

@@ -51,7 +51,7 @@ class StreamSetup:
         """Start upserting each batch's changed rows, passed through ``finish``. A replayed batch is stored once."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if not self.table(batch.sparkSession, key).upsert(finish(batch), f"batch-{batch_id}"):
+            if not self.table(batch.sparkSession, key).upsert(finish(batch), "batch", batch_id):
                 # Spark saves a batch's state only as the batch is read to its end.
                 batch.write.format("noop").mode("overwrite").save()
 

@@ -31,9 +31,9 @@ def test_a_batch_that_fails_in_the_sink_counts_once(spark, odd_dir, tmp_path, mo
     job = partial(scores.track_log_loss, labels=inputs.labels(spark, odd_dir))
     rows, upsert = read_table(spark, odd_dir, "holdout_scores"), KeyedTable.upsert
 
-    def failing_upsert(table, changes, delivery):
+    def failing_upsert(*arguments):
         if stored_before_the_stop:
-            upsert(table, changes, delivery)
+            upsert(*arguments)
         raise OSError("made-up outage")
 
     for part in range(3):
