@@ -68,8 +68,13 @@ def feature_array(expressions: Iterable[str], stored_type: str = "float") -> str
 
 
 def features_at(places: Iterable[int]) -> Column:
-    """The entries of the array ``features`` at the given places."""
-    return F.transform(constant_array(places, "int"), lambda place: F.col(FEATURES)[place])
+    """The entries of the array ``features`` at the given places, in their old order.
+
+    The array must not be named inside the lambda, where Spark would compute it anew for each entry.
+    """
+    kept = set(places)
+    is_kept = constant_array((place in kept for place in range(max(kept, default=0) + 1)), "boolean")
+    return F.filter(FEATURES, lambda _, place: F.get(is_kept, place))
 
 
 def feature_rows(table: DataFrame, names: Sequence[str]) -> DataFrame:

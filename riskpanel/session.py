@@ -30,11 +30,13 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``job`` for all items at once, so that the cluster stays busy while one of them waits between stages.
+def concurrently(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
+    """Run ``job`` for several items at once, so that the cluster stays busy while one waits between stages.
 
     The threads inherit the caller's job group and scheduler pool. Results keep the order of the items.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(max(1, min(at_once, MAX_CONCURRENT_JOBS))) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

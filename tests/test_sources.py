@@ -48,6 +48,12 @@ def test_predictions_keep_ids_scores_and_order_through_csv(scattered_spark, tmp_
     assert {tuple(part[0]) for part in _csv_parts(tmp_path / "scores")} == {("customer_ID", "prediction")}
 
 
+def test_scores_that_are_no_numbers_are_read_in_either_spelling(spark, tmp_path):
+    (tmp_path / "scores.csv").write_text("customer_ID,prediction\na,inf\nb,-inf\nc,nan\nd,Infinity\ne,NaN\nf,\n")
+    scores = [str(row.prediction) for row in read_predictions(spark, str(tmp_path / "scores.csv")).collect()]
+    assert scores == ["inf", "-inf", "nan", "inf", "nan", "None"]
+
+
 def test_line_order_holds_when_one_file_is_split_among_tasks(spark, tmp_path):
     (tmp_path / "scores.csv").write_text("customer_ID,prediction\r\n" + "".join(f"c,{no}\r\n" for no in range(3000)))
     session = spark.newSession()
