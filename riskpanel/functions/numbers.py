@@ -36,9 +36,14 @@ def finite(value: str) -> str:
     return f"IF({is_finite(value)}, {value}, NULL)"
 
 
+def widened(value: str) -> str:
+    """The value as a double."""
+    return f"double({value})"
+
+
 def finite_double(value: str) -> str:
     """The finite value, widened to double."""
-    return f"double({finite(value)})"
+    return widened(finite(value))
 
 
 def denoised(value: str) -> str:
@@ -52,7 +57,7 @@ def denoised(value: str) -> str:
 
 def denoised_double(value: str) -> str:
     """The denoised value, widened to double."""
-    return f"double({denoised(value)})"
+    return widened(denoised(value))
 
 
 def half_precision(value: str) -> str:
@@ -64,7 +69,7 @@ def half_precision(value: str) -> str:
 
 def denoised_half(value: str) -> str:
     """The denoised value rounded to half precision, widened to double."""
-    return f"double({half_precision(denoised(value))})"
+    return widened(half_precision(denoised(value)))
 
 
 def safe_divide(numerator: str, denominator: str) -> str:

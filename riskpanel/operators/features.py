@@ -12,14 +12,7 @@ from riskpanel.functions.numbers import denoised_double, denoised_half, quoted
 from riskpanel.operators import measures
 from riskpanel.operators.measures import Measure
 from riskpanel.operators.statements import ATTRIBUTE_NO, attribute_name, named, payment_position
-from riskpanel.operators.summaries import (
-    CALENDAR_FEATURES,
-    calendar_profile,
-    histories_for,
-    pack,
-    take_measures,
-    unpack,
-)
+from riskpanel.operators.summaries import CALENDAR_FEATURES, calendar_profile, histories_for, pack, take_measures
 from riskpanel.spec import CUSTOMER, DATE, TARGET, PanelSpec, require_columns
 
 _COUNTS = (measures.COUNT, measures.DISTINCT)
@@ -116,7 +109,7 @@ class FeatureSet:
         needs_calendar = not set(self.names).isdisjoint(CALENDAR_FEATURES)
 
         def profile_route(packed: DataFrame) -> DataFrame:
-            profiles = self.gather(take_measures(self.unpack(packed), self.measures))
+            profiles = self.gather(self.measure(packed, self.measures))
             for narrow in (calendar_profile(packed) if needs_calendar else None, extras):
                 if narrow is not None:
                     # Hashing the narrow side spares sorting the wide one.
@@ -126,9 +119,10 @@ class FeatureSet:
         packed = pack(statements, self.spec.numeric, self.spec.categorical)
         return histories_for(packed, self.measures, customers).apply(profile_route)
 
-    def unpack(self, packed: DataFrame) -> DataFrame:
-        """The values that measures are taken of: codes as they are, numbers denoised."""
-        return unpack(packed, len(self.spec.numeric), denoised_half if self.half_precision else denoised_double)
+    def measure(self, packed: DataFrame, taken: Sequence[Measure]) -> DataFrame:
+        """Measures per customer and attribute, of codes as they are and of numbers denoised."""
+        clean = denoised_half if self.half_precision else denoised_double
+        return take_measures(packed, taken, len(self.spec.numeric), len(self.spec.categorical), clean)
 
     def gather(self, summaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Fold the measures of each customer's attributes, one row each, into the array ``profile``."""

@@ -1,15 +1,13 @@
 """What can be measured on one attribute over one customer's history.
 
-Each measure is an SQL aggregate over ``value``, a double that is null where missing. Ordered measures also read the
+Each measure is an SQL aggregate over ``$value``, a double that is null where missing. Ordered measures also read the
 statement's place in the history. Spark computes an aggregate once however many measures mention it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from string import Template
 
 from riskpanel.functions.numbers import safe_divide
 from riskpanel.spec import STATEMENT_COUNT
@@ -25,27 +23,27 @@ class Measure:
     sql: str
     ordered: bool = False
 
-    def column(self) -> Column:
-        """The aggregate, named after the measure."""
-        return F.expr(f"{self.sql} AS `{self.name}`")
+    def over(self, value: str, code: str) -> str:
+        """The aggregate of the given columns, named after the measure."""
+        return f"{Template(self.sql).substitute(value=value, code=code)} AS `{self.name}`"
 
 
 def _value_at(position: str) -> str:
-    return f"max(IF({POSITION} = {position}, value, NULL))"
+    return f"max(IF({POSITION} = {position}, $value, NULL))"
 
 
-COUNT = Measure("count", "count(value)")
-SUM = Measure("sum", "coalesce(sum(value), 0D)")
-MIN = Measure("min", "min(value)")
-MAX = Measure("max", "max(value)")
+COUNT = Measure("count", "count($value)")
+SUM = Measure("sum", "coalesce(sum($value), 0D)")
+MIN = Measure("min", "min($value)")
+MAX = Measure("max", "max($value)")
 
-# ``code`` repeats the value of category attributes only, so that numbers are not told apart in vain.
-DISTINCT = Measure("nunique", "count(DISTINCT code)")
+# ``$code`` repeats the value of category attributes only, so that numbers are not told apart in vain.
+DISTINCT = Measure("nunique", "count(DISTINCT $code)")
 
 # Merging partial aggregates leaves rounding errors, which must not make a constant history look as if it moved.
 _CONSTANT = f"{MIN.sql} = {MAX.sql}"
-MEAN = Measure("mean", f"IF({_CONSTANT}, {MIN.sql}, avg(value))")
-STD = Measure("std", f"stddev_samp(value) * IF({_CONSTANT}, 0D, 1D)")
+MEAN = Measure("mean", f"IF({_CONSTANT}, {MIN.sql}, avg($value))")
+STD = Measure("std", f"stddev_samp($value) * IF({_CONSTANT}, 0D, 1D)")
 
 MIN_DIV_MAX = Measure("min_div_max", safe_divide(MIN.sql, MAX.sql))
 MIN_MINUS_MAX = Measure("min_minus_max", f"{MIN.sql} - {MAX.sql}")
@@ -58,8 +56,8 @@ MIDDLE_POSITION = f"greatest(shiftright({STATEMENT_COUNT} + 3, 1), 3)"
 MIDDLE = Measure("mid", _value_at(MIDDLE_POSITION), ordered=True)
 
 # The first and last values that are not missing.
-FIRST = Measure("first", f"min_by(value, IF(value IS NULL, NULL, {POSITION}))", ordered=True)
-LAST = Measure("last", f"max_by(value, IF(value IS NULL, NULL, {POSITION}))", ordered=True)
+FIRST = Measure("first", f"min_by($value, IF($value IS NULL, NULL, {POSITION}))", ordered=True)
+LAST = Measure("last", f"max_by($value, IF($value IS NULL, NULL, {POSITION}))", ordered=True)
 
 
 def _minus(name: str, left: Measure, right: Measure) -> Measure:

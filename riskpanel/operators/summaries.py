@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskpanel.functions.dates import falls_on
 from riskpanel.functions.numbers import MISSING_MARK, array_of, finite_double
 from riskpanel.operators.histories import Histories
-from riskpanel.operators.measures import MIDDLE_POSITION, POSITION, Measure
+from riskpanel.operators.measures import DISTINCT, MIDDLE_POSITION, POSITION, Measure
 from riskpanel.operators.ordering import with_row_number
 from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, ValueOf, attribute_name
 from riskpanel.spec import CUSTOMER, CUSTOMER_CODE, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
@@ -19,6 +19,9 @@ NUMBERS = "numbers"
 CODES = "codes"
 CALENDAR_FEATURES = (STATEMENT_COUNT, "s_2_sun_count", "s_2_wk_std")
 
+_ATTRIBUTES_PER_GROUP = 4
+_CELLS = f"concat(CAST({NUMBERS} AS array<double>), CAST({CODES} AS array<double>))"
+
 
 def pack(statements: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
     """Each statement as its keys and two arrays, ``numbers`` and ``codes``.
@@ -30,16 +33,14 @@ def pack(statements: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     return statements.selectExpr(CUSTOMER, DATE, SEQUENCE, f"{numbers} AS {NUMBERS}", f"{codes} AS {CODES}")
 
 
-def unpack(packed: DataFrame, numeric_count: int, clean: ValueOf = finite_double) -> DataFrame:
-    """A row per packed statement and attribute: ``attribute_no``, the cleaned ``value`` and a category's ``code``."""
-    keys = [column for column in packed.columns if column not in (NUMBERS, CODES)]
-    both = f"concat(CAST({NUMBERS} AS array<double>), CAST({CODES} AS array<double>))"
+def unpack(packed: DataFrame, numeric_count: int) -> DataFrame:
+    """A row per packed statement and attribute: ``attribute_no``, and a number's finite ``value`` or a ``code``."""
     is_number = f"{ATTRIBUTE_NO} < {numeric_count}"
-    return packed.selectExpr(*keys, f"posexplode({both}) AS ({ATTRIBUTE_NO}, raw)").selectExpr(
-        *keys,
+    return packed.selectExpr("*", f"posexplode({_CELLS}) AS ({ATTRIBUTE_NO}, cell)").selectExpr(
+        *packed.drop(NUMBERS, CODES).columns,
         ATTRIBUTE_NO,
-        f"IF({is_number}, {clean('raw')}, raw) AS {VALUE}",
-        f"IF({is_number}, NULL, int(raw)) AS code",
+        f"IF({is_number}, {finite_double('cell')}, NULL) AS {VALUE}",
+        f"IF({is_number}, NULL, int(cell)) AS code",
     )
 
 
@@ -49,19 +50,43 @@ def histories_for(packed: DataFrame, measures: Sequence[Measure], customers: Dat
     return histories.numbered() if any(measure.ordered for measure in measures) else histories.clustered()
 
 
-def take_measures(values: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Every measure per customer and ``attribute_no`` of unpacked statements.
+def take_measures(
+    packed: DataFrame,
+    measures: Sequence[Measure],
+    numeric_count: int,
+    code_count: int = 0,
+    clean: ValueOf = finite_double,
+) -> DataFrame:
+    """Every measure per customer and ``attribute_no`` of packed statements, in a batch or a stream.
 
-    Grouping the long layout needs a dozen aggregates however many attributes there are, and runs several times faster
-    than one aggregate per attribute and measure.
+    Aggregating all attributes side by side takes more code than the JVM compiles, and runs several times slower than
+    exploding them into groups of their own. Each group costs a lookup by id, though, so a few attributes share one.
     """
-    return values.groupBy(CUSTOMER, ATTRIBUTE_NO).agg(*(measure.column() for measure in measures))
+    # Distinct counts of several columns would make Spark copy every row once for each of them.
+    width = 1 if DISTINCT in measures else _ATTRIBUTES_PER_GROUP
+    attribute_count = numeric_count + code_count
+    inputs, results = [], []
+    for lane in range(width):
+        attribute_no, value, code = f"first_no + {lane}", f"value{lane}", f"code{lane}"
+        cell, is_number = f"get(cells, {attribute_no})", f"{attribute_no} < {numeric_count}"
+        inputs += [f"IF({is_number}, {clean(cell)}, {cell}) AS {value}", f"IF({is_number}, NULL, {cell}) AS {code}"]
+        taken = ", ".join(measure.over(value, code) for measure in measures)
+        results.append(f"struct({attribute_no} AS {ATTRIBUTE_NO}, {taken})")
+    return (
+        packed.selectExpr("*", f"{_CELLS} AS cells")
+        .selectExpr("*", f"explode(sequence(0, {attribute_count - 1}, {width})) AS first_no")
+        .selectExpr("*", *inputs)
+        .groupBy(CUSTOMER, "first_no")
+        .agg(F.expr(f"array({', '.join(results)}) AS results"))
+        .select(CUSTOMER, F.inline("results"))
+        .where(F.col(ATTRIBUTE_NO) < attribute_count)
+    )
 
 
 def measure_attributes(statements: DataFrame, attributes: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per customer and numeric attribute, with a column ``x_<measure>`` for each measure."""
     histories = histories_for(pack(statements, attributes), measures)
-    measured = histories.apply(lambda packed: take_measures(unpack(packed, len(attributes)), measures))
+    measured = histories.apply(lambda packed: take_measures(packed, measures, len(attributes)))
     results = (F.col(measure.name).alias(f"x_{measure.name}") for measure in measures)
     return measured.select(CUSTOMER, attribute_name(attributes), *results)
 
@@ -95,7 +120,7 @@ def latest_values(latest: DataFrame, spec: PanelSpec, keep: Sequence[str] = (DAT
         CUSTOMER,
         attribute_name(spec.attributes),
         *keep,
-        F.when(F.col(ATTRIBUTE_NO) < len(spec.numeric), F.col(VALUE)).alias("latest_value"),
+        F.col(VALUE).alias("latest_value"),
         F.col("code").alias("latest_code"),
     )
 

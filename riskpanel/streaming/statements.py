@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskpanel.functions.numbers import denoised
+from riskpanel.functions.numbers import denoised, widened
 from riskpanel.models.ensembles import MODEL_KIND, Ensembles
 from riskpanel.operators import measures
 from riskpanel.operators.features import FeatureSet
 from riskpanel.operators.matrix import feature_array
+from riskpanel.operators.measures import Measure
 from riskpanel.operators.statements import (
-    ATTRIBUTE_NO,
-    VALUE,
     after_pay_differences,
     attribute_name,
     clean_numbers,
@@ -24,13 +24,20 @@ from riskpanel.operators.statements import (
     rejected_statements,
     valid_statements,
 )
-from riskpanel.operators.summaries import CALENDAR_FEATURES, CODES, NUMBERS, gather_recent, pack, unpack
+from riskpanel.operators.summaries import CALENDAR_FEATURES, CODES, NUMBERS, gather_recent, pack, take_measures
 from riskpanel.sources.tables import statement_schema
 from riskpanel.spec import ATTRIBUTE, CARD_STATEMENTS, CUSTOMER, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
 from riskpanel.streaming.runtime import StreamSetup
 
 # Date and arrival number in one number that sorts like the pair. A struct would force a sort-based aggregation.
-_HISTORY_ORDER = f"CAST(unix_date({DATE}) * {2**64}BD + {SEQUENCE} AS decimal(30, 0))"
+_HISTORY_ORDER = f"CAST(unix_date({DATE}) * {2**64}BD + {SEQUENCE} AS decimal(30, 0)) AS history_order"
+
+# Where a history stands. A stream cannot number its statements, so the latest value goes by that order.
+_PROGRESS = (
+    Measure(DATE, f"max({DATE})"),
+    Measure(STATEMENT_COUNT, "count(*)"),
+    Measure(measures.LATEST.name, "max_by($value, history_order)"),
+)
 
 
 def take_in_statements(
@@ -38,7 +45,7 @@ def take_in_statements(
 ) -> list[StreamingQuery]:
     """Append each statement once: to ``statements``, denoised and with payment comparisons, or to ``quarantine``."""
     arriving = setup.read(spark, statement_schema(spec))
-    comparisons = payment_gaps(spec, _widened) | after_pay_differences(spec, _widened)
+    comparisons = payment_gaps(spec, widened) | after_pay_differences(spec, widened)
     outputs = {
         "statements": clean_numbers(valid_statements(arriving), spec, denoised).selectExpr("*", *named(comparisons)),
         "quarantine": rejected_statements(arriving),
@@ -59,9 +66,9 @@ def track_history_statistics(
     spark: SparkSession, setup: StreamSetup, spec: PanelSpec = CARD_STATEMENTS
 ) -> list[StreamingQuery]:
     """Keep the count, mean, extremes and deviation of every numeric attribute of each customer."""
-    values = unpack(pack(_valid(spark, setup, spec), spec.numeric), len(spec.numeric))
     statistics = {"value_count": measures.COUNT} | {f"{m.name}_value": m for m in measures.STATISTICS}
-    running = values.groupBy(CUSTOMER, ATTRIBUTE_NO).agg(*(F.expr(m.sql).alias(name) for name, m in statistics.items()))
+    renamed = [replace(measure, name=name) for name, measure in statistics.items()]
+    running = take_measures(pack(_valid(spark, setup, spec), spec.numeric), renamed, len(spec.numeric))
     return [setup.upsert(running.select(CUSTOMER, attribute_name(spec.numeric), *statistics), [CUSTOMER, ATTRIBUTE])]
 
 
@@ -102,16 +109,7 @@ def rescore_customers(
         raise ValueError(f"these features cannot be kept up incrementally: {', '.join(unsupported)}")
 
     packed = pack(_valid(spark, setup, spec), spec.numeric, spec.categorical)
-    running = (
-        features.unpack(packed.withColumn("order", F.expr(_HISTORY_ORDER)))
-        .groupBy(CUSTOMER, ATTRIBUTE_NO)
-        .agg(
-            F.max(DATE).alias(DATE),
-            F.count("*").alias(STATEMENT_COUNT),
-            F.max_by(VALUE, "order").alias(measures.LATEST.name),
-            *(measure.column() for measure in running_measures),
-        )
-    )
+    running = features.measure(packed.selectExpr("*", _HISTORY_ORDER), [*_PROGRESS, *running_measures])
 
     def scored(changed: DataFrame) -> DataFrame:
         # A statement touches every attribute, so a batch brings the whole profile of each affected customer.
@@ -124,7 +122,3 @@ def rescore_customers(
 
 def _valid(spark: SparkSession, setup: StreamSetup, spec: PanelSpec) -> DataFrame:
     return valid_statements(setup.read(spark, statement_schema(spec)))
-
-
-def _widened(value: str) -> str:
-    return f"double({value})"
