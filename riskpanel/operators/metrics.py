@@ -84,7 +84,7 @@ def rank_metrics(scored: DataFrame, by: Sequence[str] = (), score: str = PREDICT
     ).withColumn("room", cut_weight("total_weight") - total_weight(F.col("hits_before"), F.col("misses_before")))
     at_cut = weighed.where(F.col("room").between(0, total_weight(F.col("hits"), F.col("misses")) - 1))
     fitting = F.filter("hit_places", lambda place, no: total_weight(no + 1, place - no) <= F.col("room"))
-    counts = at_cut.join(runs.select("first_slot", "hit_places"), "first_slot").select(
+    counts = at_cut.hint("shuffle_hash").join(runs.select("first_slot", "hit_places"), "first_slot").select(
         *by, "positives", "negatives", "misordered", (F.col("hits_before") + F.size(fitting)).alias("captured")
     )
     return with_rank_metrics(counts)

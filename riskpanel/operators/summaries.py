@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.functions.dates import falls_on
-from riskpanel.functions.numbers import MISSING_MARK, array_of, finite_double
+from riskpanel.functions.numbers import MISSING_MARK, array_of, finite_double, quoted
 from riskpanel.operators.histories import Histories
 from riskpanel.operators.measures import DISTINCT, MIDDLE_POSITION, POSITION, Measure
 from riskpanel.operators.ordering import with_row_number
-from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, ValueOf, attribute_name
+from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, ValueOf, attribute_name, named, payment_position
 from riskpanel.spec import CUSTOMER, CUSTOMER_CODE, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
 
 NUMBERS = "numbers"
@@ -125,6 +125,17 @@ def latest_values(latest: DataFrame, spec: PanelSpec, keep: Sequence[str] = (DAT
     )
 
 
+def latest_payment_position(statements: DataFrame, spec: PanelSpec) -> DataFrame:
+    """The payment gaps, after-pay differences and ratios on each customer's latest statement."""
+    in_ratios = [attribute for _, *attributes in spec.ratios for attribute in attributes]
+    compared = {*spec.money, *spec.after_pay_amounts, *spec.after_pay_payments, *in_ratios}
+    needed = [attribute for attribute in spec.numeric if attribute in compared]
+    cleaned = f"transform({NUMBERS}, x -> {finite_double('x')}) AS cells"
+    cells = {quoted(attribute): f"get(cells, {no})" for no, attribute in enumerate(needed)}
+    latest = last_statements(pack(statements, needed)).selectExpr(CUSTOMER, cleaned)
+    return latest.selectExpr(CUSTOMER, *named(payment_position(spec, cells.__getitem__)))
+
+
 def recent_changes(recent: DataFrame, attributes: Sequence[str], periods: Sequence[int]) -> DataFrame:
     """Per customer and attribute, ``latest_value`` and its change ``diff<period>`` over so many statements.
 

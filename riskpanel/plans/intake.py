@@ -86,4 +86,4 @@ def export_holdout_files(scores: DataFrame, output_dir: str, single_file: bool =
     known = scores.where(f"{TARGET} IN (0, 1)")
     lines = known.selectExpr(CUSTOMER, TARGET, f"{finite(PREDICTION)} AS {PREDICTION}", MODEL)
     csv_files.write_csv_per_model(lines, output_dir, single_file)
-    return csv_files.read_csv_per_model(scores.sparkSession, output_dir, csv_files.HOLDOUT_SCHEMA)
+    return csv_files.read_csv_per_model(scores.sparkSession, output_dir, csv_files.OUT_OF_FOLD_SCHEMA)

@@ -7,11 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.numbers import widened
 from riskpanel.operators import measures, summaries
 from riskpanel.operators.backfill import monthly_features
 from riskpanel.operators.features import FeatureSet
-from riskpanel.operators.statements import clean_numbers, named, payment_position
+from riskpanel.operators.statements import named
 from riskpanel.operators.summaries import last_statements, measure_attributes, pack
 from riskpanel.queries import inputs
 from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, PanelSpec
@@ -31,8 +30,7 @@ def latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_payment_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments against spending, balances and arrears on each training customer's latest statement."""
-    latest = last_statements(clean_numbers(inputs.valid(spark, data_dir, "train"), SPEC))
-    return latest.selectExpr(CUSTOMER, *named(payment_position(SPEC, widened)))
+    return summaries.latest_payment_position(inputs.valid(spark, data_dir, "train"), SPEC)
 
 
 def numeric_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ Everything goes through Hadoop's file system layer, so paths may lie on any stor
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
 from typing import Any
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SPARK_OUTPUT = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a session on one machine may leave it unnamed."""
@@ -60,6 +63,15 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output of Spark, so that a slip destroys nothing."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    foreign = [name for name in list_folder(spark, path) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"will not replace {path}, which holds {foreign[0]}")
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not taken yet, so that readers see all of it or nothing."""
     system, old = _resolve(spark, source)

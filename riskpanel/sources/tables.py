@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.functions.numbers import quoted
 from riskpanel.session import concurrently
+from riskpanel.sources.storage import require_replaceable
 from riskpanel.spec import CARD_STATEMENTS, CUSTOMER, DATE, LOADED_AT, SEQUENCE, PanelSpec
 
 SCORE_LINES_SCHEMA = "line_id bigint, model_name string, customer_id string, prediction double"
@@ -50,6 +51,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     Feature tables are written without dictionaries: their values rarely repeat, and a thousand dictionaries per task
     cost more memory and time than they save.
     """
+    require_replaceable(rows.sparkSession, path)
     dictionaries = len(rows.schema) <= _MAX_DICTIONARY_COLUMNS
     rows.write.mode("overwrite").option("parquet.enable.dictionary", dictionaries).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

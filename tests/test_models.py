@@ -13,7 +13,7 @@ from riskpanel.models import regularized
 from riskpanel.models.cross_validation import CrossValidation
 from riskpanel.models.encoding import Encoding
 from riskpanel.models.ensembles import Ensembles
-from riskpanel.models.evaluation import LOG_LOSS, MetricEvaluator
+from riskpanel.models.evaluation import LOG_LOSS, MetricEvaluator, metrics_by_trees
 from riskpanel.models.settings import CATEGORICAL_TREES, NUMERIC_TREES, Regularization
 from riskpanel.models.store import ModelStore
 from riskpanel.models.training_set import TrainingSet
@@ -174,13 +174,28 @@ def test_pruning_keeps_the_most_useful_splits():
     assert leaves(Regularization(l2_penalty=0, max_leaves=9, min_gain=11)) == {0: 0}
 
 
-def test_models_too_large_for_one_broadcast_score_the_same(spark, odd_dir):
-    whole = load_ensembles(spark, odd_dir)
-    rows = checkpointed(read_model_inputs(spark, table_path(odd_dir, "test_statements"), whole))
+@pytest.fixture(scope="module")
+def saved(spark, odd_dir):
+    """The saved models of the odd tables, and customers for them with arbitrary outcomes."""
+    ensembles = load_ensembles(spark, odd_dir)
+    rows = read_model_inputs(spark, table_path(odd_dir, "test_statements"), ensembles)
+    return ensembles, checkpointed(rows.selectExpr("*", "pmod(hash(customer_id), 2) AS target"))
+
+
+def test_models_too_large_for_one_broadcast_score_the_same(saved):
+    whole, rows = saved
     in_shares = replace(whole, max_broadcast_nodes=250)
     assert_same_table(in_shares.predictions(rows).toArrow(), whole.predictions(rows).toArrow())
 
 
+def test_metrics_of_many_rounds_are_the_same_in_several_shuffles(saved, monkeypatch):
+    ensembles, rows = saved
+    stops = [(model, trees) for model in ensembles.models for trees in (1, 6)]
+    at_once = metrics_by_trees(ensembles, rows, stops).toArrow()
+    monkeypatch.setattr("riskpanel.models.evaluation._STOPS_PER_SHUFFLE", 3)
+    assert_same_table(metrics_by_trees(ensembles, rows, stops).toArrow(), at_once)
+
+
 def test_a_tree_with_a_missing_node_is_refused(spark, odd_dir):
     nodes = read_table(spark, odd_dir, "tree_nodes").where("node_no != 2")
     broken = Ensembles.from_tables(read_table(spark, odd_dir, "fold_models"), nodes)

@@ -150,6 +150,14 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert [row.state for row in table.read().collect()] == ["new"] * 9
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_only_earlier_outputs_are_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_predictions(_rows(spark, customer_id=["a"], prediction=[0.5]), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_work_goes_to_the_folder_that_the_session_names():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
