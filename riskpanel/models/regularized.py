@@ -26,8 +26,8 @@ from riskpanel.models.forest import Forest, leaf_totals
 from riskpanel.models.settings import BoostingSettings, Regularization
 from riskpanel.operators.bounded import arrow_table
 from riskpanel.operators.matrix import FEATURES, features_at
-from riskpanel.sources.storage import checkpointed
 from riskpanel.spec import CUSTOMER, TARGET
+from riskpanel.workspace import checkpointed
 
 Node = dict[str, Any]
 

@@ -13,9 +13,9 @@ from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.numbers import is_finite
 from riskpanel.functions.scores import NEGATIVE_WEIGHT, class_weight, shuffle_key, total_weight
 from riskpanel.operators.bounded import broadcast_if_small
+from riskpanel.operators.layouts import ATTRIBUTE_NO, VALUE, attribute_name, attribute_values
 from riskpanel.operators.metrics import TOP_PERCENT, cut_weight, gains_curve, with_rank_metrics
 from riskpanel.operators.ordering import with_edges_passed
-from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, attribute_name, attribute_values
 from riskpanel.spec import CUSTOMER, PREDICTION, TARGET
 
 QUANTILES = 2000

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.numbers import denoised, quoted
 from riskpanel.functions.scores import class_weight
+from riskpanel.operators.layouts import ATTRIBUTE_NO, VALUE, attribute_name, attribute_values
 from riskpanel.operators.metrics import riskiest_first
 from riskpanel.operators.ordering import with_average_rank, with_row_number, with_running_totals
-from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, attribute_name, attribute_values
 from riskpanel.spec import CUSTOMER, MODEL, PREDICTION, TARGET
 
 DECILES = 10

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.numbers import denoised_double, denoised_half, quoted
 from riskpanel.operators import measures
+from riskpanel.operators.layouts import ATTRIBUTE_NO, attribute_name, pack
 from riskpanel.operators.measures import Measure
-from riskpanel.operators.statements import ATTRIBUTE_NO, attribute_name, named, payment_position
-from riskpanel.operators.summaries import CALENDAR_FEATURES, calendar_profile, histories_for, pack, take_measures
+from riskpanel.operators.statements import named, payment_position
+from riskpanel.operators.summaries import CALENDAR_FEATURES, calendar_profile, histories_for, take_measures
 from riskpanel.spec import CUSTOMER, DATE, TARGET, PanelSpec, require_columns
 
 _COUNTS = (measures.COUNT, measures.DISTINCT)

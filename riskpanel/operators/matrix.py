@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.numbers import array_of, imputed, is_finite, quoted
-from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, attribute_name
+from riskpanel.operators.layouts import ATTRIBUTE_NO, VALUE, attribute_name
 from riskpanel.spec import CUSTOMER, NEVER_FEATURES, TARGET, require_columns
 
 FEATURES = "features"

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from riskpanel.functions.numbers import is_finite
 from riskpanel.functions.scores import NEGATIVE_WEIGHT, class_weight, row_log_loss, total_weight
 from riskpanel.operators.ordering import SLOT, in_sorted_ranges, with_row_number, with_running_totals
-from riskpanel.sources.storage import checkpointed
 from riskpanel.spec import CUSTOMER, FOLD, PREDICTION, TARGET
+from riskpanel.workspace import checkpointed
 
 TOP_PERCENT = 4
 

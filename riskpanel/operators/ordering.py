@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.operators.bounded import broadcast_if_small
-from riskpanel.sources.storage import checkpointed
+from riskpanel.workspace import checkpointed
 
 SLOT = "_slot"
 _RANGE = "_range"

@@ -1,21 +1,18 @@
-"""Operators on single statements: validation, cleaning, payment comparisons and the long layout."""
+"""Operators on single statements: validation, cleaning and payment comparisons."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.dates import strict_date
 from riskpanel.functions.numbers import array_of, finite, is_finite, quoted, row_sum, safe_divide
-from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, PanelSpec
+from riskpanel.spec import CUSTOMER, DATE, PanelSpec
 
 STATUS = "status"
 VALID = "valid"
-ATTRIBUTE_NO = "attribute_no"
-VALUE = "value"
 
 # Turns an attribute's quoted name into the SQL for its value, such as ``finite_double``.
 ValueOf = Callable[[str], str]
@@ -87,20 +84,3 @@ def payment_position(spec: PanelSpec, value: ValueOf) -> dict[str, str]:
 def named(expressions: Mapping[str, str]) -> list[str]:
     """Named SQL expressions as arguments of ``selectExpr``."""
     return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]
-
-
-def attribute_name(attributes: Sequence[str]) -> Column:
-    """The ``attribute`` that an ``attribute_no`` stands for. Numbers are cheaper to group and shuffle than names."""
-    return constant_array(attributes, "string")[F.col(ATTRIBUTE_NO)].alias(ATTRIBUTE)
-
-
-def attribute_values(statements: DataFrame, attributes: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per statement and attribute: the ``keep`` columns, ``attribute_no`` and the raw ``value``.
-
-    That multiplies the rows by about a hundred, so a scan with fewer splits than the cluster has cores is spread first.
-    """
-    packed = statements.selectExpr(*keep, f"{array_of(attributes)} AS packed")
-    cores = statements.sparkSession.sparkContext.defaultParallelism
-    if statements.select().rdd.getNumPartitions() * 2 < cores:
-        packed = packed.repartition(cores)
-    return packed.selectExpr(*keep, f"posexplode(packed) AS ({ATTRIBUTE_NO}, {VALUE})")

@@ -1,47 +1,24 @@
-"""Summaries of customers' histories. All take valid statements."""
+"""Summaries of customers' whole histories. All take valid statements."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.dates import falls_on
-from riskpanel.functions.numbers import MISSING_MARK, array_of, finite_double, quoted
+from riskpanel.functions.numbers import finite_double
 from riskpanel.operators.histories import Histories
+from riskpanel.operators.layouts import ATTRIBUTE_NO, CELLS, VALUE, attribute_name, pack, unpack
 from riskpanel.operators.measures import DISTINCT, MIDDLE_POSITION, POSITION, Measure
 from riskpanel.operators.ordering import with_row_number
-from riskpanel.operators.statements import ATTRIBUTE_NO, VALUE, ValueOf, attribute_name, named, payment_position
-from riskpanel.spec import CUSTOMER, CUSTOMER_CODE, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
+from riskpanel.operators.statements import ValueOf
+from riskpanel.spec import CUSTOMER, CUSTOMER_CODE, DATE, SEQUENCE, STATEMENT_COUNT
 
-NUMBERS = "numbers"
-CODES = "codes"
 CALENDAR_FEATURES = (STATEMENT_COUNT, "s_2_sun_count", "s_2_wk_std")
 
 _ATTRIBUTES_PER_GROUP = 4
-_CELLS = f"concat(CAST({NUMBERS} AS array<double>), CAST({CODES} AS array<double>))"
-
-
-def pack(statements: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = ()) -> DataFrame:
-    """Each statement as its keys and two arrays, ``numbers`` and ``codes``.
-
-    Spark gives up generating code for rows of over a hundred columns; five columns keep every later step compiled.
-    """
-    numbers = array_of(numeric) if numeric else "CAST(array() AS array<float>)"
-    codes = f"CAST({array_of(categorical)} AS array<int>)"
-    return statements.selectExpr(CUSTOMER, DATE, SEQUENCE, f"{numbers} AS {NUMBERS}", f"{codes} AS {CODES}")
-
-
-def unpack(packed: DataFrame, numeric_count: int) -> DataFrame:
-    """A row per packed statement and attribute: ``attribute_no``, and a number's finite ``value`` or a ``code``."""
-    is_number = f"{ATTRIBUTE_NO} < {numeric_count}"
-    return packed.selectExpr("*", f"posexplode({_CELLS}) AS ({ATTRIBUTE_NO}, cell)").selectExpr(
-        *packed.drop(NUMBERS, CODES).columns,
-        ATTRIBUTE_NO,
-        f"IF({is_number}, {finite_double('cell')}, NULL) AS {VALUE}",
-        f"IF({is_number}, NULL, int(cell)) AS code",
-    )
 
 
 def histories_for(packed: DataFrame, measures: Sequence[Measure], customers: DataFrame | None = None) -> Histories:
@@ -73,7 +50,7 @@ def take_measures(
         taken = ", ".join(measure.over(value, code) for measure in measures)
         results.append(f"struct({attribute_no} AS {ATTRIBUTE_NO}, {taken})")
     return (
-        packed.selectExpr("*", f"{_CELLS} AS cells")
+        packed.selectExpr("*", f"{CELLS} AS cells")
         .selectExpr("*", f"explode(sequence(0, {attribute_count - 1}, {width})) AS first_no")
         .selectExpr("*", *inputs)
         .groupBy(CUSTOMER, "first_no")
@@ -105,58 +82,6 @@ def middle_values(statements: DataFrame, attributes: Sequence[str]) -> DataFrame
     return Histories.of(pack(statements, attributes)).numbered().apply(pick)
 
 
-def last_statements(statements: DataFrame, count: int = 1) -> DataFrame:
-    """Each customer's last ``count`` statements, whole, with ``recency`` from 1 for the latest.
-
-    Spark applies the limit before the shuffle too, so a pooled account sends only ``count`` rows from each task.
-    """
-    latest_first = Window.partitionBy(CUSTOMER).orderBy(F.desc(DATE), F.desc(SEQUENCE))
-    return statements.withColumn("recency", F.row_number().over(latest_first)).where(F.col("recency") <= count)
-
-
-def latest_values(latest: DataFrame, spec: PanelSpec, keep: Sequence[str] = (DATE,)) -> DataFrame:
-    """Packed latest statements as one row per customer and attribute, with ``latest_value`` or ``latest_code``."""
-    return unpack(latest, len(spec.numeric)).select(
-        CUSTOMER,
-        attribute_name(spec.attributes),
-        *keep,
-        F.col(VALUE).alias("latest_value"),
-        F.col("code").alias("latest_code"),
-    )
-
-
-def latest_payment_position(statements: DataFrame, spec: PanelSpec) -> DataFrame:
-    """The payment gaps, after-pay differences and ratios on each customer's latest statement."""
-    in_ratios = [attribute for _, *attributes in spec.ratios for attribute in attributes]
-    compared = {*spec.money, *spec.after_pay_amounts, *spec.after_pay_payments, *in_ratios}
-    needed = [attribute for attribute in spec.numeric if attribute in compared]
-    cleaned = f"transform({NUMBERS}, x -> {finite_double('x')}) AS cells"
-    cells = {quoted(attribute): f"get(cells, {no})" for no, attribute in enumerate(needed)}
-    latest = last_statements(pack(statements, needed)).selectExpr(CUSTOMER, cleaned)
-    return latest.selectExpr(CUSTOMER, *named(payment_position(spec, cells.__getitem__)))
-
-
-def recent_changes(recent: DataFrame, attributes: Sequence[str], periods: Sequence[int]) -> DataFrame:
-    """Per customer and attribute, ``latest_value`` and its change ``diff<period>`` over so many statements.
-
-    ``recent`` has one row per customer, whose array ``recent`` holds their last packed statements, latest first.
-    """
-    earlier = [f"get(recent, {period}).{NUMBERS} AS back{period}" for period in periods]
-    series = recent.selectExpr(CUSTOMER, f"recent[0].{NUMBERS} AS latest", *earlier)
-    values = series.selectExpr("*", f"posexplode(latest) AS ({ATTRIBUTE_NO}, {VALUE})")
-    latest = F.expr(finite_double(VALUE))
-    changes = [
-        (latest - F.expr(finite_double(f"back{period}[{ATTRIBUTE_NO}]"))).alias(f"diff{period}") for period in periods
-    ]
-    return values.select(CUSTOMER, attribute_name(attributes), latest.alias("latest_value"), *changes)
-
-
-def gather_recent(packed: DataFrame, count: int) -> DataFrame:
-    """One row per customer, with their last ``count`` packed statements in the array ``recent``, latest first."""
-    recent = F.sort_array(F.collect_list(F.struct(DATE, SEQUENCE, NUMBERS)), asc=False)
-    return last_statements(packed, count).groupBy(CUSTOMER).agg(recent.alias("recent"))
-
-
 def established_histories(statements: DataFrame, min_statements: int = 3) -> DataFrame:
     """The statements of customers with enough of them, with ``s_2_count`` and ``history_position``."""
     return Histories.of(statements).numbered().apply().where(F.col(STATEMENT_COUNT) >= min_statements)
@@ -182,23 +107,3 @@ def customer_codes(statements: DataFrame) -> DataFrame:
     """Dense codes from 0 in order of first arrival, so that later statements never change an existing code."""
     arrivals = statements.groupBy(CUSTOMER).agg(F.min(SEQUENCE).alias("first_load_seq"))
     return with_row_number(arrivals, CUSTOMER_CODE, ["first_load_seq"], start=0)
-
-
-def category_levels(train: DataFrame, test: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """How many training and test customers show each code on their latest statement; a missing code counts as -1."""
-
-    def latest_codes(statements: DataFrame, in_train: bool) -> DataFrame:
-        latest = last_statements(pack(statements, (), categorical))
-        return latest.select(F.lit(in_train).alias("in_train"), F.posexplode(CODES).alias(ATTRIBUTE_NO, "code"))
-
-    codes = latest_codes(train, True).union(latest_codes(test, False)).fillna({"code": MISSING_MARK})
-    counts = codes.groupBy(ATTRIBUTE_NO, "code").agg(
-        F.count_if("in_train").alias("train_customers"), F.count_if(~F.col("in_train")).alias("test_customers")
-    )
-    return counts.select(
-        attribute_name(categorical),
-        "code",
-        "train_customers",
-        "test_customers",
-        (F.col("train_customers") == 0).alias("unseen"),
-    )

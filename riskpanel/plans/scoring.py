@@ -10,9 +10,9 @@ from riskpanel.operators.features import ALL_BLOCKS, FeatureSet, FeatureSwitches
 from riskpanel.operators.matrix import feature_array
 from riskpanel.operators.statements import valid_statements
 from riskpanel.sources.csv_files import write_csv_per_model
-from riskpanel.sources.storage import checkpointed
 from riskpanel.sources.tables import read_statements, read_table
 from riskpanel.spec import CARD_STATEMENTS, CUSTOMER, MODEL, PREDICTION, PanelSpec
+from riskpanel.workspace import checkpointed
 
 
 def load_ensembles(spark: SparkSession, model_dir: str, model_kind: str | None = None) -> Ensembles:

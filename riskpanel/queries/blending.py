@@ -12,8 +12,8 @@ from riskpanel.operators.predictions import align_by_customer
 from riskpanel.plans.submission import blend_files, write_submission
 from riskpanel.queries import inputs
 from riskpanel.sources.csv_files import read_predictions
-from riskpanel.sources.storage import new_folder
 from riskpanel.spec import CUSTOMER, PREDICTION
+from riskpanel.workspace import new_folder
 
 MODELS = SUBMISSION_BLEND.models
 C_PERCENTS = (0, 1, 10, 25)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.operators import features, folds, summaries
+from riskpanel.operators import features, folds, latest, summaries
 from riskpanel.operators.coverage import input_coverage
 from riskpanel.queries import inputs
 from riskpanel.sources.csv_files import read_labels
-from riskpanel.sources.storage import new_folder
 from riskpanel.spec import CARD_STATEMENTS, CUSTOMER, DATE, STATEMENT_COUNT
+from riskpanel.workspace import new_folder
 
 DEBUG_SAMPLE_SIZE = 2000
 
@@ -47,4 +47,4 @@ def debug_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes on customers' latest statements, with those marked that only test customers have."""
     train, test = inputs.valid(spark, data_dir, "train"), inputs.valid(spark, data_dir, "test")
-    return summaries.category_levels(train, test, CARD_STATEMENTS.categorical)
+    return latest.category_levels(train, test, CARD_STATEMENTS.categorical)

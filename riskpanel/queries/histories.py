@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.operators import measures, summaries
+from riskpanel.operators import latest, measures, summaries
 from riskpanel.operators.backfill import monthly_features
 from riskpanel.operators.features import FeatureSet
+from riskpanel.operators.layouts import pack
 from riskpanel.operators.statements import named
-from riskpanel.operators.summaries import last_statements, measure_attributes, pack
+from riskpanel.operators.summaries import measure_attributes
 from riskpanel.queries import inputs
 from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, PanelSpec
 from riskpanel.spec import CARD_STATEMENTS as SPEC
@@ -25,12 +26,12 @@ def customer_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of each training customer's latest statement; gaps are not filled from earlier ones."""
     packed = pack(inputs.valid(spark, data_dir, "train"), SPEC.numeric, SPEC.categorical)
-    return summaries.latest_values(last_statements(packed), SPEC)
+    return latest.latest_values(latest.last_statements(packed), SPEC)
 
 
 def latest_payment_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments against spending, balances and arrears on each training customer's latest statement."""
-    return summaries.latest_payment_position(inputs.valid(spark, data_dir, "train"), SPEC)
+    return latest.latest_payment_position(inputs.valid(spark, data_dir, "train"), SPEC)
 
 
 def numeric_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +63,8 @@ def calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change of every family attribute over a training customer's last one and two statements."""
-    recent = summaries.gather_recent(pack(inputs.valid(spark, data_dir, "train"), SPEC.families), 3)
-    changes = summaries.recent_changes(recent, SPEC.families, (1, 2))
+    recent = latest.gather_recent(pack(inputs.valid(spark, data_dir, "train"), SPEC.families), 3)
+    changes = latest.recent_changes(recent, SPEC.families, (1, 2))
     return changes.selectExpr(CUSTOMER, ATTRIBUTE, "diff1 AS x_diff1", "diff2 AS x_diff2")
 
 

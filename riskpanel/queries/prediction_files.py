@@ -10,9 +10,9 @@ from riskpanel.operators.blending import SUBMISSION_BLEND
 from riskpanel.plans import intake
 from riskpanel.queries import inputs
 from riskpanel.sources.raw_lines import FILE_NAME, write_line_files
-from riskpanel.sources.storage import new_folder
 from riskpanel.sources.tables import read_table
 from riskpanel.spec import CUSTOMER, LINE, MODEL, PREDICTION, TARGET
+from riskpanel.workspace import new_folder
 
 DELIVERIES = 2
 

@@ -9,9 +9,9 @@ from riskpanel.models.evaluation import metrics_by_trees
 from riskpanel.plans.scoring import load_ensembles, read_model_inputs, score_statements
 from riskpanel.plans.submission import submit_with_saved_models
 from riskpanel.queries import inputs
-from riskpanel.sources.storage import new_folder
 from riskpanel.sources.tables import read_table
 from riskpanel.spec import CUSTOMER
+from riskpanel.workspace import new_folder
 
 FIRST_TREES = (1, 10, 25)
 METRIC_EVERY_TREES = 5

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from riskpanel.functions.dates import calendar_parts, strict_date
 from riskpanel.functions.numbers import denoised, finite_double, half_precision, is_finite
 from riskpanel.operators import statements, summaries
+from riskpanel.operators.layouts import VALUE, attribute_name, attribute_values
 from riskpanel.operators.measures import POSITION
-from riskpanel.operators.statements import STATUS, VALID, VALUE, attribute_name, attribute_values, named
+from riskpanel.operators.statements import STATUS, VALID, named
 from riskpanel.plans import intake
 from riskpanel.plans.feature_tables import DATASETS
 from riskpanel.queries import inputs
 from riskpanel.session import concurrently
-from riskpanel.sources.storage import new_folder
-from riskpanel.spec import CARD_STATEMENTS as SPEC
 from riskpanel.spec import CUSTOMER, DATASET, DATE, SEQUENCE, STATEMENT_COUNT
+from riskpanel.spec import CARD_STATEMENTS as SPEC
+from riskpanel.workspace import new_folder
 
 
 def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.models.ensembles import MODEL_KIND
 from riskpanel.operators.curves import RUN
+from riskpanel.operators.latest import latest_values, recent_changes
 from riskpanel.operators.statements import after_pay_differences, payment_gaps
-from riskpanel.operators.summaries import latest_values, recent_changes
 from riskpanel.plans.scoring import load_ensembles
 from riskpanel.queries import inputs
-from riskpanel.sources.storage import new_folder
 from riskpanel.sources.tables import read_table
 from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, FOLD, MODEL, PREDICTION, SEQUENCE, STATEMENT_COUNT
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 from riskpanel.streaming import scores, statements
 from riskpanel.streaming.replay import StreamJob, replay
 from riskpanel.streaming.runtime import StreamSetup
+from riskpanel.workspace import new_folder
 
 
 def stream_statement_intake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,10 @@ from riskpanel.plans import full_run
 from riskpanel.plans.feature_tables import build_feature_tables
 from riskpanel.plans.training import publish_results, score_feature_table, train_fold_models
 from riskpanel.queries import inputs
-from riskpanel.sources.storage import checkpointed, new_folder
 from riskpanel.sources.tables import store
-from riskpanel.spec import CARD_STATEMENTS as SPEC
 from riskpanel.spec import CUSTOMER, DATASET, FOLD, PREDICTION, TARGET
+from riskpanel.spec import CARD_STATEMENTS as SPEC
+from riskpanel.workspace import checkpointed, new_folder
 
 ROUNDS_SETTING = "spark.riskpanel.boostRounds"
 ROUNDS = 10

@@ -1,4 +1,4 @@
-"""The shared working folder and small files in it.
+"""Folders, and small records of what has been written to them.
 
 Everything goes through Hadoop's file system layer, so paths may lie on any store that Spark can read.
 """
@@ -7,42 +7,15 @@ from __future__ import annotations
 
 import json
 import re
-import tempfile
 import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 _SPARK_OUTPUT = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a session on one machine may leave it unnamed."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="riskpanel-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/riskpanel/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
     system, location = _resolve(spark, path)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: their folders, the file source and the upserting sink.
 
-None of the jobs sets a watermark, since a row counts however late it comes. Their state is a summary of fixed size per
-key, so it grows with the customers, not with the statements.
+None of the jobs sets a watermark, since a row counts however late it comes. The jobs on statements keep a summary of
+fixed size per customer, so their state grows with the customers, not with the statements.
 """
 
 from __future__ import annotations

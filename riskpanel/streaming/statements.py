@@ -13,18 +13,19 @@ from riskpanel.functions.numbers import denoised, widened
 from riskpanel.models.ensembles import MODEL_KIND, Ensembles
 from riskpanel.operators import measures
 from riskpanel.operators.features import FeatureSet
+from riskpanel.operators.latest import gather_recent
+from riskpanel.operators.layouts import CODES, NUMBERS, attribute_name, pack
 from riskpanel.operators.matrix import feature_array
 from riskpanel.operators.measures import Measure
 from riskpanel.operators.statements import (
     after_pay_differences,
-    attribute_name,
     clean_numbers,
     named,
     payment_gaps,
     rejected_statements,
     valid_statements,
 )
-from riskpanel.operators.summaries import CALENDAR_FEATURES, CODES, NUMBERS, gather_recent, pack, take_measures
+from riskpanel.operators.summaries import CALENDAR_FEATURES, take_measures
 from riskpanel.sources.tables import statement_schema
 from riskpanel.spec import ATTRIBUTE, CARD_STATEMENTS, CUSTOMER, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
 from riskpanel.streaming.runtime import StreamSetup

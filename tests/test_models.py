@@ -20,9 +20,9 @@ from riskpanel.models.training_set import TrainingSet
 from riskpanel.models.trials import tune_depth
 from riskpanel.operators.matrix import feature_rows
 from riskpanel.plans.scoring import load_ensembles, read_model_inputs
-from riskpanel.sources.storage import checkpointed
 from riskpanel.sources.tables import read_table, table_path
 from riskpanel.spec import MissingColumnsError
+from riskpanel.workspace import checkpointed
 from tests.comparison import assert_same_table
 from tests.plain_metrics import plain_metrics
 

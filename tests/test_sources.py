@@ -15,11 +15,11 @@ from riskpanel.operators.blending import Blend
 from riskpanel.plans import intake
 from riskpanel.plans.submission import blend_files
 from riskpanel.queries.prediction_files_sql import UPSERT_MODEL_SCORES
-from riskpanel.sources import storage
 from riskpanel.sources.csv_files import read_predictions, write_predictions
 from riskpanel.sources.keyed_table import KeyedTable
 from riskpanel.sources.tables import read_table, table_path
 from riskpanel.spec import CARD_STATEMENTS, MissingColumnsError
+from riskpanel.workspace import new_folder, shared_folder
 from tests.comparison import assert_same_table, run_sql
 from tests.made_up_tables import ODD_IDS
 
@@ -164,7 +164,7 @@ def test_work_goes_to_the_folder_that_the_session_names():
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     on_cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:/shared/"})
-    assert storage.new_folder(on_cluster, "scores").startswith("hdfs:/shared/riskpanel/scores-")
-    assert Path(storage.shared_folder(session("local[2]", {}))).is_dir()
+    assert new_folder(on_cluster, "scores").startswith("hdfs:/shared/riskpanel/scores-")
+    assert Path(shared_folder(session("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session("yarn", {}))
+        shared_folder(session("yarn", {}))

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from riskpanel.operators.summaries import recent_changes
+from riskpanel.operators.latest import recent_changes
 from riskpanel.plans.scoring import load_ensembles
 from riskpanel.queries import inputs, streams_sql
 from riskpanel.sources.keyed_table import KeyedTable
