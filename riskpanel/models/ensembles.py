@@ -138,7 +138,8 @@ class Ensembles:
     def _shares(self) -> list[Forest]:
         """The trees, dealt out to as many shares as it takes to keep each small enough for Spark to broadcast."""
         count = max(1, math.ceil(sum(model.nodes for model in self.models) / self.max_broadcast_nodes))
-        shares = (self.nodes.where(F.col("tree_no") % count == no).drop("gain") for no in range(count))
+        share_no = F.pmod(F.hash(MODEL_ID, "tree_no"), F.lit(count))
+        shares = (self.nodes.where(share_no == no).drop("gain") for no in range(count))
         return [Forest(share.toArrow(), self.features) for share in shares]
 
 

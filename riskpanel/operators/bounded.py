@@ -12,15 +12,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A join side that is broadcast if it has at most ``max_rows`` rows, and otherwise left to a shuffled join.
+    """A join side that is broadcast if it is within ``max_rows`` and 32 MB, and otherwise left to a shuffled join.
 
     Spark cannot estimate the size of an aggregate, so on its own it would shuffle the large side before finding out.
     """
     head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return rows
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 

@@ -76,7 +76,7 @@ def upsert_scores(lines: DataFrame, table_path: str, delivery: str) -> KeyedTabl
     table = KeyedTable(lines.sparkSession, table_path, [MODEL, CUSTOMER])
     changes = current_scores(lines)
     if table.exists():
-        changes = merge_scores(changes.unionByName(table.read().join(changes, [MODEL, CUSTOMER], "left_semi")))
+        changes = merge_scores(changes.unionByName(table.rows_for(changes)))
     table.upsert(changes, delivery)
     return table
 

@@ -18,6 +18,7 @@ MAX_CONCURRENT_JOBS = 8
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, for trials and tests. On a cluster, ``spark-submit`` supplies the settings."""
     defaults = {
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

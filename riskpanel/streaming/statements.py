@@ -84,8 +84,7 @@ def track_recent_statements(
     def merged_with_stored(batch: DataFrame) -> DataFrame:
         table = setup.table(batch.sparkSession, [CUSTOMER])
         if table.exists():
-            affected = table.read().join(batch.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
-            batch = batch.unionByName(affected.select(CUSTOMER, F.inline("recent")))
+            batch = batch.unionByName(table.rows_for(batch).select(CUSTOMER, F.inline("recent")))
         return gather_recent(batch, max(periods) + 1)
 
     return [setup.upsert(pack(_valid(spark, setup, spec), spec.families).drop(CODES), [CUSTOMER], merged_with_stored)]

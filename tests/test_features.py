@@ -130,9 +130,9 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_affected_customers(spark, st
     features, path = FeatureSet.full(SPEC), str(tmp_path)
     base, increment = statements.where("load_seq < 30"), statements.where("load_seq >= 30")
     refresh_feature_table(base, base, path, "base", features)
-    base_parts = set(tmp_path.glob("part-*"))
+    base_parts = set(tmp_path.glob("rows-*"))
     for _ in range(2):
         refreshed = refresh_feature_table(statements, increment, path, "late", features)
     assert_same_table(refreshed.read().toArrow(), table.toArrow())
-    (written,) = set(tmp_path.glob("part-*")) - base_parts
+    (written,) = set(tmp_path.glob("rows-*")) - base_parts
     assert sorted(row.customer_id for row in spark.read.parquet(str(written)).collect()) == ["A", "B"]
