@@ -16,7 +16,7 @@ def spark() -> SparkSession:
     # No test runs long enough for the JVM's optimizing compiler to pay off.
     quick_start = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.extraJavaOptions": quick_start}
-    session = local_session(settings=settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
