@@ -47,6 +47,13 @@ def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(
     assert_same_table(from_statements, _scores(spark, tmp_path / "run" / "predictions" / "numeric.csv"))
 
 
+@pytest.mark.parametrize(("recipes", "complaint"), [("numeric", "model_a"), ("categorical dropout", "of its own")])
+def test_a_run_that_could_not_be_blended_is_refused_before_it_trains(spark, tmp_path, recipes, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        main(f"run --train a --test b --labels c --template d --output {tmp_path} --recipes {recipes}".split())
+    assert not list(tmp_path.iterdir())
+
+
 def test_blend_defaults_to_the_standard_weights(spark, odd_dir, tmp_path):
     template, paths = inputs.prediction_files(spark, odd_dir, str(tmp_path), MODELS)
     files = [f"--file={model}={path}" for model, path in paths.items()]
