@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,15 +15,22 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a table is within ``max_rows`` and 32 MB. Only the answer leaves the executors."""
+    return rows.limit(max_rows + 1).agg(_within_bounds(max_rows)).first()[0]
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A join side that is broadcast if it is within ``max_rows`` and 32 MB, and otherwise left to a shuffled join.
 
     Spark cannot estimate the size of an aggregate, so on its own it would shuffle the large side before finding out.
+    The rows are computed once, and leave the executors only if they are within both bounds.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    listed = F.when(_within_bounds(max_rows), F.collect_list(F.struct("*")))
+    head = rows.limit(max_rows + 1).agg(listed.alias("rows")).toArrow()["rows"].combine_chunks()
+    if head.null_count:
         return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_struct_array(head.flatten()), rows.schema))
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -42,3 +49,9 @@ def local_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schem
 def arrow_table(records: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
     """The fields of the records that a Spark schema names; absent ones are null."""
     return pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema)))
+
+
+def _within_bounds(max_rows: int) -> Column:
+    """Rows are measured as JSON, which works for every type and errs on the large side."""
+    size = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    return (F.count("*") <= max_rows) & (size <= MAX_BROADCAST_BYTES)

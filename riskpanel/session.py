@@ -31,6 +31,11 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, which is how a cluster says how large its jobs are."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:

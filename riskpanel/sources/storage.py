@@ -16,21 +16,27 @@ from pyspark.sql import SparkSession
 _SPARK_OUTPUT = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
 
 
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path in that system's terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder lies at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.isDirectory(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -47,8 +53,8 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not taken yet, so that readers see all of it or nothing."""
-    system, old = _resolve(spark, source)
-    _, new = _resolve(spark, destination)
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, destination)
     system.mkdirs(new.getParent())
     if system.exists(new) or not system.rename(old, new):
         raise FileExistsError(f"cannot move {source} to {destination}")
@@ -70,7 +76,7 @@ class Journal:
         names = self._names()
         if not names:
             return None
-        system, location = _resolve(self._spark, f"{self._folder}/{names[-1]}")
+        system, location = resolve(self._spark, f"{self._folder}/{names[-1]}")
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -82,7 +88,7 @@ class Journal:
         names = self._names()
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"
-        system, location = _resolve(self._spark, draft)
+        system, location = resolve(self._spark, draft)
         stream = system.create(location, False)
         try:
             stream.write(json.dumps(record).encode())
@@ -93,8 +99,3 @@ class Journal:
 
     def _names(self) -> list[str]:
         return [name for name in list_folder(self._spark, self._folder) if name.endswith(".json")]
-
-
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

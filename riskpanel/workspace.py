@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskpanel.sources.storage import resolve
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +32,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/riskpanel/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for the intermediate files of one job, which is removed again when the job ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = resolve(spark, folder)
+        system.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive the loss of any executor."""
     shared_folder(rows.sparkSession)
