@@ -35,11 +35,11 @@ _SORTED_SIGNS = 32
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98, tree_size: int = TREE_SIZE) -> DataFrame:
-    """Per row of ``embeddings`` (``vec_id``, ``embedding``, ``label``): its id, ``n_links``, ``component_id``, ``kept``.
+    """Per row of ``embeddings``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Two rows link if their labels are equal and their cosine, in double precision, is at least ``threshold``; equal
-    vectors always do. The component is named by the smallest id reachable by links, and that row is kept. Links are
-    counted range by range, so a group of copies is never expanded into its pairs.
+    Two rows link if their ``label`` is equal and the cosine of their ``embedding``, in double precision, is at least
+    ``threshold``; equal vectors always do. The component is named by the smallest id reachable by links, and that row
+    is kept. Links are counted range by range, so a group of copies is never expanded into its pairs.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero, or holds a null or
     non-finite number. Vectors of different lengths do not link. A repeated row links with its twin and gets the same

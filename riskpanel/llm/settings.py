@@ -30,9 +30,14 @@ URL_RULES = (
 )
 
 
+def vocabulary_path(folder: str | None = None) -> str:
+    """The SentencePiece model in a folder of tokenizer files, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+
+
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The vocabulary in a folder of tokenizer files, by default the one that ``TOKENIZER_DIR`` names."""
-    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """The pieces of that model."""
+    return load_vocabulary(vocabulary_path(folder))
 
 
 def quality_by_source(docs: DataFrame, data_dir: str) -> DataFrame:
