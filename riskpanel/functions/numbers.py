@@ -28,7 +28,7 @@ def array_of(columns: Iterable[str]) -> str:
 
 def is_finite(value: str) -> str:
     """False for NaN, which Spark orders above infinity, and for both infinities; null for null."""
-    return f"abs({value}) < float('inf')"
+    return f"abs(double({value})) < double('inf')"
 
 
 def finite(value: str) -> str:

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.numbers import is_finite
 from riskpanel.functions.scores import NEGATIVE_WEIGHT, class_weight, shuffle_key, total_weight
-from riskpanel.operators.bounded import broadcast_if_small
 from riskpanel.operators.layouts import ATTRIBUTE_NO, VALUE, attribute_name, attribute_values
 from riskpanel.operators.metrics import TOP_PERCENT, cut_weight, gains_curve, with_rank_metrics
 from riskpanel.operators.ordering import with_edges_passed
+from riskpanel.operators.skew import lookup_join
 from riskpanel.spec import CUSTOMER, PREDICTION, TARGET
+from riskpanel.workspace import checkpointed
 
 QUANTILES = 2000
 RANKING_EDGES = 4095
@@ -40,7 +41,7 @@ def approx_rank_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.min_by("place", shuffle_key(1)).alias("place"))
     )
     edges = picked.groupBy(*by).agg(F.sort_array(F.collect_list("place")).alias("edges"))
-    with_edges = keyed.join(broadcast_if_small(edges, _MAX_BROADCAST_GROUPS), list(by), "left")
+    with_edges = lookup_join(keyed, checkpointed(edges), by, CUSTOMER, "left", _MAX_BROADCAST_GROUPS)
     bins = (
         with_edges_passed(with_edges, "edges", RANKING_EDGES, {"bin": "<= place"})
         .groupBy(*by, "bin")
@@ -68,8 +69,8 @@ def riskiest_customers(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A cutoff estimated with ample margin selects the head of the ranking, so only that has to be sorted.
     """
-    cutoffs = broadcast_if_small(approx_cutoff(scored, by, (TOP_PERCENT + 0.5) / 100))
-    head = scored.join(cutoffs, list(by)).where(F.col(PREDICTION) >= F.col("cutoff"))
+    cutoffs = checkpointed(approx_cutoff(scored, by, (TOP_PERCENT + 0.5) / 100))
+    head = lookup_join(scored, cutoffs, by, CUSTOMER).where(F.col(PREDICTION) >= F.col("cutoff"))
     curve = gains_curve(head.select(*scored.columns, cut_weight("total_weight").alias("cut")), by)
     rank = F.expr(f"running_positives + (running_weight - running_positives) div {NEGATIVE_WEIGHT}")
     return curve.where("running_weight <= cut").select(*scored.columns, rank.alias("score_rank"), "running_weight")
@@ -78,7 +79,7 @@ def riskiest_customers(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def with_approx_rank_share(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add ``rank_share``: the share of the group's scores below this one, equal ones counting half, within 0.07%."""
     quantiles = scores.groupBy(*by).agg(_quantiles(PREDICTION, QUANTILES))
-    joined = scores.join(broadcast_if_small(quantiles, _MAX_BROADCAST_GROUPS), list(by))
+    joined = lookup_join(scores, checkpointed(quantiles), by, CUSTOMER, max_rows=_MAX_BROADCAST_GROUPS)
     searches = {"below": f"< {PREDICTION}", "upto": f"<= {PREDICTION}"}
     located = with_edges_passed(joined, "quantiles", QUANTILES, searches)
     return located.select(*scores.columns, ((F.col("below") + F.col("upto")) / (2 * QUANTILES)).alias("rank_share"))

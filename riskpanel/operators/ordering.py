@@ -8,8 +8,10 @@ group spans many tasks; only the totals of each range are brought together to fi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def with_row_number(
     group_size: str | None = None,
 ) -> DataFrame:
     """Number each group's rows without gaps from ``start``; ``group_size`` names a column for their count."""
-    laid_out = _fixed_ranges(rows, [*by, *order])
+    laid_out = checkpointed(_ranges(rows, [*by, *order]))
     ranges = laid_out.groupBy(*by, _RANGE).agg(F.count("*").alias("rows"), F.min(SLOT).alias("first_slot"))
     sizes = [F.sum("rows").over(Window.partitionBy(*by)).alias(group_size)] if group_size else []
     shift = _in_earlier_ranges("rows", by) + start - F.col("first_slot")
@@ -51,21 +53,34 @@ def with_row_number(
 def with_running_totals(
     rows: DataFrame, amounts: Mapping[str, str], order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each ``name: column``, add ``running_<name>``, which includes the row, and the group's ``total_<name>``."""
-    laid_out = _fixed_ranges(rows, [*by, *order])
-    ranges = laid_out.groupBy(*by, _RANGE).agg(*(F.sum(column).alias(name) for name, column in amounts.items()))
-    carried = ranges.select(
+    """For each ``name: column``, add ``running_<name>``, which includes the row, and the group's ``total_<name>``.
+
+    The columns hold whole numbers. They are summed up within the sorted ranges, so the rows are shuffled only once.
+    """
+    names = [f"_in_range_{name}" for name in amounts]
+    addends = (F.coalesce(F.col(column).cast("long"), F.lit(0)) for column in amounts.values())
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = dict.fromkeys(names, 0)
+        for batch in batches:
+            for name in names:
+                sums = pc.cumulative_sum_checked(batch[name], start=so_far[name])
+                batch, so_far[name] = batch.set_column(batch.schema.get_field_index(name), name, sums), sums[-1]
+            yield batch
+
+    ranged = _ranges(rows, [*by, *order]).withColumns(dict(zip(names, addends)))
+    laid_out = checkpointed(ranged.mapInArrow(accumulate, ranged.schema))
+    ends = (F.max_by(f"_in_range_{name}", SLOT).alias(f"_end_{name}") for name in amounts)
+    ranges = laid_out.groupBy(*by, _RANGE).agg(*ends, *(F.sum(amounts[name]).alias(name) for name in amounts))
+    up_to_end = {name: _in_earlier_ranges(name, by) + F.coalesce(name, F.lit(0)) for name in amounts}
+    shifts = ranges.select(
         *by,
         _RANGE,
-        *(_in_earlier_ranges(name, by).alias(f"_carried_{name}") for name in amounts),
+        *((up_to_end[name] - F.col(f"_end_{name}")).alias(f"_shift_{name}") for name in amounts),
         *(F.sum(name).over(Window.partitionBy(*by)).alias(f"total_{name}") for name in amounts),
     )
-    within_range = Window.partitionBy(*by, _RANGE).orderBy(SLOT).rowsBetween(Window.unboundedPreceding, 0)
-    running = [
-        (F.col(f"_carried_{name}") + F.sum(column).over(within_range)).alias(f"running_{name}")
-        for name, column in amounts.items()
-    ]
-    joined = laid_out.join(broadcast_if_small(carried), [*by, _RANGE])
+    running = (F.expr(f"_shift_{name} + _in_range_{name} AS running_{name}") for name in amounts)
+    joined = laid_out.join(broadcast_if_small(shifts), [*by, _RANGE])
     return joined.select(*rows.columns, *running, *(f"total_{name}" for name in amounts))
 
 
@@ -100,8 +115,8 @@ def with_edges_passed(rows: DataFrame, edges: str, max_edges: int, conditions: M
     return rows
 
 
-def _fixed_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return checkpointed(in_sorted_ranges(rows, order).withColumn(_RANGE, F.spark_partition_id()))
+def _ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    return in_sorted_ranges(rows, order).withColumn(_RANGE, F.spark_partition_id())
 
 
 def _in_earlier_ranges(column: str, by: Sequence[str]) -> Column:

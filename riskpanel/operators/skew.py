@@ -14,7 +14,7 @@ _SALT = "_salt"
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: str, how: str = "inner") -> DataFrame:
-    """An inner or left join with a table of any size that has few rows per key.
+    """An inner, left or semi join with a table of any size that has few rows per key.
 
     The rows of a key are scattered over all partitions by their ``spread`` column, and a row of the table is copied
     only to the partitions that ask for it, so rare keys cost no copies.

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.operators.bounded import broadcast_if_small
+from riskpanel.operators.skew import lookup_join
 from riskpanel.spec import LINE
+from riskpanel.workspace import checkpointed
 
 FILE_NAME = "file_name"
 LINE_TEXT = "line_text"
@@ -24,13 +26,15 @@ def read_body_lines(spark: SparkSession, folder: str) -> DataFrame:
         name = F.coalesce(FILE_NAME, F.lit(""))
     else:
         name = F.col("_metadata.file_name")
-    lines = text.select(
+    numbered = text.select(
         name.alias(FILE_NAME),
         LINE_TEXT,
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("row"),
     )
+    # The numbers depend on how a scan is divided, so headers and bodies have to come from the same one.
+    lines = checkpointed(numbered)
     headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min("row").alias("row")).select("row")
     return lines.join(broadcast_if_small(headers), "row", "left_anti").select(FILE_NAME, LINE_TEXT)
 
@@ -41,7 +45,7 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
     headers = lines.groupBy(FILE_NAME).agg(F.min(LINE).alias("header_line"))
     every_piece = F.sequence(F.lit(0), F.lit(pieces - 1))
     one_piece = F.array(F.pmod(F.hash(LINE), F.lit(pieces)))
-    placed = lines.join(broadcast_if_small(headers), FILE_NAME).withColumn(
+    placed = lookup_join(lines, headers, [FILE_NAME], LINE).withColumn(
         "piece", F.explode(F.when(F.col(LINE) == F.col("header_line"), every_piece).otherwise(one_piece))
     )
     ordered = placed.repartition(pieces, FILE_NAME, "piece").sortWithinPartitions(FILE_NAME, "piece", LINE)

@@ -35,6 +35,8 @@ def scattered_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
