@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from riskpanel.functions.numbers import denoised_double, denoised_half, quoted
 from riskpanel.operators import measures
-from riskpanel.operators.layouts import ATTRIBUTE_NO, attribute_name, pack
+from riskpanel.operators.histories import Histories
+from riskpanel.operators.layouts import ATTRIBUTE_NO, CODES, attribute_name, pack
 from riskpanel.operators.measures import Measure
 from riskpanel.operators.statements import named, payment_position
-from riskpanel.operators.summaries import CALENDAR_FEATURES, calendar_profile, histories_for, take_measures
+from riskpanel.operators.summaries import CALENDAR_FEATURES, arranged_for, calendar_profile, take_measures
 from riskpanel.spec import CUSTOMER, DATE, TARGET, PanelSpec, require_columns
 
 _COUNTS = (measures.COUNT, measures.DISTINCT)
+_HALF_PRECISION = "half_precision"
 
 
 @dataclass(frozen=True)
@@ -53,8 +56,9 @@ class Feature:
 class FeatureSet:
     """An ordered choice of features, and how to compute them.
 
-    Features are read from a customer's *profile*: one array of doubles with every needed measure of every attribute.
-    Plans thus stay a few columns wide until the last projection, and only the measures that are read get computed.
+    Features are read from a customer's *profile*: one array of doubles with each needed measure of each needed
+    attribute. Plans thus stay a few columns wide until the last projection, and nothing else is read or computed.
+    Counting different codes takes a costly aggregation, so it is kept apart from the numbers if there are any.
     """
 
     def __init__(self, spec: PanelSpec, features: Sequence[Feature], half_precision: bool = False) -> None:
@@ -62,7 +66,17 @@ class FeatureSet:
         self.half_precision = half_precision
         self.features = tuple(features)
         self.names = [feature.name for feature in features]
-        self.measures = list(dict.fromkeys([measures.LATEST, *(f.measure for f in features if f.measure)]))
+
+        combined = payment_position(spec, str)
+        formulas = " ".join(combined.get(name, "") for name in self.names)
+        named_attributes = {feature.attribute for feature in features}
+        read = [name for name in spec.attributes if name in named_attributes or quoted(name) in formulas]
+        self.categorical = tuple(name for name in read if name in spec.categorical)
+        self.numeric = tuple(name for name in read if name in spec.numeric) if read else spec.attributes[:1]
+
+        taken = dict.fromkeys([measures.LATEST, *(feature.measure for feature in features if feature.measure)])
+        self._counts_codes_apart = measures.DISTINCT in taken and bool(self.numeric)
+        self.measures = [each for each in taken if not (self._counts_codes_apart and each == measures.DISTINCT)]
 
     @classmethod
     def full(cls, spec: PanelSpec, switches: FeatureSwitches = ALL_BLOCKS) -> FeatureSet:
@@ -91,14 +105,20 @@ class FeatureSet:
         return cls(spec, _block(spec.categorical, variation) + _block(spec.averaged_codes, [measures.MEAN]))
 
     @classmethod
-    def by_name(cls, spec: PanelSpec, names: Sequence[str], switches: FeatureSwitches = ALL_BLOCKS) -> FeatureSet:
+    def by_name(cls, spec: PanelSpec, names: Sequence[str], half_precision: bool = False) -> FeatureSet:
         """The features with these names, in that order. An unknown name is refused."""
+        periods = {int(found[1]) for name in names if (found := re.search(r"_diff(\d+)$", name))}
+        switches = FeatureSwitches(difference_periods=tuple(periods))
         catalog = {feature.name: feature for feature in cls.full(spec, switches).features}
         require_columns(catalog, names, "the feature table")
-        return cls(spec, [catalog[name] for name in names], switches.half_precision)
+        return cls(spec, [catalog[name] for name in names], half_precision)
 
     def profiles(
-        self, statements: DataFrame, extras: DataFrame | None = None, customers: DataFrame | None = None
+        self,
+        statements: DataFrame,
+        extras: DataFrame | None = None,
+        customers: DataFrame | None = None,
+        dated: bool = False,
     ) -> DataFrame:
         """One row per customer on which :meth:`expressions` can be evaluated.
 
@@ -106,24 +126,31 @@ class FeatureSet:
             statements: Valid statements.
             extras: Further columns per customer, such as labels, joined while the profiles are partitioned by id.
             customers: Restricts the work to the customers listed.
+            dated: Adds each customer's latest date even if no feature needs the calendar.
         """
-        needs_calendar = not set(self.names).isdisjoint(CALENDAR_FEATURES)
+        is_narrow_needed = dated or self._counts_codes_apart or not set(self.names).isdisjoint(CALENDAR_FEATURES)
+        counts = (F.size(F.collect_set(F.col(CODES)[no])) for no in range(len(self.categorical)))
+        code_counts = [F.array(*counts).alias("code_counts")] if self._counts_codes_apart else []
 
-        def profile_route(packed: DataFrame) -> DataFrame:
-            profiles = self.gather(self.measure(packed, self.measures))
-            for narrow in (calendar_profile(packed) if needs_calendar else None, extras):
+        def profile_route(arranged: DataFrame, plain: DataFrame) -> DataFrame:
+            profiles = self.gather(self.measure(arranged, self.measures))
+            for narrow in (calendar_profile(plain, *code_counts) if is_narrow_needed else None, extras):
                 if narrow is not None:
                     # Hashing the narrow side spares sorting the wide one.
                     profiles = profiles.join(narrow.hint("shuffle_hash"), CUSTOMER, "left")
             return profiles
 
-        packed = pack(statements, self.spec.numeric, self.spec.categorical)
-        return histories_for(packed, self.measures, customers).apply(profile_route)
+        histories = Histories.of(self.pack(statements), customers)
+        return arranged_for(histories, self.measures).apply(profile_route, histories)
+
+    def pack(self, statements: DataFrame) -> DataFrame:
+        """The statements with only the attributes that the features read."""
+        return pack(statements, self.numeric, self.categorical)
 
     def measure(self, packed: DataFrame, taken: Sequence[Measure]) -> DataFrame:
         """Measures per customer and attribute, of codes as they are and of numbers denoised."""
         clean = denoised_half if self.half_precision else denoised_double
-        return take_measures(packed, taken, len(self.spec.numeric), len(self.spec.categorical), clean)
+        return take_measures(packed, taken, len(self.numeric), len(self.categorical), clean)
 
     def gather(self, summaries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Fold the measures of each customer's attributes, one row each, into the array ``profile``."""
@@ -132,12 +159,14 @@ class FeatureSet:
 
     def expressions(self) -> dict[str, str]:
         """Each feature's SQL over a profile."""
-        latest = {quoted(attribute): self._cell(attribute, measures.LATEST) for attribute in self.spec.numeric}
-        others = payment_position(self.spec, latest.__getitem__) | {name: name for name in CALENDAR_FEATURES}
+        latest = {quoted(attribute): self._cell(attribute, measures.LATEST) for attribute in self.numeric}
+        others = payment_position(self.spec, latest.get) | {name: name for name in CALENDAR_FEATURES}
         return {f.name: self._cell(f.attribute, f.measure) if f.measure else others[f.name] for f in self.features}
 
     def _cell(self, attribute: str, measure: Measure) -> str:
-        entry_start = self.spec.attributes.index(attribute) * (1 + len(self.measures))
+        if measure not in self.measures:
+            return f"bigint(get(code_counts, {self.categorical.index(attribute)}))"
+        entry_start = (self.numeric + self.categorical).index(attribute) * (1 + len(self.measures))
         cell = f"get(profile, {entry_start + 1 + self.measures.index(measure)})"
         if measure in _COUNTS:
             return f"bigint({cell})"
@@ -157,7 +186,15 @@ def build_features(
     Nothing is fitted, so training and test statements are processed independently. Undefined features are null.
     """
     leading = [CUSTOMER, DATE, *(extras.drop(CUSTOMER).columns if extras is not None else ())]
-    return features.profiles(statements, extras, customers).selectExpr(*leading, *named(features.expressions()))
+    profiles = features.profiles(statements, extras, customers, dated=True)
+    if features.half_precision:
+        profiles = profiles.withMetadata(CUSTOMER, {_HALF_PRECISION: True})
+    return profiles.selectExpr(*leading, *named(features.expressions()))
+
+
+def is_half_precision(table: DataFrame) -> bool:
+    """Whether a feature table or model matrix was built from 16-bit values, as the metadata of its ids tells."""
+    return table.schema[CUSTOMER].metadata.get(_HALF_PRECISION, False)
 
 
 def attach_labels(customers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -165,16 +202,17 @@ def attach_labels(customers: DataFrame, labels: DataFrame) -> DataFrame:
     return customers.join(labels.select(CUSTOMER, F.col(TARGET).cast("tinyint")), CUSTOMER, "left")
 
 
-def features_by_attribute(table: DataFrame, features: FeatureSet, shown: Sequence[Measure]) -> DataFrame:
+def features_by_attribute(table: DataFrame, features: FeatureSet) -> DataFrame:
     """A readable view of a feature table, with one row per customer and attribute.
 
     The attribute's features appear as ``latest_value`` or ``latest_code`` and as ``x_<measure>``, null where it has no
     such feature. Columns that belong to no single attribute are repeated.
     """
-    spec = features.spec
+    spec, shown = features.spec, (*measures.OF_NUMBERS, *_COUNTS)
     column_of = {(f.attribute, f.measure): quoted(f.name) for f in features.features if f.measure}
-    unpivoted = set(column_of.values())
-    repeated = [column for column in map(quoted, table.columns) if column not in unpivoted]
+    own_columns = {CUSTOMER, *features.names}
+    leading = [column for column in table.columns if column not in own_columns]
+    repeated = list(map(quoted, [*leading, *CALENDAR_FEATURES, *payment_position(spec, str)]))
 
     def cells(attribute_no: int, attribute: str) -> list[str]:
         own = quoted(attribute)
@@ -185,7 +223,8 @@ def features_by_attribute(table: DataFrame, features: FeatureSet, shown: Sequenc
     fields = ["latest_value", "latest_code", *(f"x_{measure.name}" for measure in shown)]
     values = ", ".join(cell for entry in enumerate(spec.attributes) for cell in cells(*entry))
     stacked = f"stack({len(spec.attributes)}, {values}) AS ({ATTRIBUTE_NO}, {', '.join(fields)})"
-    return table.selectExpr(*repeated, stacked).select(*repeated, attribute_name(spec.attributes), *fields)
+    stacks = table.selectExpr(CUSTOMER, *repeated, stacked)
+    return stacks.select(CUSTOMER, attribute_name(spec.attributes), *repeated, *fields)
 
 
 def _block(attributes: Sequence[str], taken: Sequence[Measure]) -> list[Feature]:

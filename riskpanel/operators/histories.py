@@ -2,23 +2,25 @@
 
 Nearly all histories are a dozen statements that lie in as many files. Aggregating them before the shuffle would only
 inflate it, so they are shuffled once, as they are, and everything else happens in place. A pooled account may hold a
-large share of all statements. It takes another route: it is numbered by a sort across the cluster, and aggregated in
-parts wherever its rows lie. Both routes give the same results.
+large share of all statements. The same scan and shuffle scatter it over all tasks under salted ids, and from there it
+takes another route: it is numbered by a sort across the cluster, and aggregated in parts. Both give the same results.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskpanel.operators.bounded import broadcast_if_small
 from riskpanel.operators.measures import POSITION
 from riskpanel.operators.ordering import with_row_number
+from riskpanel.operators.skew import lookup_join
+from riskpanel.session import shuffle_partitions
 from riskpanel.spec import CUSTOMER, DATE, SEQUENCE, STATEMENT_COUNT
+from riskpanel.workspace import checkpointed
 
 POOLED_SIZE_SETTING = "spark.riskpanel.pooledAccountRows"
 DEFAULT_POOLED_SIZE = 10_000
@@ -33,6 +35,9 @@ _MAX_TASKS = 200_000
 # How often an account of the pooled size shows up in the sample.
 _SIGHTINGS = 200
 
+_ACCOUNT = "_pooled_account"
+_KEYS = [CUSTOMER, DATE, SEQUENCE]
+
 
 @dataclass(frozen=True)
 class SizeEstimate:
@@ -58,29 +63,36 @@ class SizeEstimate:
 
 @dataclass(frozen=True)
 class Histories:
-    """Valid statements, divided into those of ordinary customers and those of pooled accounts, if there are any."""
+    """Valid statements, divided into those of ordinary customers and those of pooled accounts, if there are any.
+
+    ``pooled_keys`` are the keys of the latter, read without the detour through the shuffle.
+    """
 
     ordinary: DataFrame
     pooled: DataFrame | None = None
+    pooled_keys: DataFrame | None = None
 
     @classmethod
     def of(cls, statements: DataFrame, customers: DataFrame | None = None) -> Histories:
         """The histories of all customers, or of those listed in ``customers``."""
         estimate = SizeEstimate.of(statements)
-        is_pooled = F.col(CUSTOMER).isin(estimate.pooled_accounts)
-        ordinary, pooled = statements, None
-        if estimate.pooled_accounts:
-            ordinary, pooled = statements.where(~is_pooled), statements.where(is_pooled)
         if customers is not None:
-            wanted = broadcast_if_small(customers.select(CUSTOMER).distinct())
-            ordinary = ordinary.join(wanted, CUSTOMER, "left_semi")
-            if pooled is not None:
-                pooled = pooled.join(F.broadcast(wanted.where(is_pooled)), CUSTOMER, "left_semi")
-        return cls(_partitioned_by_customer(ordinary, estimate.ordinary_statements), pooled)
+            wanted = checkpointed(customers.select(CUSTOMER).distinct())
+            statements = lookup_join(statements, wanted, [CUSTOMER], SEQUENCE, "left_semi")
+        if not estimate.pooled_accounts:
+            return cls(_partitioned_by_customer(statements, estimate.ordinary_statements))
+
+        is_pooled = F.col(CUSTOMER).isin(estimate.pooled_accounts)
+        salted_id = F.when(is_pooled, F.xxhash64(SEQUENCE).cast("string")).otherwise(F.col(CUSTOMER))
+        salted = statements.withColumns({_ACCOUNT: F.when(is_pooled, F.col(CUSTOMER)), CUSTOMER: salted_id})
+        dealt = _partitioned_by_customer(salted, estimate.ordinary_statements)
+        ordinary = _after_the_shuffle(dealt, F.isnull(_ACCOUNT))
+        pooled = _after_the_shuffle(dealt, F.isnotnull(_ACCOUNT)).withColumn(CUSTOMER, F.col(_ACCOUNT))
+        return cls(ordinary.drop(_ACCOUNT), pooled.drop(_ACCOUNT), statements.where(is_pooled).select(_KEYS))
 
     def clustered(self) -> Histories:
         """Put each ordinary customer's statements next to each other, which keeps their buffers in the CPU's cache."""
-        return Histories(self.ordinary.sortWithinPartitions(CUSTOMER), self.pooled)
+        return replace(self, ordinary=self.ordinary.sortWithinPartitions(CUSTOMER))
 
     def numbered(self) -> Histories:
         """Add ``history_position``, from 1 by date and then arrival, and the history's length, ``s_2_count``."""
@@ -91,23 +103,27 @@ class Histories:
         )
         if self.pooled is None:
             return Histories(ordinary)
-        keys = [CUSTOMER, DATE, SEQUENCE]
-        places = with_row_number(self.pooled.select(*keys), POSITION, keys[1:], [CUSTOMER], group_size=STATEMENT_COUNT)
-        return Histories(ordinary, self.pooled.join(places.hint("merge"), keys))
+        places = with_row_number(self.pooled_keys, POSITION, _KEYS[1:], [CUSTOMER], group_size=STATEMENT_COUNT)
+        return replace(self, ordinary=ordinary, pooled=self.pooled.join(places.hint("merge"), _KEYS))
 
-    def apply(self, step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Run ``step`` on both routes and unite the results.
+    def apply(self, step: Callable[..., DataFrame] = lambda rows: rows, *others: Histories) -> DataFrame:
+        """Run ``step`` on both routes, with the same route of any ``others``, and unite the results.
 
         The step may group and join by customer, which costs ordinary customers no further shuffle. It must not put a
         customer's statements into a window or a list.
         """
-        result = step(self.ordinary)
-        return result if self.pooled is None else result.unionByName(step(self.pooled))
+        result = step(*(each.ordinary for each in (self, *others)))
+        return result if self.pooled is None else result.unionByName(step(*(each.pooled for each in (self, *others))))
+
+
+def _after_the_shuffle(dealt: DataFrame, condition: Column) -> DataFrame:
+    """A filter that Spark cannot push down, as it would to give each route a scan and a shuffle of its own."""
+    return dealt.where(F.when(F.spark_partition_id() >= 0, condition))
 
 
 def _partitioned_by_customer(statements: DataFrame, count: float) -> DataFrame:
     """The session's number of shuffle partitions is raised where it would make the later aggregation spill."""
     needed = min(math.ceil(count / STATEMENTS_PER_TASK), _MAX_TASKS)
-    if needed > int(statements.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    if needed > shuffle_partitions(statements.sparkSession):
         return statements.repartition(needed, CUSTOMER)
     return statements.repartition(CUSTOMER)

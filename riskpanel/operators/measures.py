@@ -23,9 +23,9 @@ class Measure:
     sql: str
     ordered: bool = False
 
-    def over(self, value: str, code: str) -> str:
-        """The aggregate of the given columns, named after the measure."""
-        return f"{Template(self.sql).substitute(value=value, code=code)} AS `{self.name}`"
+    def over(self, value: str) -> str:
+        """The aggregate of the given column, named after the measure."""
+        return f"{Template(self.sql).substitute(value=value)} AS `{self.name}`"
 
 
 def _value_at(position: str) -> str:
@@ -37,8 +37,8 @@ SUM = Measure("sum", "coalesce(sum($value), 0D)")
 MIN = Measure("min", "min($value)")
 MAX = Measure("max", "max($value)")
 
-# ``$code`` repeats the value of category attributes only, so that numbers are not told apart in vain.
-DISTINCT = Measure("nunique", "count(DISTINCT $code)")
+# It takes an aggregation of four levels, and is meant for codes only.
+DISTINCT = Measure("nunique", "count(DISTINCT $value)")
 
 # Merging partial aggregates leaves rounding errors, which must not make a constant history look as if it moved.
 _CONSTANT = f"{MIN.sql} = {MAX.sql}"
@@ -84,3 +84,6 @@ EXTREMES_VS_LATEST = (
     _minus("max_lag_sub", MAX, LATEST),
     _over("max_lag_div", MAX, LATEST),
 )
+
+# All that the standard feature table measures on numeric attributes.
+OF_NUMBERS = (*STATISTICS, FIRST, difference(1), difference(2), MIDDLE, *EXTREMES_VS_LATEST, *LATEST_VS_MEAN, *RANGE)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.functions.dates import falls_on
@@ -21,9 +21,8 @@ CALENDAR_FEATURES = (STATEMENT_COUNT, "s_2_sun_count", "s_2_wk_std")
 _ATTRIBUTES_PER_GROUP = 4
 
 
-def histories_for(packed: DataFrame, measures: Sequence[Measure], customers: DataFrame | None = None) -> Histories:
-    """The histories of all or the listed customers, numbered only if one of the measures needs that."""
-    histories = Histories.of(packed, customers)
+def arranged_for(histories: Histories, measures: Sequence[Measure]) -> Histories:
+    """The histories, numbered only if one of the measures needs that."""
     return histories.numbered() if any(measure.ordered for measure in measures) else histories.clustered()
 
 
@@ -44,10 +43,10 @@ def take_measures(
     attribute_count = numeric_count + code_count
     inputs, results = [], []
     for lane in range(width):
-        attribute_no, value, code = f"first_no + {lane}", f"value{lane}", f"code{lane}"
+        attribute_no, value = f"first_no + {lane}", f"value{lane}"
         cell, is_number = f"get(cells, {attribute_no})", f"{attribute_no} < {numeric_count}"
-        inputs += [f"IF({is_number}, {clean(cell)}, {cell}) AS {value}", f"IF({is_number}, NULL, {cell}) AS {code}"]
-        taken = ", ".join(measure.over(value, code) for measure in measures)
+        inputs.append(f"IF({is_number}, {clean(cell)}, {cell}) AS {value}")
+        taken = ", ".join(measure.over(value) for measure in measures)
         results.append(f"struct({attribute_no} AS {ATTRIBUTE_NO}, {taken})")
     return (
         packed.selectExpr("*", f"{CELLS} AS cells")
@@ -62,7 +61,7 @@ def take_measures(
 
 def measure_attributes(statements: DataFrame, attributes: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
     """One row per customer and numeric attribute, with a column ``x_<measure>`` for each measure."""
-    histories = histories_for(pack(statements, attributes), measures)
+    histories = arranged_for(Histories.of(pack(statements, attributes)), measures)
     measured = histories.apply(lambda packed: take_measures(packed, measures, len(attributes)))
     results = (F.col(measure.name).alias(f"x_{measure.name}") for measure in measures)
     return measured.select(CUSTOMER, attribute_name(attributes), *results)
@@ -87,7 +86,7 @@ def established_histories(statements: DataFrame, min_statements: int = 3) -> Dat
     return Histories.of(statements).numbered().apply().where(F.col(STATEMENT_COUNT) >= min_statements)
 
 
-def calendar_profile(statements: DataFrame) -> DataFrame:
+def calendar_profile(statements: DataFrame, *further: Column) -> DataFrame:
     """Per customer: latest date, statements, Sunday statements (null if none) and the deviation of their ISO weeks."""
     week = F.weekofyear(DATE)
     return statements.groupBy(CUSTOMER).agg(
@@ -95,6 +94,7 @@ def calendar_profile(statements: DataFrame) -> DataFrame:
         F.count("*").alias(STATEMENT_COUNT),
         F.sum(F.when(falls_on(DATE), 1)).alias("s_2_sun_count"),
         (F.stddev_samp(week) * (F.min(week) < F.max(week)).cast("int")).alias("s_2_wk_std"),
+        *further,
     )
 
 

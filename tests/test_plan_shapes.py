@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskpanel.operators import histories
 from riskpanel.operators.features import FeatureSet
 from riskpanel.operators.histories import Histories, SizeEstimate
-from riskpanel.queries import inputs, statements
+from riskpanel.queries import evaluation, inputs, statements
 from riskpanel.queries import histories as history_queries
 from riskpanel.spec import CARD_STATEMENTS
 
@@ -49,8 +49,30 @@ def test_history_summaries_shuffle_once_and_stay_in_the_jvm(spark, sample_dir, p
 def test_all_features_shuffle_the_attributes_once(spark, sample_dir, plan_of):
     plan = plan_of(FeatureSet.full(CARD_STATEMENTS).profiles(inputs.valid(spark, sample_dir, "train")))
     assert plan.count("Exchange") == 2
-    assert "ReadSchema: struct<customer_id:string,s_2:string>" in plan
-    assert not re.search("Python|Arrow|Expand|SinglePartition", plan)
+    assert "ReadSchema: struct<customer_id:string,s_2:string," in plan
+    assert not re.search("Python|Arrow|Expand|SinglePartition|distinct", plan)
+
+
+@pytest.mark.parametrize("job", ["features", "statistics"])
+def test_a_pooled_account_costs_no_second_wide_scan(scattered_spark, odd_dir, plan_of, job):
+    if job == "features":
+        result = FeatureSet.full(CARD_STATEMENTS).profiles(inputs.valid(scattered_spark, odd_dir, "test"))
+    else:
+        result = history_queries.numeric_history_stats(scattered_spark, odd_dir)
+    result.toArrow()
+    executed = plan_of(result).partition("Initial Plan")[0]
+    assert "Union" in executed and "ReusedExchange" in executed
+    assert len(re.findall(r"FileScan parquet \[[^\]]* more fields", executed)) == 1
+
+
+def test_one_feature_reads_only_the_keys_and_its_attribute(spark, sample_dir, plan_of):
+    features = FeatureSet.by_name(CARD_STATEMENTS, ["p_2_mean"])
+    plan = plan_of(features.profiles(inputs.valid(spark, sample_dir, "test")))
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<load_seq:bigint,customer_id:string,s_2:string,p_2:float>"]
+
+
+def test_running_totals_shuffle_nothing_after_their_sort(spark, sample_dir, plan_of):
+    assert not re.search("Exchange (hash|range)|Window", plan_of(evaluation.gains_curve(spark, sample_dir)))
 
 
 def test_latest_statements_are_picked_before_the_shuffle(spark, sample_dir, plan_of):
