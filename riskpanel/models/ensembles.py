@@ -7,9 +7,9 @@ if it is among ``left_codes``. A model's margin is ``base_margin`` plus the ``le
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, fields, replace
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,12 +23,14 @@ from riskpanel.operators.bounded import collect_at_most
 from riskpanel.operators.folds import FOLDS
 from riskpanel.operators.matrix import FEATURES
 from riskpanel.spec import FOLD, PREDICTION
+from riskpanel.workspace import checkpointed
 
 MODEL_ID = "model_id"
 MODEL_KIND = "model_kind"
 MARGIN = "margin"
 TREES = "trees"
 LEAF_SUMS = "leaf_sums"
+HALF_PRECISION = "half_precision"
 
 FOLD_MODELS_SCHEMA = "model_id bigint, model_kind string, fold int, tree_limit int, base_margin double"
 TREE_NODES_SCHEMA = (
@@ -62,27 +64,37 @@ Stop = tuple[FoldModel, int]
 
 @dataclass(frozen=True)
 class Ensembles:
-    """Models with their nodes. They score a row per customer, whose array ``features`` follows ``self.features``."""
+    """Models with their nodes. They score a row per customer, whose array ``features`` follows ``self.features``.
+
+    ``half_precision`` tells that they learnt from attributes rounded to 16 bits, and have to be given such.
+    """
 
     models: tuple[FoldModel, ...]
     nodes: DataFrame
     features: tuple[str, ...]
+    half_precision: bool = False
     max_broadcast_nodes: int = MAX_BROADCAST_NODES
 
     @classmethod
     def from_tables(cls, fold_models: DataFrame, tree_nodes: DataFrame) -> Ensembles:
-        """The listed models, reading just the features that their trees name."""
+        """The listed models, reading just the features that their trees name. All must be of one precision."""
         contents = tree_nodes.groupBy(MODEL_ID).agg(
             (F.max("tree_no") + 1).alias(TREES),
             F.count("*").alias("nodes"),
             F.collect_set(F.when(F.expr(_IS_SPLIT), F.col("feature"))).alias(FEATURES),
         )
-        listed = fold_models.select(MODEL_ID, MODEL_KIND, FOLD, "tree_limit", "base_margin")
+        if HALF_PRECISION not in fold_models.columns:
+            fold_models = fold_models.withColumn(HALF_PRECISION, F.lit(False))
+        listed = fold_models.select(MODEL_ID, MODEL_KIND, FOLD, "tree_limit", "base_margin", HALF_PRECISION)
         described = listed.join(contents, MODEL_ID, "left").fillna(0, [TREES, "nodes"])
         rows = sorted(collect_at_most(described, MAX_MODELS, "fold models"), key=lambda row: row[MODEL_ID])
         features = sorted({name for row in rows for name in row[FEATURES] or ()})
         nodes = tree_nodes.where(F.col(MODEL_ID).isin([row[MODEL_ID] for row in rows]))
-        return cls(tuple(FoldModel(*row[:-1]) for row in rows), nodes, tuple(features))
+        precisions = {bool(row[HALF_PRECISION]) for row in rows}
+        if len(precisions) > 1:
+            raise ValueError("models of full and of half precision cannot score the same rows")
+        models = tuple(FoldModel(*(row[field.name] for field in fields(FoldModel))) for row in rows)
+        return cls(models, nodes, tuple(features), any(precisions))
 
     def staged_predictions(self, rows: DataFrame, stops: Sequence[Stop]) -> DataFrame:
         """Each row once per stop, with ``model_id``, ``trees``, ``margin`` and ``prediction`` for its features."""
@@ -107,20 +119,32 @@ class Ensembles:
         summed = self.with_leaf_sums(rows, [(model, model.tree_limit) for model in self.models])
         return summed.select("*", F.inline(per_kind)).drop(LEAF_SUMS)
 
-    def with_leaf_sums(self, rows: DataFrame, stops: Sequence[Stop]) -> DataFrame:
+    def own_predictions(self, rows: DataFrame, model_id: str) -> DataFrame:
+        """Each row once, with the ``trees`` and ``prediction`` of the model whose id it has in the named column."""
+        described = constant_array(map(asdict, self.models), "struct<tree_limit int, base_margin double>")
+        place = F.array_position(constant_array((m.model_id for m in self.models), "bigint"), F.col(model_id)) - 1
+        own = described[place.cast("int")]
+        summed = self.with_leaf_sums(rows, [(model, model.tree_limit) for model in self.models], model_id)
+        predicted = {TREES: own["tree_limit"], PREDICTION: probability(own["base_margin"] + F.col(LEAF_SUMS)[0])}
+        return summed.withColumns(predicted).drop(LEAF_SUMS)
+
+    def with_leaf_sums(self, rows: DataFrame, stops: Sequence[Stop], own_model: str | None = None) -> DataFrame:
         """Replace ``features`` by the array ``leaf_sums``, one per stop. Each tree is walked once for all stops.
 
-        Models that fit in one broadcast need no shuffle. Larger ones are applied share by share, and the sums added.
+        If ``own_model`` names a column of model ids, the array holds only the sum of the row's own model. Models that
+        fit in one broadcast need no shuffle. Larger ones are applied share by share, and the sums added.
         """
         keys = rows.drop(FEATURES).schema
         schema = StructType([*keys, StructField(LEAF_SUMS, ArrayType(DoubleType()))])
         wanted = np.array([(model.model_id, trees) for model, trees in stops], np.int64).reshape(-1, 2)
         inputs = rows.select(*keys.names, FEATURES)
-        walks = (partial(add_leaf_sums, forest=share, stops=wanted) for share in self._shares)
-        parts = [inputs.mapInArrow(walk, schema) for walk in walks]
+        if self._share_count > 1:
+            inputs = checkpointed(inputs)
+        walk = partial(add_leaf_sums, stops=wanted, own_model=own_model)
+        parts = self.for_each_share(lambda share: inputs.mapInArrow(partial(walk, forest=share), schema))
         if len(parts) == 1:
             return parts[0]
-        zeros = f"array_repeat(0D, {len(stops)})"
+        zeros = f"array_repeat(0D, {1 if own_model else len(stops)})"
         added = f"aggregate(collect_list({LEAF_SUMS}), {zeros}, (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
         return reduce(DataFrame.union, parts).groupBy(*keys.names).agg(F.expr(added).alias(LEAF_SUMS))
 
@@ -134,13 +158,29 @@ class Ensembles:
         counts = offered.join(used, [MODEL_ID, "feature"], "left").fillna(0, "split_count")
         return counts.select(MODEL_ID, "feature", "split_count", "model_trees", "model_leaves")
 
-    @cached_property
-    def _shares(self) -> list[Forest]:
-        """The trees, dealt out to as many shares as it takes to keep each small enough for Spark to broadcast."""
-        count = max(1, math.ceil(sum(model.nodes for model in self.models) / self.max_broadcast_nodes))
-        share_no = F.pmod(F.hash(MODEL_ID, "tree_no"), F.lit(count))
-        shares = (self.nodes.where(share_no == no).drop("gain") for no in range(count))
-        return [Forest(share.toArrow(), self.features) for share in shares]
+    def trimmed(self) -> Ensembles:
+        """The models without the trees beyond their ``tree_limit``."""
+        limits = F.map_from_arrays(
+            constant_array((model.model_id for model in self.models), "bigint"),
+            constant_array((model.tree_limit for model in self.models), "int"),
+        )
+        return replace(self, nodes=self.nodes.where(F.col("tree_no") < limits[F.col(MODEL_ID)]))
+
+    def for_each_share(self, job: Callable[[Forest], DataFrame]) -> list[DataFrame]:
+        """Deal the trees out to as many shares as it takes to keep each small enough for Spark to broadcast.
+
+        With several shares, the result of one is stored before the next is loaded, so only one is ever held.
+        """
+        share_no = F.pmod(F.hash(MODEL_ID, "tree_no"), F.lit(self._share_count))
+
+        def run(no: int) -> DataFrame:
+            return job(Forest(self.nodes.where(share_no == no).drop("gain").toArrow(), self.features))
+
+        return [run(0)] if self._share_count == 1 else [checkpointed(run(no)) for no in range(self._share_count)]
+
+    @property
+    def _share_count(self) -> int:
+        return max(1, math.ceil(sum(model.nodes for model in self.models) / self.max_broadcast_nodes))
 
 
 def unstack_predictions(summed: DataFrame, stops: Sequence[Stop]) -> DataFrame:

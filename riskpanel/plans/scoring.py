@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpanel.models.ensembles import MODEL_KIND, Ensembles
-from riskpanel.operators.features import ALL_BLOCKS, FeatureSet, FeatureSwitches
+from riskpanel.models.explanations import feature_contributions
+from riskpanel.operators.features import FeatureSet
 from riskpanel.operators.matrix import feature_array
 from riskpanel.operators.statements import valid_statements
 from riskpanel.sources.csv_files import write_csv_per_model
@@ -24,30 +25,28 @@ def load_ensembles(spark: SparkSession, model_dir: str, model_kind: str | None =
 
 
 def read_model_inputs(
-    spark: SparkSession,
-    statements_path: str,
-    ensembles: Ensembles,
-    spec: PanelSpec = CARD_STATEMENTS,
-    switches: FeatureSwitches = ALL_BLOCKS,
+    spark: SparkSession, statements_path: str, ensembles: Ensembles, spec: PanelSpec = CARD_STATEMENTS
 ) -> DataFrame:
     """Per customer, just the features that the models name, imputed but not narrowed. An unknown one is refused."""
     delivered, spec = read_statements(spark, statements_path, spec)
-    features = FeatureSet.by_name(spec, ensembles.features, switches)
+    features = FeatureSet.by_name(spec, ensembles.features, ensembles.half_precision)
     profiles = features.profiles(valid_statements(delivered))
     return profiles.selectExpr(CUSTOMER, feature_array(features.expressions().values(), "double"))
 
 
 def score_statements(
-    spark: SparkSession,
-    statements_path: str,
-    model_dir: str,
-    output_dir: str,
-    spec: PanelSpec = CARD_STATEMENTS,
-    switches: FeatureSwitches = ALL_BLOCKS,
+    spark: SparkSession, statements_path: str, model_dir: str, output_dir: str, spec: PanelSpec = CARD_STATEMENTS
 ) -> DataFrame:
     """Score every customer with each kind of model, write one CSV output per kind, and return the scores."""
     ensembles = load_ensembles(spark, model_dir)
-    rows = read_model_inputs(spark, statements_path, ensembles, spec, switches)
-    scores = checkpointed(ensembles.mean_predictions(rows))
+    scores = checkpointed(ensembles.mean_predictions(read_model_inputs(spark, statements_path, ensembles, spec)))
     write_csv_per_model(scores.select(CUSTOMER, PREDICTION, F.col(MODEL_KIND).alias(MODEL)), output_dir)
     return scores
+
+
+def explain_statements(
+    spark: SparkSession, statements_path: str, model_dir: str, spec: PanelSpec = CARD_STATEMENTS
+) -> DataFrame:
+    """How much each feature raises or lowers the log odds that each kind of model gives each customer."""
+    ensembles = load_ensembles(spark, model_dir)
+    return feature_contributions(ensembles, read_model_inputs(spark, statements_path, ensembles, spec))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.models.ensembles import split_importance
 from riskpanel.models.evaluation import metrics_by_trees
-from riskpanel.plans.scoring import load_ensembles, read_model_inputs, score_statements
+from riskpanel.plans.scoring import explain_statements, load_ensembles, read_model_inputs, score_statements
 from riskpanel.plans.submission import submit_with_saved_models
 from riskpanel.queries import inputs
 from riskpanel.sources.tables import read_table
@@ -22,6 +22,11 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_statements(spark, inputs.statements_path(data_dir, "test"), data_dir, new_folder(spark, "scores"))
 
 
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered each test customer's log odds by the saved models of each kind."""
+    return explain_statements(spark, inputs.statements_path(data_dir, "test"), data_dir)
+
+
 def score_first_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test customer's margin and probability by the first 1, 10 and 25 trees of every saved model."""
     ensembles = load_ensembles(spark, data_dir)

@@ -6,22 +6,31 @@ from riskpanel.queries.features_sql import feature_values
 from riskpanel.queries.prediction_files_sql import ALIGN_PREDICTIONS
 
 
-def _predictions(table: str, tree_counts: str) -> str:
-    """Each customer's margin per model and listed number of ``trees``, from walking all trees by recursive joins."""
-    return f"""(
+def _walk(table: str) -> str:
+    """The tables ``features`` and ``walk``, every node that each customer passes, found by recursive joins."""
+    return f"""
         WITH RECURSIVE features AS MATERIALIZED (
             SELECT customer_id, feature, coalesce(value, -1) AS value FROM {feature_values(table)}
         ), walk AS (
-            SELECT unnest((SELECT list(DISTINCT customer_id) FROM features)) AS customer_id, model_id, tree_no, node_no
+            SELECT unnest((SELECT list(DISTINCT customer_id) FROM features)) AS customer_id, model_id, tree_no, node_no,
+                   -1 AS parent_no
             FROM tree_nodes WHERE node_no = 0
             UNION ALL
             SELECT customer_id, model_id, tree_no,
                    CASE WHEN (node_kind = 'numeric' AND value < threshold)
                           OR (node_kind = 'category' AND list_contains(left_codes, value))
-                        THEN left_no ELSE right_no END
+                        THEN left_no ELSE right_no END,
+                   node_no
             FROM walk JOIN tree_nodes USING (model_id, tree_no, node_no) JOIN features USING (customer_id, feature)
             WHERE node_kind <> 'leaf'
-        ), stops AS (
+        )
+    """
+
+
+def _predictions(table: str, tree_counts: str) -> str:
+    """Each customer's margin per model and listed number of ``trees``."""
+    return f"""(
+        {_walk(table)}, stops AS (
             SELECT *, unnest({tree_counts})::INT AS trees
             FROM fold_models
             JOIN (SELECT model_id, max(tree_no) + 1 AS tree_count FROM tree_nodes GROUP BY model_id) USING (model_id)
@@ -40,6 +49,28 @@ FROM {_predictions("test_statements", "[tree_limit]")}
 GROUP BY customer_id, model_kind
 """
 
+EXPLAIN_SCORES = f"""
+{_walk("test_statements")}, passed AS MATERIALIZED (
+    SELECT walk.*, model_kind, feature,
+           max(leaf_value::DOUBLE) FILTER (node_kind = 'leaf')
+               OVER (PARTITION BY customer_id, model_id, tree_no) AS reached
+    FROM walk JOIN tree_nodes USING (model_id, tree_no, node_no) JOIN fold_models USING (model_id)
+    WHERE tree_no < tree_limit
+), worths AS (
+    SELECT model_id, tree_no, node_no, feature, avg(reached) AS worth FROM passed GROUP BY ALL
+), credits AS (
+    SELECT customer_id, model_kind, parent.feature, child.worth - parent.worth AS credit
+    FROM passed
+    JOIN worths child USING (model_id, tree_no, node_no)
+    JOIN (SELECT * RENAME (node_no AS parent_no) FROM worths) parent USING (model_id, tree_no, parent_no)
+)
+SELECT customer_id, model_kind, feature, value AS feature_value, sum(credit) / any_value(models) AS contribution
+FROM credits
+JOIN features USING (customer_id, feature)
+JOIN (SELECT model_kind, count(*) AS models FROM fold_models GROUP BY ALL) USING (model_kind)
+GROUP BY ALL
+"""
+
 SCORE_FIRST_TREES = f"""
 SELECT customer_id, model_id, trees, margin, prediction FROM {_predictions("test_statements", "[1, 10, 25]")}
 """

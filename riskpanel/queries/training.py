@@ -16,14 +16,14 @@ from riskpanel.models import trials
 from riskpanel.models.cross_validation import CrossValidation
 from riskpanel.models.ensembles import MODEL_ID
 from riskpanel.models.evaluation import RANK_SCORE
-from riskpanel.models.settings import CATEGORICAL_TREES, DROPOUT_TREES, NUMERIC_TREES, BoostingSettings
+from riskpanel.models.settings import CATEGORICAL_TREES, NUMERIC_TREES, BoostingSettings
 from riskpanel.models.store import ModelStore
 from riskpanel.models.training_set import TrainingSet
 from riskpanel.operators.features import FeatureSet, FeatureSwitches, build_features
 from riskpanel.operators.matrix import feature_rows, require_same_features
 from riskpanel.plans import full_run
 from riskpanel.plans.feature_tables import build_feature_tables
-from riskpanel.plans.training import publish_results, score_feature_table, train_fold_models
+from riskpanel.plans.training import publish_results, rehearse_restart, score_feature_table, train_fold_models
 from riskpanel.queries import inputs
 from riskpanel.sources.tables import store
 from riskpanel.spec import CUSTOMER, DATASET, FOLD, PREDICTION, TARGET
@@ -52,9 +52,11 @@ def train_numeric_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train_and_score(spark, data_dir, NUMERIC_TREES)
 
 
-def try_dropout_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold and test predictions of the first rounds of leaf-wise boosting with dropout and an L2 penalty."""
-    return _train_and_score(spark, data_dir, DROPOUT_TREES).drop("trees_used")
+def stop_training_early(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out rank score of every round that was fitted before a fold's training stalled, with the best marked."""
+    rounds = _budgeted(spark, NUMERIC_TREES).rounds
+    patience = max(1, min(NUMERIC_TREES.patience, rounds // 5))
+    return trials.stop_early(_training_set(spark, data_dir), new_folder(spark, "models"), rounds, patience)
 
 
 def statements_to_submission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,16 @@ def resume_fold_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return out_of_fold.select(CUSTOMER, TARGET, FOLD, attempt, PREDICTION)
 
 
+def resume_from_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of a run that is stopped in mid-fold and restarted, beside those of an unbroken run."""
+    settings = _budgeted(spark, CATEGORICAL_TREES)
+    settings = replace(settings, save_every=max(2, min(settings.save_every, settings.rounds // 2)))
+    data, folder = _training_set(spark, data_dir), new_folder(spark, "restart")
+    compared = rehearse_restart(data, settings, folder, stop_fold=2, stop_round=settings.save_every + 1)
+    constants = [F.lit(settings.rounds).alias("rounds"), F.lit(settings.save_every).alias("save_every")]
+    return compared.select(CUSTOMER, TARGET, FOLD, *constants, "kept_trees", PREDICTION, "unbroken_prediction")
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and rank score after every boosting round, on each fold's training and held-out customers."""
     return _cross_validation(spark, data_dir, replace(NUMERIC_TREES, patience=None)).run().history
@@ -89,7 +101,7 @@ def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fold model's test predictions straight from MLlib, beside those made from nothing but its saved files.
+    """Each fold model's test predictions straight after training, beside those made from nothing but its saved files.
 
     The stored test features are in reverse column order, to show that saved models find their features by name.
     """

@@ -1,25 +1,33 @@
 """Learners, the model store and scoring, on a small made-up feature table with a planted signal."""
 
 import math
+import weakref
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.tuning import CrossValidator
 
-from riskpanel.models import regularized
+from riskpanel.models import boosting, training_set
 from riskpanel.models.cross_validation import CrossValidation
-from riskpanel.models.encoding import Encoding
 from riskpanel.models.ensembles import Ensembles
 from riskpanel.models.evaluation import LOG_LOSS, MetricEvaluator, metrics_by_trees
-from riskpanel.models.settings import CATEGORICAL_TREES, NUMERIC_TREES, Regularization
+from riskpanel.models.explanations import feature_contributions
+from riskpanel.models.forest import Forest
+from riskpanel.models.settings import CATEGORICAL_TREES, NUMERIC_TREES
 from riskpanel.models.store import ModelStore
 from riskpanel.models.training_set import TrainingSet
+from riskpanel.models.trees import drawn_rows
 from riskpanel.models.trials import tune_depth
+from riskpanel.operators.curves import select_checkpoints
 from riskpanel.operators.matrix import feature_rows
 from riskpanel.plans.scoring import load_ensembles, read_model_inputs
+from riskpanel.plans.training import score_feature_table, train_fold_models
+from riskpanel.sources.csv_files import OUT_OF_FOLD_SCHEMA, read_csv
+from riskpanel.sources.storage import Journal
 from riskpanel.sources.tables import read_table, table_path
 from riskpanel.spec import MissingColumnsError
 from riskpanel.workspace import checkpointed
@@ -54,10 +62,16 @@ def _validation(spark, data, folder, recipe=NUMERIC_TREES, **changes):
     return CrossValidation(data, replace(recipe, **{**QUICK, **changes}), ModelStore(spark, str(folder)))
 
 
-def test_saved_trees_predict_like_mllib_on_thresholds_and_unseen_codes(spark, data, tmp_path):
+def _trees_of_fold_0(spark, data, folder, **changes):
+    validation = _validation(spark, data, folder, **changes)
+    validation.train(folds=[0])
+    return sorted(validation.models.load_so_far().nodes.collect())
+
+
+def test_saved_trees_predict_like_fresh_ones_on_thresholds_and_unseen_codes(spark, data, tmp_path):
     fitted = _validation(spark, data, tmp_path, CATEGORICAL_TREES).train()
     saved = ModelStore(spark, str(tmp_path)).load().ensembles
-    assert [1, 4] in [row.left_codes for row in saved.nodes.collect()]
+    assert [1, 4] in [[code for code in row.left_codes if code < 50] for row in saved.nodes.collect()]
 
     others = _table(spark, 200, [1, 2, 3, 60, 2**31 - 1])
     unseen = others.selectExpr("customer_id", "constant", "code", "level + 1 AS level", "noise")
@@ -71,23 +85,104 @@ def test_saved_trees_predict_like_mllib_on_thresholds_and_unseen_codes(spark, da
 
 def test_a_model_is_blind_to_the_labels_of_its_own_fold(spark, data, tmp_path):
     flipped = replace(data, rows=data.rows.selectExpr("* EXCEPT (target)", "IF(fold = 0, 1Y - target, target) target"))
-    first, second = (
-        _validation(spark, version, tmp_path / name).train(folds=[0])[0].nodes.drop("left_codes").toArrow()
-        for name, version in {"true": data, "flipped": flipped}.items()
-    )
-    assert_same_table(first, second)
+    assert _trees_of_fold_0(spark, data, tmp_path / "true") == _trees_of_fold_0(spark, flipped, tmp_path / "flipped")
+
+
+def test_the_first_tree_is_shrunk_like_all_others(spark, data, tmp_path):
+    slow, fast = (_trees_of_fold_0(spark, data, tmp_path, rounds=1, learning_rate=rate) for rate in (0.02, 1))
+    assert [node.leaf_value for node in slow] == pytest.approx([0.02 * node.leaf_value for node in fast])
+    assert max(node.leaf_value for node in fast) > 0.5
+
+
+def test_drawn_rows_and_trees_do_not_depend_on_the_partitioning(spark, data, tmp_path):
+    drawing = {"row_share": 0.5, "feature_share": 0.5, "bins": 3, "bin_customers": 100}
+    versions = {str(count): replace(data, rows=checkpointed(data.rows.repartition(count))) for count in (1, 7)}
+    one, other = (drawn_rows(version.rows, CATEGORICAL_TREES, 3).collect() for version in versions.values())
+    assert sorted(one) == sorted(other)
+    many = spark.range(100_000).selectExpr("'c' || id AS customer_id")
+    assert drawn_rows(many, CATEGORICAL_TREES, 3).count() == pytest.approx(50_000, rel=0.01)
+    one, other = (_trees_of_fold_0(spark, version, tmp_path / name, **drawing) for name, version in versions.items())
+    assert one == other
+
+
+def test_every_code_is_kept_and_a_signal_in_the_rarest_is_learnt(spark, tmp_path, monkeypatch):
+    code = np.repeat(np.arange(300), [12] * 260 + [4] * 39 + [1]).astype(np.int32)
+    table = {"customer_id": list(map(str, range(len(code)))), "target": (code >= 260).astype(np.int8), "code": code}
+    many = TrainingSet.from_table(spark.createDataFrame(pa.table(table)), ["code"], folds=2)
+    validation = _validation(spark, many, tmp_path, CATEGORICAL_TREES, rounds=1)
+    scored = validation.run().out_of_fold(many.rows).toArrow().to_pandas()
+    assert validation.models.task()["category_levels"] == {"code": list(range(300))}
+    assert scored.prediction[scored.target == 1].median() > 5 * scored.prediction[scored.target == 0].quantile(0.99)
+    monkeypatch.setattr(training_set, "MAX_CODES", 299)
+    with pytest.raises(ValueError, match="more than 299 category codes"):
+        many.category_levels()
+
+
+def test_no_tree_is_fitted_after_the_score_has_stalled(spark, data, tmp_path):
+    validation, fitted = _validation(spark, data.restricted_to(["constant"]), tmp_path, rounds=50, patience=3), []
+    validation.train(folds=[0], after_round=lambda fold, boost_round: fitted.append(boost_round))
+    model = validation.models.finished()[0].model
+    assert fitted == [0, 1, 2, 3] and (model.trees, model.tree_limit) == (4, 1)
+
+
+@pytest.mark.parametrize(
+    ("scores", "expected"),
+    [([], (0, False)), ([None] * 5, (0, False)), ([1, 2, 2], (1, False)), ([1, 2, None, 2], (1, True))],
+)
+def test_ties_keep_the_earlier_round_and_missing_scores_do_not_count(scores, expected):
+    assert boosting.best_and_stalled(dict(enumerate(scores)), patience=2) == expected
+
+
+def test_a_fold_stopped_midway_can_score_and_goes_on_from_its_last_whole_save(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CATCH_UP", 2)
+    settings = {"rounds": 6, "save_every": 2, "row_share": 0.7, "patience": None}
+    validation, append = _validation(spark, data, tmp_path / "stopped", **settings), Journal.append
+
+    def fail_to_record_round_4(journal, record):
+        if record.get("model", {}).get("trees") == 5:
+            raise OSError("made-up outage")
+        return append(journal, record)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up outage"):
+        patched.setattr(Journal, "append", fail_to_record_round_4)
+        validation.train(folds=[0])
+    so_far = ModelStore(spark, validation.models.path).load_so_far()
+    assert {row.trees for row in so_far.predictions(data.rows).collect()} == {3}
+
+    fitted = []
+    validation.train(folds=[0], resume=True, after_round=lambda fold, boost_round: fitted.append(boost_round))
+    assert fitted == [3, 4, 5]
+    unbroken = _trees_of_fold_0(spark, data, tmp_path / "unbroken", **settings)
+    assert sorted(validation.models.load_so_far().nodes.collect()) == unbroken
+
+
+def test_the_training_job_publishes_checkpoints_and_predictions_of_a_debug_sample(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "CHECKPOINT_MIN_SCORE", 0.1)
+    _table(spark, 900, [0, 1, 2, 4]).where("target IS NOT NULL").write.parquet(f"{tmp_path}/features")
+    settings, models = replace(NUMERIC_TREES, **{**QUICK, "rounds": 6, "save_every": 2}), f"{tmp_path}/models"
+    scored = train_fold_models(spark, f"{tmp_path}/features", models, settings, folds=2, debug_customers=500)
+    written = read_csv(spark, f"{models}/out_of_fold.csv", OUT_OF_FOLD_SCHEMA)
+    assert_same_table(written.toArrow(), scored.select(written.columns).toArrow())
+    assert written.count() == 500
+
+    curves = ModelStore(spark, models).load().history.where("data_split = 'valid'")
+    expected = select_checkpoints(curves.withColumnRenamed("rank_score", "score"), ["fold"], 2, 0.1).toArrow()
+    assert_same_table(read_table(spark, models, "checkpoints").toArrow(), expected)
+    best = expected.group_by("fold").aggregate([("boost_round", "max")]).sort_by("fold")["boost_round_max"].to_pylist()
+    assert [model.tree_limit - 1 for model in ModelStore(spark, models).load_so_far(True).models] == best
+    assert score_feature_table(spark, f"{tmp_path}/features", models, f"{tmp_path}/out", "checkpoints").count() == 882
 
 
 def test_resuming_keeps_finished_folds_and_redoes_a_half_saved_one(spark, data, tmp_path, monkeypatch):
-    validation, finish = _validation(spark, data, tmp_path, patience=2), ModelStore.finish
+    validation, append = _validation(spark, data, tmp_path, patience=2), Journal.append
 
-    def finish_only_fold_0(store, result):
-        if result.model.fold:
+    def record_only_fold_0(journal, record):
+        if record.get("model", {}).get("fold"):
             raise OSError("made-up outage")
-        finish(store, result)
+        return append(journal, record)
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up outage"):
-        patched.setattr(ModelStore, "finish", finish_only_fold_0)
+        patched.setattr(Journal, "append", record_only_fold_0)
         validation.train()
     with pytest.raises(FileNotFoundError, match=r"folds \[1\]"):
         validation.models.load()
@@ -119,7 +214,7 @@ def test_the_rank_score_plugs_into_mllib_tuning(data):
     learner = DecisionTreeClassifier(labelCol="target")
     depths = [{learner.maxDepth: 0}, {learner.maxDepth: 2}]
     tuner = CrossValidator(estimator=learner, estimatorParamMaps=depths, evaluator=MetricEvaluator(), numFolds=2)
-    vectors = Encoding(data.features, data.category_levels()).vectors(data.rows)
+    vectors = data.rows.withColumn("features", array_to_vector("features"))
     best = tuner.fit(vectors).bestModel
     assert best.getMaxDepth() == 2
     ranking = sorted(best.transform(vectors).collect(), key=lambda row: (-row.probability[1], row.customer_id))
@@ -127,51 +222,30 @@ def test_the_rank_score_plugs_into_mllib_tuning(data):
     assert MetricEvaluator().evaluate(best.transform(vectors)) == pytest.approx(expected)
 
 
-def _plain_dropout_boosting(x, y, settings):
-    """Boosts stumps on one feature by exhaustive search, drawing the same dropouts, and returns the margins."""
-    random, penalty = np.random.default_rng(settings.seed), settings.regularization.l2_penalty
-    base, outputs = math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)), np.zeros((settings.rounds, len(y)))
-    for tree_no in range(settings.rounds):
-        dropped = regularized.draw_dropped(random, tree_no, settings.regularization)
-        random.choice(1, 1, replace=False)
-        chance = 1 / (1 + np.exp(-(base + outputs.sum(0) - outputs[dropped].sum(0))))
+def _plain_boosting(x, y, settings):
+    """Boosts stumps on one feature by exhaustive search and returns the margins."""
+    margins = np.full(len(y), math.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5)))
+    for _ in range(settings.rounds):
+        chance = 1 / (1 + np.exp(-margins))
         residual, curvature = y - chance, chance * (1 - chance)
         splits = [(x <= value, x > value) for value in np.unique(x)[:-1]]
         gains = [sum(residual[side].sum() ** 2 / curvature[side].sum() for side in sides) for sides in splits]
         for side in splits[np.argmax(gains)]:
-            outputs[tree_no, side] = residual[side].sum() / (curvature[side].sum() + penalty)
-        outputs[tree_no] *= settings.learning_rate / (len(dropped) + 1)
-        outputs[dropped] *= len(dropped) / (len(dropped) + 1)
-    return base + outputs.sum(0)
+            margins[side] += settings.learning_rate * residual[side].sum() / curvature[side].sum()
+    return margins
 
 
-def test_dropout_boosting_equals_a_plain_version(spark, data, tmp_path, monkeypatch):
-    monkeypatch.setattr(regularized, "ROUNDS_PER_CHECKPOINT", 3)
-    restraints = Regularization(l2_penalty=2, max_leaves=2, min_gain=-1, drop_share=0.5, rounds_without_dropout=0.2)
+def test_boosting_equals_a_plain_version_but_for_rounded_steps(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_STORED_MARGIN", 3)
     level_only = data.restricted_to(["level"])
-    validation = _validation(spark, level_only, tmp_path, rounds=7, patience=None, regularization=restraints)
-    scored = validation.run().ensembles.predictions(level_only.rows.selectExpr("*", "features[0] AS x"))
+    validation = _validation(spark, level_only, tmp_path, rounds=7, max_depth=1, patience=None)
+    trained = validation.run()
+    scored = trained.ensembles.predictions(level_only.rows.selectExpr("*", "features[0] AS x"))
     learnt_from = scored.where("model_id = 0 AND fold != 0").toArrow().to_pandas()
     x, y = learnt_from.x.to_numpy(), learnt_from.target.to_numpy(float)
-    expected = _plain_dropout_boosting(x, y, validation.settings)
-    np.testing.assert_allclose(learnt_from.margin, expected, atol=1e-9)
-
-
-def test_pruning_keeps_the_most_useful_splits():
-    sums = {0: (0, 40), 1: (-10, 20), 2: (10, 20), 3: (-6, 10), 4: (-4, 10), 5: (15, 10), 6: (-5, 10)}
-    tree = [
-        {"node_no": no, "node_kind": "numeric" if no < 3 else "leaf", "left_no": 2 * no + 1, "right_no": 2 * no + 2}
-        | {"residual": residual, "curvature": curvature}
-        for no, (residual, curvature) in sums.items()
-    ]
-
-    def leaves(restraints):
-        return {n["node_no"]: n["leaf_value"] for n in regularized.prune(tree, restraints) if n["node_kind"] == "leaf"}
-
-    assert leaves(Regularization(l2_penalty=0, max_leaves=3)) == {1: -0.5, 5: 1.5, 6: -0.5}
-    assert leaves(Regularization(l2_penalty=0, max_leaves=9)).keys() == {3, 4, 5, 6}
-    assert leaves(Regularization(l2_penalty=5, max_leaves=9)) == {1: -0.4, 5: 1, 6: -1 / 3}
-    assert leaves(Regularization(l2_penalty=0, max_leaves=9, min_gain=11)) == {0: 0}
+    np.testing.assert_allclose(learnt_from.margin, _plain_boosting(x, y, validation.settings), atol=0.005)
+    last = trained.history.where("fold = 0 AND data_split = 'train' AND boost_round = 6").first()
+    assert last.log_loss == pytest.approx(np.log1p(np.exp(learnt_from.margin * (1 - 2 * y))).mean())
 
 
 @pytest.fixture(scope="module")
@@ -186,6 +260,33 @@ def test_models_too_large_for_one_broadcast_score_the_same(saved):
     whole, rows = saved
     in_shares = replace(whole, max_broadcast_nodes=250)
     assert_same_table(in_shares.predictions(rows).toArrow(), whole.predictions(rows).toArrow())
+    assert_same_table(feature_contributions(in_shares, rows).toArrow(), feature_contributions(whole, rows).toArrow())
+
+
+def test_only_one_share_of_the_trees_is_held_at_a_time(saved):
+    (whole, rows), alive, counts = saved, weakref.WeakSet(), []
+
+    def job(share):
+        alive.add(share)
+        counts.append(len(alive))
+        return rows
+
+    replace(whole, max_broadcast_nodes=250).for_each_share(job)
+    assert len(counts) > 1 and set(counts) == {1} and not alive
+
+
+def test_a_row_walks_only_its_own_model(saved, monkeypatch):
+    ensembles, rows = saved
+    assigned = rows.selectExpr("*", f"{2**40} + pmod(hash(customer_id), 4) AS own")
+    own = ensembles.own_predictions(assigned, "own")
+    among_all = ensembles.predictions(assigned).where("model_id = own")
+    assert_same_table(own.toArrow(), among_all.select(own.columns).toArrow())
+
+    forest, walked = Forest(ensembles.nodes.toArrow(), ensembles.features), []
+    monkeypatch.setattr(forest, "steps", lambda rows, roots: walked.append(len(rows) * len(roots)) or ())
+    stops = np.array([(model.model_id, 11) for model in ensembles.models])
+    forest.own_leaf_sums(np.zeros((4, len(ensembles.features))), stops, stops[:, 0])
+    assert sum(walked) == 4 * 11
 
 
 def test_metrics_of_many_rounds_are_the_same_in_several_shuffles(saved, monkeypatch):

@@ -7,11 +7,12 @@ from riskpanel.queries import customers_sql, histories_sql, prediction_files_sql
 from tests.background import started
 from tests.comparison import assert_same_table, run_sql
 
-ROUNDS = 3
+ROUNDS = training.ROUNDS
 QUERIES = [
     training.train_categorical_trees,
     training.train_numeric_trees,
-    training.try_dropout_trees,
+    training.resume_from_checkpoint,
+    training.stop_training_early,
     training.statements_to_submission,
     training.resume_fold_training,
     training.training_history,
@@ -30,10 +31,8 @@ def checks(*queries):
 
 @pytest.fixture(scope="module")
 def running(request, spark, odd_dir):
-    session = spark.newSession()
-    session.conf.set(training.ROUNDS_SETTING, ROUNDS)
     selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
-    with started(session, odd_dir, [query for query in QUERIES if query in selected]) as results:
+    with started(spark, odd_dir, [query for query in QUERIES if query in selected]) as results:
         yield results
 
 
@@ -62,7 +61,7 @@ def _assert_out_of_fold(rows, labels):
     assert roc_area > 0.85
 
 
-@checks(training.train_categorical_trees, training.train_numeric_trees, training.try_dropout_trees)
+@checks(training.train_categorical_trees, training.train_numeric_trees)
 def test_trainers_learn_and_score_everyone(result, labels, scored_customers):
     test = result[result.dataset == "test"]
     _assert_out_of_fold(result[result.dataset == "train"], labels)
@@ -89,6 +88,25 @@ def test_only_the_missing_folds_are_trained_on_the_second_start(result, labels):
     assert set(zip(result.fold, result.attempt)) == {(0, 1), (1, 1), (2, 2), (3, 2), (4, 2)}
 
 
+@checks(training.resume_from_checkpoint)
+def test_a_run_stopped_in_mid_fold_ends_like_an_unbroken_one(result, labels):
+    _assert_out_of_fold(result, labels)
+    assert result.prediction.equals(result.unbroken_prediction)
+    assert set(zip(result.rounds, result.save_every)) == {(ROUNDS, 5)}
+    assert set(zip(result.fold, result.kept_trees)) == {(0, ROUNDS), (1, ROUNDS), (2, 6), (3, 0), (4, 0)}
+
+
+@checks(training.stop_training_early)
+def test_a_fold_ends_where_its_patience_runs_out(result, labels):
+    assert result.groupby("fold").customers.first().sum() == len(labels)
+    for _, fold in result.sort_values("boost_round").groupby("fold"):
+        scores = fold.rank_score.tolist()
+        best = scores.index(max(scores))
+        assert fold.boost_round.tolist() == list(range(min(best + 3, ROUNDS)))
+        assert fold.boost_round[fold.is_best].tolist() == [best] and (fold.patience == 2).all()
+        assert all(no - scores.index(max(scores[: no + 1])) < 2 for no in range(len(scores) - 1))
+
+
 @checks(training.training_history)
 def test_history_covers_every_round_and_training_loss_falls(result, labels):
     assert len(result) == len(result.groupby(["fold", "data_split", "boost_round"])) == 5 * 2 * ROUNDS
