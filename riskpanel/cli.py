@@ -13,6 +13,7 @@ from riskpanel.models.settings import RECIPES, BoostingSettings
 from riskpanel.operators.blending import SUBMISSION_BLEND, Blend
 from riskpanel.operators.features import FeatureSet, FeatureSwitches
 from riskpanel.operators.folds import FOLDS
+from riskpanel.operators.redundancy import attribute_pairs
 from riskpanel.operators.statements import valid_statements
 from riskpanel.plans import feature_tables, full_run, intake, scoring, submission, training
 from riskpanel.sources.csv_files import read_labels, read_predictions
@@ -23,13 +24,26 @@ from riskpanel.streaming.runtime import StreamSetup
 
 FEATURE_BLOCKS = ("category", "lag", "middle")
 
+# The settings of a recipe that can be overridden, with their types and help texts.
+BOOSTING_OPTIONS = {
+    "rounds": (int, "the most trees per model"),
+    "learning_rate": (float, "the factor by which every tree is shrunk"),
+    "max_depth": (int, "the most splits on a path"),
+    "bins": (int, "the most ranges that a numeric feature is divided into"),
+    "patience": (int, "stop so many rounds after the best one"),
+    "evaluate_every": (int, "take metrics at every so-many-th round"),
+    "save_every": (int, "save the model at every so-many-th round"),
+    "seed": (int, "decides the folds and what is drawn for each tree"),
+}
+
 # Each streaming job, with the reader of the fixed input that it needs beside the stream, if any.
 STREAMS = {
     "intake": (statement_streams.take_in_statements, None),
+    "features": (statement_streams.track_feature_table, None),
     "latest": (statement_streams.track_latest_statements, None),
     "statistics": (statement_streams.track_history_statistics, None),
     "recent": (statement_streams.track_recent_statements, None),
-    "score": (statement_streams.rescore_customers, scoring.load_ensembles),
+    "score": (statement_streams.rescore_customers, lambda spark, path, _: scoring.load_ensembles(spark, path)),
     "blend": (score_streams.blend_arriving_scores, read_predictions),
     "log-loss": (score_streams.track_log_loss, read_labels),
     "checkpoints": (score_streams.track_checkpoints, None),
@@ -59,6 +73,13 @@ def _load_scores(spark: SparkSession, options: Namespace) -> None:
     intake.load_prediction_files(spark, options.files, options.output, options.quarantine)
 
 
+def _compare(spark: SparkSession, options: Namespace) -> None:
+    """Store how often every two numeric attributes are equal and how closely they correlate."""
+    statements, spec = read_statements(spark, options.statements)
+    attributes = [name for name in spec.numeric + spec.redundant if name in statements.columns]
+    store(attribute_pairs(valid_statements(statements), attributes), options.output)
+
+
 def _features(spark: SparkSession, options: Namespace) -> None:
     """Build the training and test feature tables."""
     feature_tables.build_feature_tables(spark, _statement_inputs(options), options.output, _switches(options))
@@ -94,18 +115,25 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 def _predict(spark: SparkSession, options: Namespace) -> None:
     """Score a feature table with trained fold models."""
-    training.score_feature_table(spark, options.features, options.models, options.output)
+    training.score_feature_table(spark, options.features, options.models, options.output, options.saves)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score raw statements with the models in the tables fold_models and tree_nodes."""
-    scoring.score_statements(spark, options.statements, options.models, options.output, switches=_switches(options))
+    scoring.score_statements(spark, options.statements, options.models, options.output)
+
+
+def _explain(spark: SparkSession, options: Namespace) -> None:
+    """Store how much each feature raised or lowered each customer's score."""
+    store(scoring.explain_statements(spark, options.statements, options.models), options.output)
 
 
 def _blend(spark: SparkSession, options: Namespace) -> None:
     """Blend prediction files into the submission."""
     paths, blend = dict(options.file), _chosen_blend(options)
-    submission.blend_files(spark, options.template, paths, options.output, blend, options.ranks, options.single_file)
+    submission.blend_files(
+        spark, options.template, paths, options.output, blend, options.ranks, options.single_file, options.line_breaks
+    )
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -127,13 +155,13 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job, read_fixed_input = STREAMS[options.kind]
     if read_fixed_input and not options.against:
         raise SystemExit(f"the stream '{options.kind}' needs --against")
-    fixed_inputs = [read_fixed_input(spark, options.against)] if read_fixed_input else []
+    fixed_inputs = [read_fixed_input(spark, options.against, options.line_breaks)] if read_fixed_input else []
     for query in job(spark, StreamSetup(options.inbox, options.output, options.interval), *fixed_inputs):
         query.awaitTermination()
 
 
 def _statement_inputs(options: Namespace) -> feature_tables.StatementInputs:
-    return feature_tables.StatementInputs(options.train, options.test, options.labels)
+    return feature_tables.StatementInputs(options.train, options.test, options.labels, line_breaks=options.line_breaks)
 
 
 def _switches(options: Namespace) -> FeatureSwitches:
@@ -141,7 +169,7 @@ def _switches(options: Namespace) -> FeatureSwitches:
 
 
 def _settings(recipe: str, options: Namespace) -> BoostingSettings:
-    changes = {name: getattr(options, name) for name in ("rounds", "learning_rate", "evaluate_every", "seed")}
+    changes = {name: getattr(options, name) for name in BOOSTING_OPTIONS}
     return replace(RECIPES[recipe], **{name: value for name, value in changes.items() if value is not None})
 
 
@@ -165,10 +193,12 @@ def _add_feature_options(command: ArgumentParser) -> None:
 
 
 def _add_boosting_options(command: ArgumentParser) -> None:
-    command.add_argument("--rounds", type=int, help="trees per model (default: the recipe's full budget)")
-    command.add_argument("--learning-rate", type=float)
-    command.add_argument("--evaluate-every", type=int, help="take metrics at every so-many-th round")
-    command.add_argument("--seed", type=int)
+    for name, (kind, meaning) in BOOSTING_OPTIONS.items():
+        command.add_argument(f"--{name.replace('_', '-')}", type=kind, help=f"{meaning} (default: the recipe's)")
+
+
+def _add_csv_options(command: ArgumentParser) -> None:
+    command.add_argument("--line-breaks", action="store_true", help="ids in CSV may hold them; files are not split")
 
 
 def _add_blend_options(command: ArgumentParser) -> None:
@@ -194,28 +224,31 @@ def _parser() -> ArgumentParser:
     add("import", _import, "source output")
     add("load", _load, "statements output quarantine")
     add("load-scores", _load_scores, "files output quarantine")
-    add("features", _features, "train test labels output", _add_feature_options)
+    add("compare", _compare, "statements output")
+    add("features", _features, "train test labels output", _add_feature_options, _add_csv_options)
     add("refresh", _refresh, "statements increment table", _add_feature_options)
     add("matrix", _matrix, "features output")
 
     train = add("train", _train, "features models", _add_boosting_options)
     train.add_argument("--recipe", choices=RECIPES, required=True)
     train.add_argument("--folds", type=int, default=FOLDS)
-    train.add_argument("--resume", action="store_true", help="keep the folds that an earlier start finished")
+    train.add_argument("--resume", action="store_true", help="go on from what an earlier start has saved")
     train.add_argument("--debug-customers", type=int, metavar="N", help="train on a repeatable sample of this size")
 
-    add("predict", _predict, "features models output")
-    add("score", _score, "statements models output", _add_feature_options)
+    predict = add("predict", _predict, "features models output")
+    predict.add_argument("--saves", choices=training.SAVES, default="finished", help="which state of the folds to use")
+    add("score", _score, "statements models output")
+    add("explain", _explain, "statements models output")
 
-    blend = add("blend", _blend, "template output", _add_blend_options)
+    blend = add("blend", _blend, "template output", _add_blend_options, _add_csv_options)
     blend.add_argument("--ranks", action="store_true", help="submit each blend's rank as a share of all customers")
     blend.add_argument("--single-file", action="store_true", help="write one part, through one task")
 
-    groups = (_add_feature_options, _add_boosting_options, _add_blend_options)
+    groups = (_add_feature_options, _add_boosting_options, _add_blend_options, _add_csv_options)
     run = add("run", _run, "train test labels template output", *groups)
     run.add_argument("--recipes", nargs="+", choices=RECIPES, default=["categorical", "numeric"])
 
-    stream = add("stream", _stream, "inbox output")
+    stream = add("stream", _stream, "inbox output", _add_csv_options)
     stream.add_argument("kind", choices=STREAMS)
     stream.add_argument("--against", metavar="PATH", help="models for score, template for blend, labels for log-loss")
     stream.add_argument("--interval", help="such as '10 minutes' (default: take what is there and end)")

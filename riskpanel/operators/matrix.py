@@ -35,30 +35,17 @@ def model_matrix(table: DataFrame) -> DataFrame:
     return table.selectExpr(*keys, *cells)
 
 
-def imputation_report(table: DataFrame) -> DataFrame:
-    """Per ``feature`` of a table: its type, size and range in the model matrix, and how many values were ``imputed``.
-
-    Narrowing keeps the order of values, so one pass over the table suffices and only the extremes are narrowed.
-    """
-    types = _narrow_types(table)
-    filled = F.expr(imputed(VALUE, "double"))
-    totals = (
-        table.selectExpr(f"posexplode({array_of(types)}) AS ({ATTRIBUTE_NO}, {VALUE})")
-        .groupBy(ATTRIBUTE_NO)
-        .agg(
-            F.count("*").alias("customers"),
-            F.expr(f"count_if(({is_finite(VALUE)}) IS NOT TRUE) AS imputed"),
-            F.min(filled).alias("min_value"),
-            F.max(filled).alias("max_value"),
-        )
-    )
-    stored_type = constant_array(types.values(), "string")[F.col(ATTRIBUTE_NO)]
-    extremes = (
-        F.when(stored_type == "float", F.col(name).cast("float")).otherwise(F.col(name)).alias(name)
-        for name in ("min_value", "max_value")
-    )
-    feature = attribute_name(list(types)).alias("feature")
-    return totals.select(feature, stored_type.alias("stored_type"), "customers", "imputed", *extremes)
+def imputation_report(table: DataFrame, matrix: DataFrame) -> DataFrame:
+    """Per ``feature`` of a model matrix: its type, size and range, and how many of its values were ``imputed``."""
+    names, types = feature_names(matrix), dict(matrix.dtypes)
+    cells = f"posexplode(CAST({array_of(names)} AS array<double>)) AS ({ATTRIBUTE_NO}, {VALUE})"
+    extent = [F.count("*").alias("customers"), F.min(VALUE).alias("min_value"), F.max(VALUE).alias("max_value")]
+    stored = matrix.selectExpr(cells).groupBy(ATTRIBUTE_NO).agg(*extent)
+    gaps = F.expr(f"count_if(({is_finite(VALUE)}) IS NOT TRUE) AS imputed")
+    described = stored.join(table.selectExpr(cells).groupBy(ATTRIBUTE_NO).agg(gaps), ATTRIBUTE_NO)
+    stored_type = constant_array(map(types.get, names), "string")[F.col(ATTRIBUTE_NO)].alias("stored_type")
+    feature = attribute_name(names).alias("feature")
+    return described.select(feature, stored_type, "customers", "imputed", "min_value", "max_value")
 
 
 def feature_array(expressions: Iterable[str], stored_type: str = "float") -> str:

@@ -4,18 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskpanel.functions.numbers import finite, quoted
-from riskpanel.operators.bounded import broadcast_if_small
+from riskpanel.functions.numbers import finite
 from riskpanel.operators.ordering import with_row_number
 from riskpanel.operators.predictions import current_scores, merge_scores, parse_lines
-from riskpanel.operators.statements import clean_numbers, named, rejected_statements, valid_statements
+from riskpanel.operators.statements import clean_numbers, rejected_statements, valid_statements
 from riskpanel.sources import csv_files
+from riskpanel.sources.deliveries import adopted, read_numbered
 from riskpanel.sources.keyed_table import KeyedTable
 from riskpanel.sources.raw_lines import FILE_NAME, LINE_TEXT, read_body_lines
 from riskpanel.sources.tables import read_statements, store, store_all
-from riskpanel.spec import CARD_STATEMENTS, CUSTOMER, LOADED_AT, MODEL, PREDICTION, ROW_ID, SEQUENCE, TARGET, PanelSpec
-
-_ROW_INDEX_BITS = 36
+from riskpanel.spec import CARD_STATEMENTS, CUSTOMER, MODEL, PREDICTION, ROW_ID, SEQUENCE, TARGET, PanelSpec
 
 
 def load_statements(
@@ -31,22 +29,16 @@ def load_statements(
     return valid, rejected
 
 
-def import_statements(spark: SparkSession, source_path: str, output_path: str) -> DataFrame:
-    """Adopt Parquet statements from elsewhere, which may have upper-case names and no arrival numbers.
+def import_statements(
+    spark: SparkSession, source_path: str, output_path: str, spec: PanelSpec = CARD_STATEMENTS
+) -> DataFrame:
+    """Store delivered Parquet files as a statement table that the other jobs accept, and return it as read back.
 
-    Files count as having arrived in the order of their paths, at the time they were written, and rows in file order.
+    Names are lower-cased, further columns become numeric attributes, and rows are numbered by their position in the
+    files. Every row is taken, valid or not. A file that lacks a role or differs from the others is refused.
     """
-    source = spark.read.parquet(source_path)
-    files = source.select("_metadata.file_path").distinct()
-    numbers = broadcast_if_small(with_row_number(files, "file_no", ["file_path"], start=0))
-    lowered = [f"{quoted(name)} AS {quoted(name.lower())}" for name in source.columns]
-    arrival = {
-        SEQUENCE: f"shiftleft(file_no, {_ROW_INDEX_BITS}) + row_index",
-        LOADED_AT: "CAST(file_modification_time AS timestamp_ntz)",
-    }
-    lacking = {name: sql for name, sql in arrival.items() if name not in map(str.lower, source.columns)}
-    located = source.select("*", "_metadata.file_path", "_metadata.row_index", "_metadata.file_modification_time")
-    return store(located.join(numbers, "file_path").selectExpr(*named(lacking), *lowered), output_path)
+    statements, _ = adopted(read_numbered(spark, source_path), spec)
+    return store(statements, output_path)
 
 
 def store_in_arrival_order(statements: DataFrame, path: str) -> DataFrame:

@@ -32,8 +32,8 @@ def blend_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blend the four models' CSV files in weighted stages into the submission file, and return that as read back."""
     folder = new_folder(spark, "submission")
     template_path, model_paths = inputs.prediction_files(spark, data_dir, folder, MODELS)
-    blend_files(spark, template_path, model_paths, f"{folder}/submission.csv")
-    return read_predictions(spark, f"{folder}/submission.csv").select(CUSTOMER, PREDICTION)
+    blend_files(spark, template_path, model_paths, f"{folder}/submission.csv", line_breaks=True)
+    return read_predictions(spark, f"{folder}/submission.csv", line_breaks=True).select(CUSTOMER, PREDICTION)
 
 
 def rank_normalized_submission(spark: SparkSession, data_dir: str) -> DataFrame:

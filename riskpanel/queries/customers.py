@@ -16,7 +16,7 @@ DEBUG_SAMPLE_SIZE = 2000
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training customer's latest date, number of statements and outcome from the label file, if it has one."""
-    labels = read_labels(spark, inputs.label_file(spark, data_dir, new_folder(spark, "labels")))
+    labels = read_labels(spark, inputs.label_file(spark, data_dir, new_folder(spark, "labels")), line_breaks=True)
     customers = summaries.calendar_profile(inputs.valid(spark, data_dir, "train"))
     return features.attach_labels(customers.select(CUSTOMER, DATE, STATEMENT_COUNT), labels)
 

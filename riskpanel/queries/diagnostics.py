@@ -1,4 +1,4 @@
-"""Queries that tell whether the models can be trusted on the test customers, and whether blending them can help."""
+"""Queries that tell which attributes are worth keeping, whether the models can be trusted, and if blending helps."""
 
 from __future__ import annotations
 
@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.operators import diagnostics
 from riskpanel.operators.blending import SUBMISSION_BLEND
+from riskpanel.operators.redundancy import attribute_pairs
+from riskpanel.operators.statements import valid_statements
 from riskpanel.queries import inputs
+from riskpanel.sources.deliveries import adopted
+from riskpanel.sources.tables import read_table
 from riskpanel.spec import CARD_STATEMENTS, MODEL
 
 
+def redundant_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every two numeric attributes of the delivered statements are equal, and how closely they correlate."""
+    delivered, spec = adopted(read_table(spark, data_dir, "raw_statements"))
+    return attribute_pairs(valid_statements(delivered), spec.numeric + spec.redundant)
+
+
 def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric attribute's distribution has moved from the training to the test statements."""
     train, test = inputs.valid(spark, data_dir, "train"), inputs.valid(spark, data_dir, "test")

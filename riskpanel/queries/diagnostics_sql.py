@@ -2,9 +2,22 @@
 
 from riskpanel.queries.blending_sql import PANEL
 from riskpanel.queries.evaluation_sql import USABLE, ranking
-from riskpanel.queries.inputs_sql import denoised, long_form, valid
+from riskpanel.queries.inputs_sql import DELIVERED, denoised, every_attribute, finite, long_form, valid
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
+REDUNDANT_ATTRIBUTES = f"""
+WITH cells AS MATERIALIZED (
+    SELECT load_seq, attribute, {finite("raw")} AS x
+    FROM {every_attribute(valid(DELIVERED), "load_seq, customer_id, s_2, place, n", SPEC.categorical)}
+)
+SELECT a.attribute AS attribute_a, b.attribute AS attribute_b, count(a.x + b.x) AS both_present,
+       count(*) FILTER ((a.x IS NULL) <> (b.x IS NULL)) AS one_present, count(*) FILTER (a.x = b.x) AS equal_values,
+       CASE WHEN min(a.x + 0 * b.x) < max(a.x + 0 * b.x) AND min(b.x + 0 * a.x) < max(b.x + 0 * a.x)
+            THEN corr(a.x, b.x) END AS correlation
+FROM cells a JOIN cells b ON a.load_seq = b.load_seq AND a.attribute < b.attribute
+GROUP BY a.attribute, b.attribute
+"""
+
 ATTRIBUTE_DRIFT = f"""
 WITH cells AS (
     SELECT true AS in_train, attribute, x FROM {long_form(valid("train_statements"), SPEC.numeric, denoised)}

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from riskpanel.queries.histories_sql import calendar, measured, payment_position
-from riskpanel.queries.inputs_sql import Clean, denoised, halved, valid
+from riskpanel.queries.histories_sql import calendar, measured, measured_cells, payment_position
+from riskpanel.queries.inputs_sql import DELIVERED, Clean, denoised, every_attribute, halved, valid
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 # The attributes that have a feature of each measure.
@@ -51,20 +51,42 @@ def feature_values(table: str) -> str:
     )"""
 
 
+def _shown_features() -> str:
+    """The features in a row per attribute. A further attribute has those of a numeric one outside the families."""
+    is_further = f"NOT {_among(SPEC.attributes)}"
+    shown = (
+        f"CASE WHEN {_among(has)} OR {is_further} AND {SPEC.other_numeric[0] in has} THEN x_{name} END AS x_{name}"
+        for name, has in _MEASURED.items()
+    )
+    return f"""
+        {", ".join(_PER_CUSTOMER)},
+        CASE WHEN NOT {_among(SPEC.categorical)} THEN latest END AS latest_value,
+        CASE WHEN {_among(SPEC.categorical)} THEN latest::INT END AS latest_code,
+        {", ".join(shown)}
+    """
+
+
 def _feature_table(dataset: str, clean: Clean = denoised) -> str:
     table = f"{dataset}_statements"
     return f"""
         SELECT '{dataset}' AS dataset, customer_id, attribute, s_2, cid,
-               {"target" if dataset == "train" else "NULL"}::TINYINT AS target, {", ".join(_PER_CUSTOMER)},
-               CASE WHEN {_among(SPEC.numeric)} THEN latest END AS latest_value,
-               CASE WHEN {_among(SPEC.categorical)} THEN latest::INT END AS latest_code,
-               {", ".join(f"CASE WHEN {_among(has)} THEN x_{name} END AS x_{name}" for name, has in _MEASURED.items())}
+               {"target" if dataset == "train" else "NULL"}::TINYINT AS target, {_shown_features()}
         FROM {_per_attribute(table, clean)}
         JOIN {_per_customer(table, clean)} USING (customer_id)
         LEFT JOIN train_labels USING (customer_id)
     """
 
 
+def delivered_feature_table() -> str:
+    """The features of the delivered statements over all their attributes, in a row per customer and attribute."""
+    cells = every_attribute(valid(DELIVERED), "load_seq, customer_id, s_2, place, n", SPEC.redundant)
+    cleaned = f"(SELECT *, CASE WHEN {_among(SPEC.categorical)} THEN raw ELSE {denoised('raw')} END AS x FROM {cells})"
+    return f"""
+        SELECT customer_id, attribute, s_2, {_shown_features()}
+        FROM {measured_cells(cleaned)} JOIN {_per_customer(DELIVERED)} USING (customer_id)
+    """
+
+
 def _matrix_report(dataset: str) -> str:
     return f"""
         SELECT '{dataset}' AS dataset, feature, CASE WHEN whole THEN 'int' ELSE 'float' END AS stored_type,

@@ -10,6 +10,11 @@ from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 def measured(table: str, attributes: Sequence[str], clean: Clean = finite) -> str:
     """Every measure of the attributes, per customer and attribute."""
+    return measured_cells(long_form(valid(table), attributes, clean))
+
+
+def measured_cells(cells: str) -> str:
+    """The same from a row per valid statement and ``attribute`` with its value ``x``."""
     return f"""(
         SELECT *,
                latest - back1 AS x_diff1, latest - back2 AS x_diff2,
@@ -28,7 +33,7 @@ def measured(table: str, attributes: Sequence[str], clean: Clean = finite) -> st
                    max(x) FILTER (place = n - 1) AS back1,
                    max(x) FILTER (place = n - 2) AS back2,
                    max(x) FILTER (n > 2 AND place - 1 = (n + 1) // 2) AS x_mid
-            FROM {long_form(valid(table), attributes, clean)}
+            FROM {cells}
             GROUP BY customer_id, attribute
         )
     )"""

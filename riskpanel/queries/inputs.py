@@ -69,7 +69,7 @@ def label_file(spark: SparkSession, data_dir: str, folder: str) -> str:
 def statement_inputs(spark: SparkSession, data_dir: str, folder: str) -> StatementInputs:
     """The inputs of the feature job, with the labels exported into the folder."""
     train, test = statements_path(data_dir, "train"), statements_path(data_dir, "test")
-    return StatementInputs(train, test, label_file(spark, data_dir, folder))
+    return StatementInputs(train, test, label_file(spark, data_dir, folder), line_breaks=True)
 
 
 def prediction_files(

@@ -17,6 +17,13 @@ STATEMENT_DATE = (
     "CASE WHEN regexp_full_match(s_2, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND s_2 >= '0001' THEN TRY_CAST(s_2 AS DATE) END"
 )
 
+# Delivered statements, numbered by their position in the files.
+DELIVERED = """(
+    SELECT row_number() OVER (ORDER BY file_name, line_id) - 1 AS load_seq, customer_ID AS customer_id, S_2 AS s_2,
+           * EXCLUDE (file_name, line_id, customer_ID, S_2)
+    FROM raw_statements
+)"""
+
 
 def finite(value: str) -> str:
     """The value as a double, or null where it is NaN or infinite."""
@@ -55,6 +62,15 @@ def long_form(rows: str, attributes: Sequence[str], clean: Clean = finite) -> st
     )"""
 
 
+def every_attribute(rows: str, keys: str, without: Sequence[str] = ()) -> str:
+    """A row per statement and column other than the ``keys``: the lower-case ``attribute`` and its ``raw`` value."""
+    return f"""(
+        SELECT * REPLACE (lower(attribute) AS attribute)
+        FROM (SELECT {keys}, COLUMNS(* EXCLUDE ({", ".join([keys, *without])}))::DOUBLE FROM {rows})
+        UNPIVOT INCLUDE NULLS (raw FOR attribute IN (COLUMNS(* EXCLUDE ({keys}))))
+    )"""
+
+
 def total(attributes: Sequence[str], clean: Clean = finite) -> str:
     """The sum of a statement's attributes, missing ones counting as zero."""
     return "(" + " + ".join(f"coalesce({clean(name)}, 0)" for name in attributes) + ")"

@@ -10,18 +10,31 @@ from pyspark.sql import functions as F
 from riskpanel.functions.dates import calendar_parts, strict_date
 from riskpanel.functions.numbers import denoised, finite_double, half_precision, is_finite
 from riskpanel.operators import statements, summaries
-from riskpanel.operators.layouts import VALUE, attribute_name, attribute_values
+from riskpanel.operators.layouts import VALUE, attribute_name, attribute_values, pack, unpack
 from riskpanel.operators.measures import POSITION
 from riskpanel.operators.statements import STATUS, VALID, named
 from riskpanel.plans import intake
 from riskpanel.plans.feature_tables import DATASETS
 from riskpanel.queries import inputs
 from riskpanel.session import concurrently
+from riskpanel.sources.deliveries import write_statement_files
+from riskpanel.sources.tables import read_table
 from riskpanel.spec import CUSTOMER, DATASET, DATE, SEQUENCE, STATEMENT_COUNT
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 from riskpanel.workspace import new_folder
 
 
+def import_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the files that ``raw_statements`` lists, and show the stored table with a row per attribute."""
+    folder = new_folder(spark, "import")
+    write_statement_files(read_table(spark, data_dir, "raw_statements"), f"{folder}/delivered")
+    table = intake.import_statements(spark, f"{folder}/delivered", f"{folder}/statements")
+    spec = SPEC.fitted_to(table.columns)
+    cells = unpack(pack(table, spec.numeric, spec.categorical), len(spec.numeric))
+    number = F.col(VALUE).cast("float").alias("numeric_value")
+    return cells.select(SEQUENCE, attribute_name(spec.attributes), CUSTOMER, DATE, number, "code")
+
+
 def load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid statements apart from rejected ones, and list each with its status and number of missing values."""
     folder = new_folder(spark, "statements")

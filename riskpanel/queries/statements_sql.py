@@ -1,9 +1,11 @@
 """The results of :mod:`riskpanel.queries.statements` in DuckDB SQL."""
 
 from riskpanel.queries.inputs_sql import (
+    DELIVERED,
     STATEMENT_DATE,
     after_pay,
     denoised,
+    every_attribute,
     finite,
     halved,
     long_form,
@@ -55,3 +57,10 @@ WHERE n > 2
 STATEMENT_ROW_NUMBERS = """
 SELECT load_seq, customer_id, row_number() OVER (ORDER BY load_seq) - 1 AS row_id FROM train_statements
 """
+
+IMPORT_STATEMENTS = f"""
+SELECT load_seq, attribute, customer_id, s_2,
+       CASE WHEN attribute NOT IN {SPEC.categorical} THEN {finite("raw")}::FLOAT END AS numeric_value,
+       CASE WHEN attribute IN {SPEC.categorical} THEN raw::INT END AS code
+FROM {every_attribute(DELIVERED, "load_seq, customer_id, s_2", SPEC.redundant)}
+"""

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.models.ensembles import MODEL_KIND
 from riskpanel.operators.curves import RUN
+from riskpanel.operators.features import FeatureSet, features_by_attribute
 from riskpanel.operators.latest import latest_values, recent_changes
 from riskpanel.operators.statements import after_pay_differences, payment_gaps
 from riskpanel.plans.scoring import load_ensembles
 from riskpanel.queries import inputs
+from riskpanel.sources.deliveries import adopted
 from riskpanel.sources.tables import read_table
 from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, FOLD, MODEL, PREDICTION, SEQUENCE, STATEMENT_COUNT
 from riskpanel.spec import CARD_STATEMENTS as SPEC
@@ -28,6 +30,13 @@ def stream_statement_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{setup.output}/statements").select(SEQUENCE, CUSTOMER, DATE, *comparisons)
 
 
+def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of the delivered statements, kept current as they arrive, with a row per attribute."""
+    setup = _replay(spark, data_dir, "raw_statements", statements.track_feature_table)
+    _, spec = adopted(read_table(spark, data_dir, "raw_statements"))
+    return features_by_attribute(setup.table(spark, [CUSTOMER]).read(), FeatureSet.full(spec))
+
+
 def stream_latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribute of each training customer's latest statement, kept current through late arrivals."""
     setup = _replay(spark, data_dir, "train_statements", statements.track_latest_statements)

@@ -3,12 +3,15 @@
 from riskpanel.queries.blending_sql import FINAL_BLEND
 from riskpanel.queries.curves_sql import LOGGED_SCORES, SELECT_CHECKPOINTS
 from riskpanel.queries.evaluation_sql import ROW_LOG_LOSS
+from riskpanel.queries.features_sql import delivered_feature_table
 from riskpanel.queries.histories_sql import LATEST_VALUES, calendar, measured
 from riskpanel.queries.inputs_sql import after_pay, denoised, payment_gaps, valid
 from riskpanel.queries.prediction_files_sql import ALIGN_PREDICTIONS
 from riskpanel.queries.saved_models_sql import SCORE_SAVED_MODELS
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
+STREAM_FEATURE_TABLE = delivered_feature_table()
+
 STREAM_STATEMENT_INTAKE = f"""
 SELECT load_seq, customer_id, s_2, {payment_gaps(denoised)}, {after_pay(denoised)} FROM {valid("test_statements")}
 """

@@ -28,10 +28,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a folder lies at the path."""
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
     system, location = resolve(spark, path)
-    return system.isDirectory(location)
+    system.mkdirs(location)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in a folder."""
+    system, location = resolve(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from riskpanel.sources.keyed_table import KeyedTable
 
@@ -31,7 +32,7 @@ class StreamSetup:
     interval: str | None = None
     max_bytes_per_batch: int = 1 << 40
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The rows of arriving files."""
         reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(self.inbox, recursiveFileLookup=True)

@@ -1,4 +1,4 @@
-"""Streaming jobs on arriving statements. Each starts its queries and returns them."""
+"""Streaming jobs on arriving statements, over every attribute that those carry. Each starts and returns its queries."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskpanel.functions.numbers import denoised, widened
 from riskpanel.models.ensembles import MODEL_KIND, Ensembles
 from riskpanel.operators import measures
-from riskpanel.operators.features import FeatureSet
+from riskpanel.operators.features import ALL_BLOCKS, FeatureSet, FeatureSwitches, build_features
 from riskpanel.operators.latest import gather_recent
 from riskpanel.operators.layouts import CODES, NUMBERS, attribute_name, pack
 from riskpanel.operators.matrix import feature_array
@@ -26,9 +26,12 @@ from riskpanel.operators.statements import (
     valid_statements,
 )
 from riskpanel.operators.summaries import CALENDAR_FEATURES, take_measures
-from riskpanel.sources.tables import statement_schema
+from riskpanel.sources.keyed_table import KeyedTable
+from riskpanel.sources.tables import store
 from riskpanel.spec import ATTRIBUTE, CARD_STATEMENTS, CUSTOMER, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
+from riskpanel.streaming.inbox import StatementInbox
 from riskpanel.streaming.runtime import StreamSetup
+from riskpanel.workspace import checkpointed
 
 # Date and arrival number in one number that sorts like the pair. A struct would force a sort-based aggregation.
 _HISTORY_ORDER = f"CAST(unix_date({DATE}) * {2**64}BD + {SEQUENCE} AS decimal(30, 0)) AS history_order"
@@ -44,23 +47,54 @@ _PROGRESS = (
 def take_in_statements(
     spark: SparkSession, setup: StreamSetup, spec: PanelSpec = CARD_STATEMENTS
 ) -> list[StreamingQuery]:
-    """Append each statement once: to ``statements``, denoised and with payment comparisons, or to ``quarantine``."""
-    arriving = setup.read(spark, statement_schema(spec))
+    """Append each statement once: to ``statements``, denoised and with payment comparisons, or to ``quarantine``.
+
+    Files are checked at every start. While the job runs at intervals, its first query fails on one that differs.
+    """
+    inbox = StatementInbox(spark, setup, spec)
+    arriving, spec = inbox.statements, inbox.spec
     comparisons = payment_gaps(spec, widened) | after_pay_differences(spec, widened)
     outputs = {
         "statements": clean_numbers(valid_statements(arriving), spec, denoised).selectExpr("*", *named(comparisons)),
         "quarantine": rejected_statements(arriving),
     }
-    return [setup.writer(rows, name).start(f"{setup.output}/{name}", "parquet") for name, rows in outputs.items()]
+    watch = setup.writer(arriving, "watch").foreachBatch(lambda batch, batch_id: inbox.check_new_files())
+    sinks = (setup.writer(rows, name).start(f"{setup.output}/{name}", "parquet") for name, rows in outputs.items())
+    return [watch.start(), *sinks] if setup.interval else list(sinks)
+
+
+def track_feature_table(
+    spark: SparkSession, setup: StreamSetup, spec: PanelSpec = CARD_STATEMENTS, switches: FeatureSwitches = ALL_BLOCKS
+) -> list[StreamingQuery]:
+    """Keep the whole feature table equal to a rebuild from all valid statements; the others go to ``quarantine``.
+
+    A late statement can shift the middle and the differences, so the job also stores the ``statements`` by customer,
+    and recomputes the customers of each batch from their whole history. Every step of a batch counts once.
+    """
+    inbox = StatementInbox(spark, setup, spec)
+    features, table = FeatureSet.full(inbox.spec, switches), setup.table(spark, [CUSTOMER])
+    history = KeyedTable(spark, f"{setup.output}/statements", [CUSTOMER, SEQUENCE], bucket_by=[CUSTOMER])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if table.has_applied("batch", batch_id):
+            return
+        inbox.check_new_files()
+        store(rejected_statements(batch), f"{setup.output}/quarantine/batch={batch_id}")
+        history.upsert(valid_statements(batch), "batch", batch_id)
+        affected = checkpointed(history.rows_for(valid_statements(batch)))
+        table.upsert(build_features(affected, features), "batch", batch_id)
+
+    return [setup.writer(inbox.statements, "current").foreachBatch(apply).start()]
 
 
 def track_latest_statements(
     spark: SparkSession, setup: StreamSetup, spec: PanelSpec = CARD_STATEMENTS
 ) -> list[StreamingQuery]:
     """Keep each customer's latest statement, packed. One with an older date never displaces it."""
-    packed = pack(_valid(spark, setup, spec), spec.numeric, spec.categorical)
+    inbox = StatementInbox(spark, setup, spec)
+    packed = pack(inbox.valid(), inbox.spec.numeric, inbox.spec.categorical)
     latest = F.max_by(F.struct(DATE, SEQUENCE, NUMBERS, CODES), F.struct(DATE, SEQUENCE)).alias("latest")
-    return [setup.upsert(packed.groupBy(CUSTOMER).agg(latest).select(CUSTOMER, "latest.*"), [CUSTOMER])]
+    return [inbox.upsert(packed.groupBy(CUSTOMER).agg(latest).select(CUSTOMER, "latest.*"), [CUSTOMER])]
 
 
 def track_history_statistics(
@@ -69,8 +103,10 @@ def track_history_statistics(
     """Keep the count, mean, extremes and deviation of every numeric attribute of each customer."""
     statistics = {"value_count": measures.COUNT} | {f"{m.name}_value": m for m in measures.STATISTICS}
     renamed = [replace(measure, name=name) for name, measure in statistics.items()]
-    running = take_measures(pack(_valid(spark, setup, spec), spec.numeric), renamed, len(spec.numeric))
-    return [setup.upsert(running.select(CUSTOMER, attribute_name(spec.numeric), *statistics), [CUSTOMER, ATTRIBUTE])]
+    inbox = StatementInbox(spark, setup, spec)
+    numeric = inbox.spec.numeric
+    running = take_measures(pack(inbox.valid(), numeric), renamed, len(numeric))
+    return [inbox.upsert(running.select(CUSTOMER, attribute_name(numeric), *statistics), [CUSTOMER, ATTRIBUTE])]
 
 
 def track_recent_statements(
@@ -87,7 +123,8 @@ def track_recent_statements(
             batch = batch.unionByName(table.rows_for(batch).select(CUSTOMER, F.inline("recent")))
         return gather_recent(batch, max(periods) + 1)
 
-    return [setup.upsert(pack(_valid(spark, setup, spec), spec.families).drop(CODES), [CUSTOMER], merged_with_stored)]
+    inbox = StatementInbox(spark, setup, spec)
+    return [inbox.upsert(pack(inbox.valid(), spec.families).drop(CODES), [CUSTOMER], merged_with_stored)]
 
 
 def rescore_customers(
@@ -98,7 +135,8 @@ def rescore_customers(
     The state holds running measures, so no history is read twice. Models may use latest values, counts, means,
     extremes and deviations; one that needs more of the history is refused.
     """
-    features = FeatureSet.by_name(spec, ensembles.features)
+    inbox = StatementInbox(spark, setup, spec)
+    features = FeatureSet.by_name(inbox.spec, ensembles.features, ensembles.half_precision)
     running_measures = [m for m in features.measures if not m.ordered and m != measures.DISTINCT]
     unsupported = [
         feature.name
@@ -108,7 +146,7 @@ def rescore_customers(
     if unsupported:
         raise ValueError(f"these features cannot be kept up incrementally: {', '.join(unsupported)}")
 
-    packed = pack(_valid(spark, setup, spec), spec.numeric, spec.categorical)
+    packed = features.pack(inbox.valid())
     running = features.measure(packed.selectExpr("*", _HISTORY_ORDER), [*_PROGRESS, *running_measures])
 
     def scored(changed: DataFrame) -> DataFrame:
@@ -117,8 +155,4 @@ def rescore_customers(
         inputs = feature_array(features.expressions().values(), "double")
         return ensembles.mean_predictions(profiles.selectExpr(CUSTOMER, DATE, STATEMENT_COUNT, inputs))
 
-    return [setup.upsert(running, [CUSTOMER, MODEL_KIND], scored)]
-
-
-def _valid(spark: SparkSession, setup: StreamSetup, spec: PanelSpec) -> DataFrame:
-    return valid_statements(setup.read(spark, statement_schema(spec)))
+    return [inbox.upsert(running, [CUSTOMER, MODEL_KIND], scored)]

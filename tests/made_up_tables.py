@@ -49,7 +49,16 @@ _STATEMENT_COLUMNS = " ".join(
         *(f"{name}:int" for name in SPEC.categorical),
     ]
 )
+_DELIVERED_COLUMNS = " ".join(
+    [
+        "line_id:long file_name:text customer_ID:text S_2:text",
+        *(f"{name.upper()}:float" for name in SPEC.numeric + SPEC.redundant),
+        *(f"{name.upper()}:byte" for name in SPEC.categorical),
+        "R_1:float R_2:byte R_3:float R_4:float",
+    ]
+)
 COLUMNS = {
+    "raw_statements": _DELIVERED_COLUMNS,
     "train_statements": _STATEMENT_COLUMNS,
     "test_statements": _STATEMENT_COLUMNS,
     "train_labels": "customer_id:text target:long",
@@ -92,6 +101,7 @@ def write_all(folder: Path) -> str:
         "training_log": _training_log(chance),
         "fold_models": models,
         "tree_nodes": [node for model in models for no in range(11) for node in _tree(chance, *model[:2], no)],
+        "raw_statements": _delivered(chance, test),
     }
     for name, rows in tables.items():
         write_table(folder, name, chance.sample(rows, len(rows)))
@@ -137,6 +147,15 @@ def _statements(chance: random.Random, defaults: dict[str, bool], codes: list[in
     return [(2**45 * (no - 50), night + dt.timedelta(no * 72 // len(rows)), *row) for no, row in enumerate(rows)]
 
 
+def _delivered(chance: random.Random, defaults: dict[str, bool]) -> list[tuple]:
+    """Statements in oddly named files, with further attributes: a copy of ``p_2``, a flag, a rare and an empty one."""
+    files = ["a", "a.b", "a/b", "B", "é *", "", "large", "large", "large"]
+    return [
+        (line, chance.choice(files), *row, row[2], chance.choice([-128, 0, 1, None]), row[3] if no < 3 else None, None)
+        for no, (line, _, *row) in enumerate(_statements(chance, defaults, codes=[-1, 0, 1, 127]))
+    ]
+
+
 def _score(chance: random.Random, model: str, bad: bool = False) -> float | None:
     """Scores are multiples of a power of two, so that their blends tie in the same way however they are added."""
     if chance.random() < 0.08:

@@ -1,5 +1,7 @@
 """The jobs as a user starts them, each reading what an earlier one wrote."""
 
+from dataclasses import replace
+
 import pytest
 
 from riskpanel.cli import main
@@ -7,12 +9,13 @@ from riskpanel.plans import full_run
 from riskpanel.queries import blending_sql, inputs, streams_sql
 from riskpanel.sources.csv_files import read_predictions
 from riskpanel.sources.keyed_table import KeyedTable
+from riskpanel.spec import PanelSpec
 from tests.comparison import assert_same_table, run_sql
 from tests.made_up_tables import MODELS
 
 
 def _scores(spark, path):
-    return read_predictions(spark, str(path)).drop("line_id").toArrow()
+    return read_predictions(spark, str(path), line_breaks=True).drop("line_id").toArrow()
 
 
 def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(spark, odd_dir, tmp_path, monkeypatch):
@@ -21,7 +24,7 @@ def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(
     command = (
         f"run --train {sources.train} --test {sources.test} --labels {sources.labels} --template {template} "
         f"--output {tmp_path}/run --recipes numeric --rounds 1 --without lag middle category "
-        f"--file model_d={outside['model_d']} --base model_c --stage model_d=0.25"
+        f"--file model_d={outside['model_d']} --base model_c --stage model_d=0.25 --line-breaks"
     ).split()
 
     def write_half_and_stop(spark, feature_path, model_dir, output_path):
@@ -38,7 +41,7 @@ def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(
     before = finished_files()
     main(command)
     assert finished_files() == before
-    submitted = read_predictions(spark, f"{tmp_path}/run/submission.csv").orderBy("line_id").collect()
+    submitted = read_predictions(spark, f"{tmp_path}/run/submission.csv", line_breaks=True).orderBy("line_id").collect()
     listed = inputs.template(spark, odd_dir).orderBy("line_id").collect()
     assert [row.customer_id for row in submitted] == [row.customer_id for row in listed]
 
@@ -47,7 +50,51 @@ def test_a_stopped_run_goes_on_where_it_was_and_its_models_score_raw_statements(
     assert_same_table(from_statements, _scores(spark, tmp_path / "run" / "predictions" / "numeric.csv"))
 
 
-@pytest.mark.parametrize(("recipes", "complaint"), [("numeric", "model_a"), ("categorical dropout", "of its own")])
+def test_a_further_attribute_and_half_precision_hold_from_import_to_every_way_of_scoring(spark, odd_dir, tmp_path):
+    delivered = inputs.delivered(spark, odd_dir, "train").join(inputs.labels(spark, odd_dir), "customer_id")
+    # At half precision both 4099 and 4100 are 4100, which becomes the threshold between the two outcomes.
+    telling = delivered.selectExpr("* EXCEPT (load_seq, loaded_at, target)", "float(4096 + 3 * target) AS R_1")
+    telling.write.parquet(f"{tmp_path}/delivered")
+    labels, statements = inputs.label_file(spark, odd_dir, str(tmp_path)), f"{tmp_path}/statements"
+    features = f"features --train {statements} --test {statements} --labels {labels} --line-breaks --without lag middle"
+    predict = f"predict --features {tmp_path}/features/test --models {tmp_path}/models --output {tmp_path}/predicted"
+    for command in (
+        f"import --source {tmp_path}/delivered --output {statements}",
+        f"{features} --output {tmp_path}/features --half-precision",
+    ):
+        main(command.split())
+    stored = spark.read.parquet(f"{tmp_path}/features/train")
+    stored.select("customer_id", "target", "r_1_max", "b_38").write.parquet(f"{tmp_path}/few")
+    for command in (
+        f"train --features {tmp_path}/few --models {tmp_path}/models --recipe numeric --rounds 4 --folds 2 --bins 16",
+        predict,
+        f"score --statements {statements} --models {tmp_path}/models --output {tmp_path}/scored",
+        f"stream score --inbox {statements} --against {tmp_path}/models --output {tmp_path}/stream",
+        f"explain --statements {statements} --models {tmp_path}/models --output {tmp_path}/explained",
+    ):
+        main(command.split())
+
+    assert not spark.read.parquet(f"{tmp_path}/explained").where("feature = 'r_1_max' AND contribution > 0").isEmpty()
+    streamed = KeyedTable(spark, f"{tmp_path}/stream/current", ["customer_id", "model_kind"]).read(["prediction"])
+    for scores in (_scores(spark, tmp_path / "scored" / "model_name=numeric"), streamed.drop("model_kind").toArrow()):
+        assert_same_table(scores, _scores(spark, tmp_path / "predicted"))
+    stored.select("customer_id", "r_1_max", "b_38").withMetadata("customer_id", {}).write.parquet(f"{tmp_path}/full")
+    with pytest.raises(ValueError, match="differ in precision"):
+        main([*predict.split(), "--features", f"{tmp_path}/full"])
+
+
+def test_a_test_table_that_lacks_a_feature_is_refused_before_any_training(spark, odd_dir, tmp_path):
+    for dataset, attributes in {"train": ["p_2", "p_3"], "test": ["p_2"]}.items():
+        narrow = inputs.delivered(spark, odd_dir, dataset).select("load_seq", "customer_id", "s_2", *attributes)
+        narrow.write.parquet(f"{tmp_path}/{dataset}")
+    paths = {dataset: f"{tmp_path}/{dataset}" for dataset in ("train", "test")}
+    sources = replace(inputs.statement_inputs(spark, odd_dir, str(tmp_path)), **paths, spec=PanelSpec())
+    with pytest.raises(ValueError, match="features differ in: p_3"):
+        full_run.statements_to_submission(spark, sources, "template", dict.fromkeys(MODELS), f"{tmp_path}/run")
+    assert not (tmp_path / "run" / "models").exists()
+
+
+@pytest.mark.parametrize(("recipes", "complaint"), [("numeric", "model_a"), ("numeric numeric", "of its own")])
 def test_a_run_that_could_not_be_blended_is_refused_before_it_trains(spark, tmp_path, recipes, complaint):
     with pytest.raises(ValueError, match=complaint):
         main(f"run --train a --test b --labels c --template d --output {tmp_path} --recipes {recipes}".split())
@@ -57,7 +104,7 @@ def test_a_run_that_could_not_be_blended_is_refused_before_it_trains(spark, tmp_
 def test_blend_defaults_to_the_standard_weights(spark, odd_dir, tmp_path):
     template, paths = inputs.prediction_files(spark, odd_dir, str(tmp_path), MODELS)
     files = [f"--file={model}={path}" for model, path in paths.items()]
-    main(["blend", "--template", template, "--output", f"{tmp_path}/out", *files])
+    main(["blend", "--template", template, "--output", f"{tmp_path}/out", "--line-breaks", *files])
     assert_same_table(_scores(spark, tmp_path / "out"), run_sql(blending_sql.BLEND_SUBMISSION, odd_dir))
 
 
@@ -67,6 +114,6 @@ def test_a_stream_takes_what_has_arrived_and_ends(spark, odd_dir, tmp_path):
     command = f"stream blend --inbox {tmp_path}/inbox --output {tmp_path}/out".split()
     with pytest.raises(SystemExit, match="--against"):
         main(command)
-    main([*command, "--against", template])
+    main([*command, "--against", template, "--line-breaks"])
     stored = KeyedTable(spark, f"{tmp_path}/out/current", ["customer_id"]).read()
     assert_same_table(stored.toArrow(), run_sql(streams_sql.STREAM_BLEND, odd_dir))

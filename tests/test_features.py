@@ -112,13 +112,26 @@ def test_matrix_is_narrow_and_complete_and_the_report_describes_it(table):
     matrix = model_matrix(labelled)
     before, after = labelled.toArrow(), matrix.toArrow()
     assert after["target"].null_count == 5
-    report = imputation_report(labelled).collect()
+    report = imputation_report(labelled, matrix).collect()
     assert sorted(row.feature for row in report) == sorted(FeatureSet.full(SPEC).names)
     for name, *described in report:
         values = after[name].to_pylist()
         assert described == [dict(matrix.dtypes)[name], 5, before[name].null_count, min(values), max(values)]
 
 
+def test_the_least_code_is_narrowed_and_the_report_shows_what_was_stored(spark):
+    table = spark.sql("SELECT 'a' AS customer_id, -2147483648 AS code")
+    assert model_matrix(table).first().code == -(2**31)
+    badly_written = model_matrix(table.union(table)).withColumn("code", F.lit(7.0))
+    assert imputation_report(table, badly_written).collect() == [("code", "double", 2, 0, 7, 7)]
+
+
+@pytest.mark.parametrize("names", [["x_diff2", "cat_nunique"], ["cat_nunique"], ["s_2_count"], ["p_per_x"]])
+def test_features_chosen_by_name_have_the_same_values(statements, names):
+    chosen = build_features(statements, FeatureSet.by_name(SPEC, names)).toArrow().sort_by("customer_id")
+    assert chosen.select(names).to_pydict() == {name: EXPECTED[name] for name in names}
+
+
 def test_tables_with_other_features_or_another_order_are_refused(table):
     with pytest.raises(ValueError, match="x_mid"):
         require_same_features(table, table.drop("x_mid"))

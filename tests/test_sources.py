@@ -17,9 +17,11 @@ from riskpanel.plans.submission import blend_files
 from riskpanel.queries.prediction_files_sql import UPSERT_MODEL_SCORES
 from riskpanel.sources.csv_files import read_predictions, write_predictions
 from riskpanel.sources.keyed_table import KeyedTable
+from riskpanel.sources.raw_lines import read_body_lines
+from riskpanel.sources.storage import exists
 from riskpanel.sources.tables import read_table, table_path
-from riskpanel.spec import CARD_STATEMENTS, MissingColumnsError
-from riskpanel.workspace import new_folder, shared_folder
+from riskpanel.spec import CARD_STATEMENTS, MissingColumnsError, PanelSpec
+from riskpanel.workspace import new_folder, scratch_folder, shared_folder
 from tests.comparison import assert_same_table, run_sql
 from tests.made_up_tables import ODD_IDS
 
@@ -43,8 +45,8 @@ def test_predictions_keep_ids_scores_and_order_through_csv(scattered_spark, tmp_
     rows = _rows(scattered_spark, customer_id=ids, prediction=scores, place=range(len(ids)))
     write_predictions(rows.limit(2), str(tmp_path / "scores"))
     write_predictions(rows.repartition(3), str(tmp_path / "scores"), order=["place"])
-    read_back = read_predictions(scattered_spark, str(tmp_path / "scores")).orderBy("line_id").drop("line_id")
-    assert read_back.collect() == list(zip(ids, scores))
+    read_back = read_predictions(scattered_spark, str(tmp_path / "scores"), line_breaks=True)
+    assert read_back.orderBy("line_id").drop("line_id").collect() == list(zip(ids, scores))
     assert {tuple(part[0]) for part in _csv_parts(tmp_path / "scores")} == {("customer_ID", "prediction")}
 
 
@@ -67,6 +69,25 @@ def test_line_order_holds_when_one_file_is_split_among_tasks(spark, tmp_path):
     assert rejected.isEmpty()
 
 
+def test_a_file_is_read_alike_by_its_own_path_and_by_its_folder(spark, tmp_path):
+    (tmp_path / "scores.csv").write_text('customer_ID,prediction\n"two\nlines",1\n' + "c,2\n" * 3000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    for path in (str(tmp_path), str(tmp_path / "scores.csv")):
+        assert read_predictions(session, path, line_breaks=True).first().customer_id == "two\nlines"
+        assert read_predictions(session, path).rdd.getNumPartitions() > 5
+
+
+def test_headers_go_and_bodies_stay_when_the_parallelism_changes_meanwhile(spark, tmp_path):
+    for no in range(8):
+        (tmp_path / f"{no}.csv").write_text("header\n" + f"line of {no}\n" * 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+    lines = read_body_lines(session, str(tmp_path))
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "8")
+    assert sorted(lines.collect()) == [(f"{no}.csv", f"line of {no}") for no in range(8) for _ in range(100)]
+
+
 def test_submission_follows_the_template_and_reports_faults(spark, tmp_path):
     files = {"template": "z,9\na,9\nm,9\n", "one": "a,0.1\nz,0.2\nm,0.3\na,0.5\n", "two": "z,1\nstranger,1\na,1.5\n"}
     for name, lines in files.items():
@@ -111,16 +132,27 @@ def test_a_file_without_a_role_is_refused_before_anything_is_written(spark, odd_
 
 def test_imported_statements_are_numbered_in_file_order_and_stored_in_it(scattered_spark, tmp_path):
     (tmp_path / "in").mkdir()
-    for name, ids in {"2.parquet": ["c", "a"], "1 %.parquet": ["z", "b", "y"]}.items():
-        pq.write_table(pa.table({"customer_ID": ids, "P_2": [0.5] * len(ids)}), tmp_path / "in" / name)
-    imported = intake.import_statements(scattered_spark, f"{tmp_path}/in", f"{tmp_path}/imported")
-    assert imported.columns == ["load_seq", "loaded_at", "customer_id", "p_2"]
+    for name, ids in {"1!.parquet": ["c", "a"], "1 %+[.parquet": ["z", "b", "y"]}.items():
+        rows = pa.table({"customer_ID": ids, "S_2": ids, "P_2": [0.5] * len(ids)})
+        pq.write_table(rows, tmp_path / "in" / name, row_group_size=2)
+    imported = intake.import_statements(scattered_spark, f"{tmp_path}/in", f"{tmp_path}/imported", PanelSpec())
+    assert imported.columns == ["load_seq", "loaded_at", "customer_id", "s_2", "p_2"]
+    assert sorted(imported.select("load_seq", "customer_id").collect()) == list(enumerate("zbyca"))
     intake.store_in_arrival_order(imported, f"{tmp_path}/ordered")
     stored = pa.concat_tables(map(pq.read_table, sorted((tmp_path / "ordered").glob("part-*"))))
     assert stored["customer_id"].to_pylist() == ["z", "b", "y", "c", "a"]
     assert stored.column_names == imported.columns
 
 
+@pytest.mark.parametrize("lacking", ["first", "second"])
+def test_an_import_is_refused_if_any_file_lacks_a_role(spark, tmp_path, lacking):
+    rows = pa.table({"customer_ID": ["a"], "S_2": ["b"], "P_2": [0.5]})
+    for name in ("first", "second"):
+        pq.write_table(rows.drop_columns(["P_2"] * (name == lacking)), tmp_path / f"{name}.parquet")
+    with pytest.raises(MissingColumnsError, match="p_2"):
+        intake.import_statements(spark, str(tmp_path), f"{tmp_path}/imported", PanelSpec(payment=("p_2",)))
+
+
 def test_score_deliveries_may_come_in_any_order_and_twice(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "test_scores")
     for part in (2, 0, 2, 1, 0):
@@ -137,6 +169,19 @@ def test_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_small_changes_leave_a_large_table_alone_and_lookups_reach_its_files(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_parts=2)
+    table.upsert(spark.range(50_000).selectExpr("id", "0 AS version"), "base")
+    base_files = set(table.read().inputFiles())
+    for no in range(1, 4):
+        table.upsert(spark.range(no, no + 2).selectExpr("id", f"{no} AS version"), f"change {no}")
+    assert base_files < set(table.read().inputFiles()) and table.read().count() == 50_000
+    looked_up = table.rows_for(spark.sql("SELECT explode(array(0, 2, 4, -1)) AS id"))
+    assert sorted(looked_up.collect()) == [(0, 0), (2, 2), (4, 3)]
+    looked_up.explain()
+    assert "PushedFilters: [In(_bucket" in capsys.readouterr().out
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(spark.range(3).selectExpr("id", "'old' AS state"), "first")
@@ -158,6 +203,13 @@ def test_only_earlier_outputs_are_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_scratch_folder_goes_when_its_job_ends(spark):
+    with scratch_folder(spark, "trial") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        assert exists(spark, folder)
+    assert not exists(spark, folder) and exists(spark, shared_folder(spark))
+
+
 def test_work_goes_to_the_folder_that_the_session_names():
     def session(master, settings):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

@@ -11,7 +11,7 @@ from riskpanel.plans.scoring import load_ensembles
 from riskpanel.queries import inputs, streams_sql
 from riskpanel.sources.keyed_table import KeyedTable
 from riskpanel.sources.tables import read_table
-from riskpanel.spec import CARD_STATEMENTS
+from riskpanel.spec import CARD_STATEMENTS, PanelSpec
 from riskpanel.streaming import scores, statements
 from riskpanel.streaming.replay import replay
 from riskpanel.streaming.runtime import StreamSetup
@@ -80,5 +80,34 @@ def test_intake_puts_each_statement_in_exactly_one_table(spark, odd_dir, tmp_pat
 
 def test_models_that_need_the_whole_history_are_refused(spark, odd_dir, tmp_path):
     ensembles = replace(load_ensembles(spark, odd_dir), features=("p_2_mean", "p_2_mid", "b_30_nunique", "s_2_wk_std"))
+    setup = StreamSetup(f"{tmp_path}/inbox", f"{tmp_path}/output")
+    inputs.delivered(spark, odd_dir, "test").write.parquet(setup.inbox)
     with pytest.raises(ValueError, match="incrementally: p_2_mid, b_30_nunique, s_2_wk_std"):
-        statements.rescore_customers(spark, StreamSetup(str(tmp_path), str(tmp_path)), ensembles)
+        statements.rescore_customers(spark, setup, ensembles)
+
+
+def test_a_further_attribute_is_carried_and_a_later_file_that_differs_is_refused(spark, odd_dir, tmp_path):
+    setup, delivered = StreamSetup(f"{tmp_path}/inbox", f"{tmp_path}/output"), inputs.delivered(spark, odd_dir, "test")
+    delivered.selectExpr("*", "0.126F AS R_1").write.parquet(f"{setup.inbox}/first")
+    _run(statements.take_in_statements, spark, setup)
+    assert spark.read.parquet(f"{setup.output}/statements").where("r_1 IS DISTINCT FROM 0.13F").isEmpty()
+    delivered.selectExpr("*", "0F AS R_1", "0F AS R_2").write.parquet(f"{setup.inbox}/second")
+    with pytest.raises(ValueError, match="differs from the other files in: r_2"):
+        _run(statements.take_in_statements, spark, setup)
+
+
+def test_the_feature_table_counts_a_batch_once_that_failed_halfway(spark, odd_dir, tmp_path, monkeypatch):
+    setup = StreamSetup(f"{tmp_path}/inbox", f"{tmp_path}/output")
+    job = partial(statements.track_feature_table, spec=PanelSpec(payment=("p_2",)))
+    delivered = read_table(spark, odd_dir, "raw_statements").select("line_id", "file_name", "customer_ID", "S_2", "P_2")
+
+    def fail(*_):
+        raise OSError("made-up outage")
+
+    delivered.write.parquet(f"{setup.inbox}/all")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up outage"):
+        patched.setattr(statements, "build_features", fail)
+        _run(job, spark, setup)
+    _run(job, spark, setup)
+    counted = setup.table(spark, ["customer_id"]).read(["s_2_count"]).groupBy().sum().first()[0]
+    assert counted + spark.read.parquet(f"{setup.output}/quarantine").count() == delivered.count()
