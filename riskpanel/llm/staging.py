@@ -1,4 +1,4 @@
-"""Tables in the shared folder that cut a job's lineage, so that a lost executor costs only its running tasks."""
+"""Tables in the shared folder that cut a job's lineage, so that no lost executor undoes the work before them."""
 
 from __future__ import annotations
 
