@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskpanel.llm.settings import standard_vocabulary, vocabulary_path
-from riskpanel.llm.tokenization import decode_documents, encode_documents
+from riskpanel.llm.tokenization import decode_documents, encode_documents, load_vocabulary
 from riskpanel.llm.unigram import DoubleArrayTrie, Vocabulary
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 
@@ -78,6 +79,21 @@ def test_the_ids_mean_the_same_to_the_sentencepiece_library(spark, vocabulary):
     assert library.id_to_piece(row.token_ids[0]) == "▁Hello" and row.n_byte_tokens == 6
 
 
+def test_a_unigram_model_is_applied_as_the_sentencepiece_library_applies_it(tmp_path):
+    protos = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
+    chance, model = random.Random(0), protos.ModelProto.FromString(Path(vocabulary_path()).read_bytes())
+    model.trainer_spec.model_type = protos.TrainerSpec.UNIGRAM
+    for piece in model.pieces:
+        piece.score = -chance.uniform(2, 12)
+    (tmp_path / "unigram.model").write_bytes(model.SerializeToString())
+
+    texts = ["Tab\tand 🦩, 漢字!", *(prose(chance, 8, lang) for lang in ("en", "de", "fr") * 30)]
+    encoded = load_vocabulary(f"{tmp_path}/unigram.model").encode(pa.array(texts)).to_pylist()
+    expected = sentencepiece.SentencePieceProcessor(model_file=f"{tmp_path}/unigram.model").encode(texts)
+    # The same pieces in another order tie exactly, and rounding decides between them.
+    assert list(map(sorted, encoded)) == list(map(sorted, expected))
+
+
 def test_broken_ids_decode_to_what_can_be_read(spark):
     encoded = spark.sql("VALUES (1, array(0, 258, -1, NULL, 9999, 196, 259)), (2, NULL) AS t(doc_id, token_ids)")
     assert sorted(decode_documents(encoded, SMALL).collect()) == [(1, "a\ufffdb"), (2, "")]
