@@ -14,11 +14,12 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from riskpanel.llm.documents import DOC_ID, TEXT, doc_id, whole_text
 from riskpanel.llm.words import as_strings, raw_bytes
+from riskpanel.session import shuffle_partitions
 
 BLOCK = "block"
 BLOCK_BYTES = 4 << 20
@@ -26,7 +27,8 @@ BLOCK_BYTES = 4 << 20
 # Marks are the rows of a matrix of bytes; a grade is a byte that says what matters about a mark's total.
 Grader = Callable[[np.ndarray], np.ndarray]
 
-_BLOCKS_PER_SHARD = 3
+_BLOCKS_PER_SHARD = 2
+_MAX_BLOCKS_PER_TASK = 32
 _BYTES_PER_ROW = 64
 
 
@@ -44,13 +46,19 @@ class Blocks:
         texts = docs.select(doc_id(), whole_text())
         size = texts.agg(F.sum(F.octet_length(TEXT) + _BYTES_PER_ROW)).first()[0] or 1
         count = max(ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        return cls(texts.select(F.pmod(F.xxhash64(DOC_ID, TEXT), F.lit(count)).alias(BLOCK), "*"), count, size)
+        block = F.pmod(F.xxhash64(DOC_ID, TEXT), F.lit(count)).cast("int")
+        return cls(texts.select(block.alias(BLOCK), "*"), count, size)
 
     @property
     def mark_bytes(self) -> int:
         """A width at which under one in a thousand different n-grams of the corpus shares its mark with another."""
         return min(8, max(4, ceil(self.corpus_bytes.bit_length() / 8) + 1))
 
+    def grouped(self, rows: DataFrame, number: str = BLOCK) -> GroupedData:
+        """Group by block or shard. They are dealt out in turn, as hashing so few per task would load tasks unevenly."""
+        tasks = max(shuffle_partitions(rows.sparkSession), ceil(self.count / _MAX_BLOCKS_PER_TASK))
+        return rows.repartitionById(tasks, number).groupBy(number)
+
     def apply_with_totals(
         self,
         marks_of: Callable[[pa.Table], np.ndarray],
@@ -80,9 +88,9 @@ class Blocks:
             return apply(rows, lambda marks: _grades(marks, packets))
 
         shards = ceil(self.count / _BLOCKS_PER_SHARD)
-        sent = self.rows.groupBy(BLOCK).applyInArrow(send, f"shard long, marks binary, amounts binary, {BLOCK} long")
-        answers = sent.groupBy("shard").applyInArrow(answer, f"{BLOCK} long, marks binary, amounts binary")
-        return self.rows.groupBy(BLOCK).cogroup(answers.groupBy(BLOCK)).applyInArrow(receive, schema)
+        sent = self.grouped(self.rows).applyInArrow(send, f"shard int, marks binary, amounts binary, {BLOCK} int")
+        answers = self.grouped(sent, "shard").applyInArrow(answer, f"{BLOCK} int, marks binary, amounts binary")
+        return self.grouped(self.rows).cogroup(self.grouped(answers)).applyInArrow(receive, schema)
 
 
 def shortened(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -105,7 +113,7 @@ def _distinct(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _packets(addresses: np.ndarray, marks: np.ndarray, amounts: np.ndarray, address_name: str) -> pa.Table:
     """One row per address with the marks and amounts that go there."""
     order = pc.sort_indices(addresses).to_numpy()
-    sorted_addresses = addresses[order].astype(np.int64)
+    sorted_addresses = addresses[order].astype(np.int32)
     starts = np.flatnonzero(np.diff(sorted_addresses, prepend=-1))
     bounds = np.append(starts, len(order))
     return pa.table(

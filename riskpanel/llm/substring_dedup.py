@@ -35,7 +35,7 @@ from riskpanel.llm.words import (
     true_runs,
 )
 
-_PASSAGES = f"{BLOCK} long, {TEXT} string"
+_PASSAGES = f"{BLOCK} int, {TEXT} string"
 _CLEANED = f"{DOC_ID} long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, {TEXT} string"
 
 # An automaton takes some 60 bytes per character of its phrases.
@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, block_bytes: int
         raise ValueError("a window needs at least one word")
     blocks = Blocks.of(docs, block_bytes)
     phrases = _confirmed_phrases(_candidate_passages(blocks, window), window)
-    shards = blocks.rows.groupBy(BLOCK).cogroup(phrases.groupBy(BLOCK))
+    shards = blocks.grouped(blocks.rows).cogroup(blocks.grouped(phrases))
     return shards.applyInArrow(lambda rows, listed: _cleaned(rows, listed[TEXT], window), _CLEANED)
 
 
