@@ -4,9 +4,9 @@ This is prefix filtering as in PPJoin+ (Xiao, Wang, Lin and Yu, 2008). With shin
 similar sets must share one of their first few. Sets are joined on those prefix shingles, thinned by the length and the
 positional filter, reduced to distinct pairs, thinned by the suffix filter and verified, each pair once.
 
-Groups of copies never turn into all their pairs. Equal sets are joined as one. For near copies, every set is first
-tried against one hub per prefix shingle, which connects most of a group with a linear number of pairs; the full join
-then has to pair only sets that are not connected yet. Frequent shingles are cut into tiles of bounded size.
+Groups of copies never turn into all their pairs. Sets that differ at most in a few shingles of their own are joined as
+one. Every set is then tried against one hub per prefix shingle, which connects most of a group with a linear number of
+pairs; the full join has to pair only sets that are not connected yet. Frequent shingles are cut into bounded tiles.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def near_duplicate_groups(
     table gives no rows.
     """
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
-        join = _Join(Blocks.of(docs, block_bytes), words, threshold, tile, store)
+        join = _Join(Blocks.of(docs, block_bytes), words, threshold, tile, store, merge_twins=True)
         tried = store(join.hub_pairs())
         groups = connected_components(join.verified(tried).select(_PAIR), store)
         further = store(join.verified(join.pairs_across(groups).join(tried, _PAIR, "left_anti")).select(_PAIR))
@@ -63,7 +63,7 @@ def similar_pairs(
     ``similarity``; it is quadratic in a group of near copies. The second has ``doc_id``, ``n_shingles`` and ``set_id``.
     """
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
-        join = _Join(Blocks.of(docs, block_bytes), words, threshold, tile, store)
+        join = _Join(Blocks.of(docs, block_bytes), words, threshold, tile, store, merge_twins=False)
         no_groups = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
         links = join.verified(join.pairs_across(no_groups))
         return stored(links, "similar-sets"), stored(join.members(no_groups, "set_id"), "set-members")
@@ -72,13 +72,15 @@ def similar_pairs(
 class _Join:
     """The steps of the join over the different sets of a corpus, each of which is a ``node``."""
 
-    def __init__(self, blocks: Blocks, words: int, threshold: float, tile: int, store: Store) -> None:
+    def __init__(
+        self, blocks: Blocks, words: int, threshold: float, tile: int, store: Store, merge_twins: bool
+    ) -> None:
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._tile = tile
         self._store = store
-        self._documents = store(shingle_sets(blocks, words, self._threshold))
+        self._documents = store(shingle_sets(blocks, words, self._threshold, merge_twins))
         named = self._documents.dropna(subset=[DOC_ID, "fingerprint"]).groupBy("fingerprint")
         content = (F.first(name).alias(name) for name in ("size", "tokens"))
         self._sets = store(named.agg(F.min(DOC_ID).alias("node"), *content))

@@ -7,6 +7,7 @@ that occur in one document only would come first of all; they can match nothing,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -25,24 +26,28 @@ _GRADES_PER_DOUBLING = 3
 _GRADE_SHIFT = 56
 
 
-def shingle_sets(blocks: Blocks, words: int, threshold: Fraction) -> DataFrame:
+def shingle_sets(blocks: Blocks, words: int, threshold: Fraction, merge_twins: bool) -> DataFrame:
     """Per document: ``doc_id``, the ``size`` of its set, its sorted ``tokens`` and a ``fingerprint`` of the set.
 
     A document that shares less than ``threshold`` of its set with all others together, so that its whole prefix is its
-    own, has neither tokens nor fingerprint.
+    own, has neither tokens nor fingerprint. Sets of one size with the same tokens are *twins*: they are equally similar
+    to any third. With ``merge_twins``, those that are also similar enough to each other get one fingerprint.
     """
-    width = blocks.mark_bytes
+    width, (above, below) = blocks.mark_bytes, threshold.as_integer_ratio()
+
+    def fingerprint(hashes: np.ndarray, tokens: np.ndarray) -> bytes | None:
+        links_with_twins = merge_twins and len(tokens) * (above + below) >= 2 * len(hashes) * above
+        return xxhash.xxh3_128_digest(tokens if links_with_twins else hashes, len(hashes)) if len(tokens) else None
 
     def ordered(rows: pa.Table, grades_of: Grader) -> pa.Table:
         hashes, owner = _distinct_shingles(rows[TEXT], words)
         grades = grades_of(shortened(hashes, width))
         sizes, shared = (np.bincount(counted, minlength=len(rows)) for counted in (owner, owner[grades > 0]))
-        may_link = (shared > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
+        may_link = (shared > 0) & (shared * below >= sizes * above)
         listed = (grades > 0) & may_link[owner]
         tokens = grades[listed].astype(np.int64) << _GRADE_SHIFT | (hashes[listed] >> np.uint64(8)).astype(np.int64)
         _sort_within(tokens, shared * may_link)
-        extents = zip(pairwise(bounds_of(sizes)), may_link)
-        prints = [xxhash.xxh3_128_digest(hashes[start:stop]) if wanted else None for (start, stop), wanted in extents]
+        prints = map(fingerprint, _groups(hashes, sizes), _groups(tokens, shared * may_link))
         return pa.table(
             {
                 DOC_ID: rows[DOC_ID],
@@ -77,5 +82,9 @@ def _distinct_shingles(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, n
 
 
 def _sort_within(values: np.ndarray, counts: np.ndarray) -> None:
-    for start, stop in pairwise(bounds_of(counts).tolist()):
-        values[start:stop].sort()
+    for group in _groups(values, counts):
+        group.sort()
+
+
+def _groups(values: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
+    return (values[start:stop] for start, stop in pairwise(bounds_of(counts).tolist()))

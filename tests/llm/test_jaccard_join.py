@@ -62,7 +62,8 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert sorted(links.collect()) == expected
 
 
-def test_a_large_group_of_near_copies_costs_a_linear_number_of_pairs(spark, monkeypatch):
+@pytest.mark.parametrize(("endings", "most_pairs"), [(3000, 0), (1500, 20 * 1500)])
+def test_a_large_group_of_near_copies_costs_a_linear_number_of_pairs(spark, monkeypatch, endings, most_pairs):
     base, verified, counts = prose(random.Random(0), 100), jaccard_join._Join.verified, []
 
     def counted(join, pairs):
@@ -70,9 +71,9 @@ def test_a_large_group_of_near_copies_costs_a_linear_number_of_pairs(spark, monk
         return verified(join, pairs)
 
     monkeypatch.setattr(jaccard_join._Join, "verified", counted)
-    groups = near_duplicate_groups(corpus(spark, [f"{base} {no}" for no in range(3000)]), tile=100)
+    groups = near_duplicate_groups(corpus(spark, [f"{base} {no % endings}" for no in range(3000)]), tile=100)
     assert groups.select("component_id").distinct().collect() == [(0,)]
-    assert sum(counts) < 20 * 3000
+    assert sum(counts) <= most_pairs
 
 
 def test_repeated_rows_and_null_ids(spark):
