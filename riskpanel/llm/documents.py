@@ -29,8 +29,8 @@ def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.join(chosen.select(DOC_ID).hint("shuffle_hash"), DOC_ID, "left_semi").select(docs["*"])
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share an id, the one with the longest and then the alphabetically first text."""
-    rivals = Window.partitionBy(DOC_ID).orderBy(F.length(TEXT).desc(), TEXT)
-    placed = docs.select(F.struct("*").alias("row"), F.row_number().over(rivals).alias("place"))
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """One of the rows that are equal in id and text."""
+    twins = Window.partitionBy(DOC_ID, F.xxhash64(TEXT)).orderBy(DOC_ID)
+    placed = docs.select(F.struct("*").alias("row"), F.row_number().over(twins).alias("place"))
     return placed.where("place = 1").select("row.*")

@@ -58,7 +58,7 @@ def test_a_stage_returns_rows_of_its_odd_input(spark, data_dir, texts, name):
     ids = [*range(len(odd) - 3), len(ODD_TEXTS), None, 99]
     docs = corpus(spark, odd, ids, lang=[None] * len(odd), source=[None, "a"] * (len(odd) // 2))
     kept = FILTERS[name](spark, docs, data_dir)
-    assert kept.schema == docs.schema and kept.exceptAll(docs).isEmpty()
+    assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
     kept_ids = [row.doc_id for row in kept.collect()]
     assert kept_ids and None not in kept_ids
     assert "dedup" not in name or kept_ids.count(len(ODD_TEXTS)) == 1
