@@ -2,8 +2,8 @@
 
 Every stage takes a session, the documents that its predecessor kept, and the data folder. All but the last return rows
 of their input with all its columns. Decisions are made on narrow tables and applied by ``doc_id``: a row without an id
-cannot be referred to and is dropped, and rows that share an id stay if any of them does, until deduplication leaves one
-of them. An empty input gives an empty output. What else is defined for odd rows is said by each operator.
+cannot be referred to and is dropped, and rows that share an id stay if any of them does. Of rows that repeat both id
+and text, deduplication leaves one. An empty input gives an empty output. The operators define all other odd cases.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.llm import settings
-from riskpanel.llm.documents import one_row_per_id, with_ids_in
+from riskpanel.llm.documents import with_ids_in, without_repeats
 from riskpanel.llm.exact_dedup import exact_duplicates
 from riskpanel.llm.jaccard_join import near_duplicate_groups
 from riskpanel.llm.staging import scratch_tables, stored
@@ -26,12 +26,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in white space, keep the longest."""
-    return one_row_per_id(with_ids_in(docs, exact_duplicates(docs).where("kept")))
+    return without_repeats(with_ids_in(docs, exact_duplicates(docs).where("kept")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% of their five-word shingles, keep the smallest id."""
-    return one_row_per_id(with_ids_in(docs, near_duplicate_groups(docs).where("doc_id = component_id")))
+    return without_repeats(with_ids_in(docs, near_duplicate_groups(docs).where("doc_id = component_id")))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
