@@ -2,13 +2,13 @@
 
 from riskpanel.queries.blending_sql import PANEL
 from riskpanel.queries.evaluation_sql import USABLE, ranking
-from riskpanel.queries.inputs_sql import DELIVERED, denoised, every_attribute, finite, long_form, valid
+from riskpanel.queries.inputs_sql import RAW_ROWS, denoised, every_attribute, finite, long_form, valid
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 REDUNDANT_ATTRIBUTES = f"""
 WITH cells AS MATERIALIZED (
     SELECT load_seq, attribute, {finite("raw")} AS x
-    FROM {every_attribute(valid(DELIVERED), "load_seq, customer_id, s_2, place, n", SPEC.categorical)}
+    FROM {every_attribute(valid(RAW_ROWS), "load_seq, customer_id, s_2, place, n", SPEC.categorical)}
 )
 SELECT a.attribute AS attribute_a, b.attribute AS attribute_b, count(a.x + b.x) AS both_present,
        count(*) FILTER ((a.x IS NULL) <> (b.x IS NULL)) AS one_present, count(*) FILTER (a.x = b.x) AS equal_values,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from riskpanel.queries.histories_sql import calendar, measured, measured_cells, payment_position
-from riskpanel.queries.inputs_sql import DELIVERED, Clean, denoised, every_attribute, halved, valid
+from riskpanel.queries.inputs_sql import RAW_ROWS, Clean, denoised, every_attribute, halved, valid
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 
 # The attributes that have a feature of each measure.
@@ -79,11 +79,11 @@ def _feature_table(dataset: str, clean: Clean = denoised) -> str:
 
 def delivered_feature_table() -> str:
     """The features of the delivered statements over all their attributes, in a row per customer and attribute."""
-    cells = every_attribute(valid(DELIVERED), "load_seq, customer_id, s_2, place, n", SPEC.redundant)
+    cells = every_attribute(valid(RAW_ROWS), "load_seq, customer_id, s_2, place, n", SPEC.redundant)
     cleaned = f"(SELECT *, CASE WHEN {_among(SPEC.categorical)} THEN raw ELSE {denoised('raw')} END AS x FROM {cells})"
     return f"""
         SELECT customer_id, attribute, s_2, {_shown_features()}
-        FROM {measured_cells(cleaned)} JOIN {_per_customer(DELIVERED)} USING (customer_id)
+        FROM {measured_cells(cleaned)} JOIN {_per_customer(RAW_ROWS)} USING (customer_id)
     """
 
 

@@ -18,7 +18,7 @@ STATEMENT_DATE = (
 )
 
 # Delivered statements, numbered by their position in the files.
-DELIVERED = """(
+RAW_ROWS = """(
     SELECT row_number() OVER (ORDER BY file_name, line_id) - 1 AS load_seq, customer_ID AS customer_id, S_2 AS s_2,
            * EXCLUDE (file_name, line_id, customer_ID, S_2)
     FROM raw_statements

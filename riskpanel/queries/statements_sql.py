@@ -1,7 +1,7 @@
 """The results of :mod:`riskpanel.queries.statements` in DuckDB SQL."""
 
 from riskpanel.queries.inputs_sql import (
-    DELIVERED,
+    RAW_ROWS,
     STATEMENT_DATE,
     after_pay,
     denoised,
@@ -62,5 +62,5 @@ IMPORT_STATEMENTS = f"""
 SELECT load_seq, attribute, customer_id, s_2,
        CASE WHEN attribute NOT IN {SPEC.categorical} THEN {finite("raw")}::FLOAT END AS numeric_value,
        CASE WHEN attribute IN {SPEC.categorical} THEN raw::INT END AS code
-FROM {every_attribute(DELIVERED, "load_seq, customer_id, s_2", SPEC.redundant)}
+FROM {every_attribute(RAW_ROWS, "load_seq, customer_id, s_2", SPEC.redundant)}
 """
