@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpanel.llm.blocks import BLOCK_BYTES, Blocks
@@ -25,6 +25,7 @@ from riskpanel.llm.documents import DOC_ID
 from riskpanel.llm.shingles import frequency_bound, shingle_sets
 from riskpanel.llm.staging import Store, scratch_tables, stored
 from riskpanel.operators.skew import salted_join
+from riskpanel.session import shuffle_partitions
 
 TILE = 1000
 
@@ -48,7 +49,8 @@ def near_duplicate_groups(
         join = _Join(Blocks.of(docs, block_bytes), words, threshold, tile, store, merge_twins=True)
         tried = store(join.hub_pairs())
         groups = connected_components(join.verified(tried).select(_PAIR), store)
-        further = store(join.verified(join.pairs_across(groups).join(tried, _PAIR, "left_anti")).select(_PAIR))
+        untried = store(join.pairs_across(groups).join(tried, _PAIR, "left_anti"))
+        further = untried if untried.isEmpty() else store(join.verified(untried).select(_PAIR))
         if not further.isEmpty():
             groups = connected_components(further.union(groups), store)
         return stored(join.members(groups, "component_id"), "near-duplicates")
@@ -65,7 +67,7 @@ def similar_pairs(
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
         join = _Join(Blocks.of(docs, block_bytes), words, threshold, tile, store, merge_twins=False)
         no_groups = docs.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
-        links = join.verified(join.pairs_across(no_groups))
+        links = join.verified(store(join.pairs_across(no_groups)))
         return stored(links, "similar-sets"), stored(join.members(no_groups, "set_id"), "set-members")
 
 
@@ -87,10 +89,10 @@ class _Join:
 
     def hub_pairs(self) -> DataFrame:
         """Pair each set with the hub of each of its prefix shingles: the set in which that shingle comes earliest."""
-        pieces = F.ceil(frequency_bound(F.col("token")) / self._tile)
-        postings = self._postings(self._sets).withColumn("piece", F.pmod(F.xxhash64("token", "set.node"), pieces))
+        postings = self._postings(self._sets)
         centrality = F.struct(F.col("set.rest") / F.col("set.size"), F.bitwise_not("set.node"), "set")
-        paired = postings.withColumn("hub", F.max(centrality).over(Window.partitionBy("token", "piece"))["set"])
+        hubs = postings.groupBy("token").agg(F.max(centrality)["set"].alias("hub"))
+        paired = self._with_token_facts(postings, hubs)
         return self._distinct_pairs(paired.where("set.node <> hub.node"), F.col("set"), F.col("hub"))
 
     def pairs_across(self, groups: DataFrame) -> DataFrame:
@@ -106,10 +108,7 @@ class _Join:
             F.ceil((F.sum("count") - F.max("count")) / self._tile).alias("outside_tiles"),
         )
         inside, outside = F.col("inside_tiles"), F.col("outside_tiles")
-        pieces = F.ceil(frequency_bound(F.col("token")) / self._tile)
-        per_piece = contests.where(outside > 0).withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        pieced = postings.withColumn("piece", F.pmod(F.xxhash64("set.node"), pieces))
-        entries = self._store(pieced.join(self._store(per_piece), ["token", "piece"]))
+        entries = self._store(self._with_token_facts(postings, contests.where(outside > 0)))
 
         insiders, outsiders = entries.where("set.component = largest"), entries.where("set.component <> largest")
         met = self._tiled(outsiders, outside, entries, inside + outside).union(
@@ -118,13 +117,15 @@ class _Join:
         return self._distinct_pairs(met.where("small.component <> large.component"), F.col("small"), F.col("large"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs that reach the threshold, with their ``similarity``."""
-        threshold = self._threshold
+        """The pairs that reach the threshold, with their ``similarity``. A salt scatters the pairs of a busy set."""
+        threshold, salts = self._threshold, shuffle_partitions(pairs.sparkSession)
+        salted = pairs.withColumn("salt", F.pmod(F.xxhash64(*_PAIR), F.lit(salts)))
+        wanted = salted.select(F.explode(F.array(*_PAIR)).alias("node"), "salt").distinct()
+        copies = wanted.join(self._sets, "node").select("node", "salt", F.struct("size", "tokens"))
         for end in _PAIR:
-            content = self._sets.select(F.col("node").alias(end), F.struct("size", "tokens").alias(f"{end}_set"))
-            pairs = pairs.join(content, end)
+            salted = salted.join(copies.toDF(end, "salt", f"{end}_set"), [end, "salt"])
         schema = "first long, second long, similarity double"
-        return pairs.mapInArrow(lambda batches: _similar(batches, threshold), schema)
+        return salted.mapInArrow(lambda batches: _similar(batches, threshold), schema)
 
     def members(self, groups: DataFrame, name: str) -> DataFrame:
         """Every document with its size and, under ``name``, the smallest id of its set's group."""
@@ -144,6 +145,13 @@ class _Join:
         placed = listed.select(*about, "listed", F.posexplode("prefix").alias("place", "token"))
         return placed.select("token", F.struct(*about, (F.col("listed") - F.col("place")).alias("rest")).alias("set"))
 
+    def _with_token_facts(self, postings: DataFrame, facts: DataFrame) -> DataFrame:
+        """Join a row per token to its postings. A token's own frequency tells into how many pieces to cut it."""
+        pieces = F.ceil(frequency_bound(F.col("token")) / self._tile)
+        per_piece = facts.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        pieced = postings.withColumn("piece", F.pmod(F.xxhash64("set.node"), pieces))
+        return pieced.join(per_piece, ["token", "piece"]).drop("piece")
+
     def _tiled(self, smaller: DataFrame, rows: Column, larger: DataFrame, columns: Column) -> DataFrame:
         """Join postings on their token in a grid of tiles. The smaller set of a pair needs only a shorter prefix."""
 

@@ -62,18 +62,34 @@ def test_no_link_between_different_sets_is_lost(spark):
     assert sorted(links.collect()) == expected
 
 
-@pytest.mark.parametrize(("endings", "most_pairs"), [(3000, 0), (1500, 20 * 1500)])
-def test_a_large_group_of_near_copies_costs_a_linear_number_of_pairs(spark, monkeypatch, endings, most_pairs):
-    base, verified, counts = prose(random.Random(0), 100), jaccard_join._Join.verified, []
+@pytest.fixture
+def verified_pairs(monkeypatch):
+    """How many pairs each step of the join has verified."""
+    verified, counts = jaccard_join._Join.verified, []
 
     def counted(join, pairs):
         counts.append(pairs.count())
         return verified(join, pairs)
 
     monkeypatch.setattr(jaccard_join._Join, "verified", counted)
+    return counts
+
+
+@pytest.mark.parametrize(("endings", "most_pairs"), [(3000, 0), (1500, 1499)])
+def test_a_large_group_of_near_copies_costs_a_linear_number_of_pairs(spark, verified_pairs, endings, most_pairs):
+    base = prose(random.Random(0), 100)
     groups = near_duplicate_groups(corpus(spark, [f"{base} {no % endings}" for no in range(3000)]), tile=100)
     assert groups.select("component_id").distinct().collect() == [(0,)]
-    assert sum(counts) <= most_pairs
+    assert sum(verified_pairs) <= most_pairs
+
+
+def test_copies_that_link_only_with_their_original_are_connected_by_it_alone(spark, verified_pairs):
+    base = prose(random.Random(0), 64).split()
+    places = [(no, 4 + no % 56) for no in range(1000)]
+    edited = [[*base[:place], f"x{no}", *base[place + 1 :]] for no, place in places]
+    quotations = [words[place - 4 : place + 5] for words, (_, place) in zip(edited, places)]
+    groups = near_duplicate_groups(corpus(spark, list(map(" ".join, [*edited, base, *quotations]))), tile=20)
+    assert groups.where("component_id = 0").count() == 1001 and sum(verified_pairs) < 3000
 
 
 def test_repeated_rows_and_null_ids(spark):
