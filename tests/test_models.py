@@ -1,6 +1,7 @@
 """Learners, the model store and scoring, on a small made-up feature table with a planted signal."""
 
 import math
+import os
 import weakref
 from dataclasses import replace
 
@@ -26,6 +27,7 @@ from riskpanel.operators.curves import select_checkpoints
 from riskpanel.operators.matrix import feature_rows
 from riskpanel.plans.scoring import load_ensembles, read_model_inputs
 from riskpanel.plans.training import score_feature_table, train_fold_models
+from riskpanel.queries.training import train_categorical_trees
 from riskpanel.sources.csv_files import OUT_OF_FOLD_SCHEMA, read_csv
 from riskpanel.sources.storage import Journal
 from riskpanel.sources.tables import read_table, table_path
@@ -202,6 +204,13 @@ def test_resuming_keeps_finished_folds_and_redoes_a_half_saved_one(spark, data,
     assert validation.models.finished() == {}
 
 
+def test_ten_shrunk_trees_rank_the_sample_customers(spark, sample_dir):
+    scored = train_categorical_trees(spark, os.path.join(os.path.dirname(sample_dir), "sf0.01"))
+    known = scored.where("dataset = 'train'").toArrow().to_pandas()
+    bad, good = (known.prediction[known.target == target].to_numpy() for target in (1, 0))
+    assert np.greater.outer(bad, good).mean() >= 0.75
+
+
 def test_tuning_follows_the_direction_of_its_metric(data, tmp_path):
     settings = replace(NUMERIC_TREES, **{**QUICK, "rounds": 2})
     trials = tune_depth(data, settings, [1, 4], str(tmp_path), LOG_LOSS).collect()

@@ -18,10 +18,10 @@ QUERIES = [
     training.training_history,
     training.trained_feature_importance,
     training.reload_fold_models,
-    training.tune_by_rank_score,
-    training.feature_switch_comparison,
-    training.prune_features_by_importance,
 ]
+# These ten cross-validations only compare and rank what the same learner gives, for which a few rounds will do.
+TRIALS = [training.tune_by_rank_score, training.feature_switch_comparison, training.prune_features_by_importance]
+TRIAL_ROUNDS = 3
 
 
 def checks(*queries):
@@ -32,8 +32,13 @@ def checks(*queries):
 @pytest.fixture(scope="module")
 def running(request, spark, odd_dir):
     selected = {item.callspec.params["query"] for item in request.session.items if item.module is request.module}
-    with started(spark, odd_dir, [query for query in QUERIES if query in selected]) as results:
-        yield results
+    brief = spark.newSession()
+    brief.conf.set(training.ROUNDS_SETTING, TRIAL_ROUNDS)
+    with (
+        started(spark, odd_dir, [query for query in QUERIES if query in selected]) as trained,
+        started(brief, odd_dir, [query for query in TRIALS if query in selected]) as tried,
+    ):
+        yield trained | tried
 
 
 @pytest.fixture
