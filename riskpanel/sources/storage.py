@@ -8,11 +8,16 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 _SPARK_OUTPUT = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
 
 
@@ -48,14 +53,33 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but an earlier output of Spark, so that a slip destroys nothing."""
-    if exists(spark, f"{path}/_SUCCESS"):
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An empty place to write an output to, which lies at ``path`` once the block has ended without an error.
+
+    An earlier output is never deleted. It stays readable until the new one is whole, and is then kept beside it in
+    ``_superseded``, which readers of the parent folder skip. A path that holds anything but Spark's output is refused.
+    """
+    names = list_folder(spark, path)
+    if not names:
+        yield path
         return
-    foreign = [name for name in list_folder(spark, path) if not _SPARK_OUTPUT.match(name)]
-    if foreign:
+    foreign = [name for name in names if not _SPARK_OUTPUT.match(name)]
+    if foreign and "_SUCCESS" not in names:
         raise FileExistsError(f"will not replace {path}, which holds {foreign[0]}")
 
+    system, location = resolve(spark, path)
+    parent = system.makeQualified(location).getParent().toString().rstrip("/")
+    earlier = f"{parent}/{SUPERSEDED}/{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{earlier}.draft"
+    try:
+        yield draft
+    except Exception:
+        system.delete(resolve(spark, draft)[1], True)
+        raise
+    move(spark, path, earlier)
+    move(spark, draft, path)
+
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Give a file or folder a name that is not taken yet, so that readers see all of it or nothing."""

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from riskpanel.session import concurrently
-from riskpanel.sources.storage import require_replaceable
+from riskpanel.sources.storage import replacing
 from riskpanel.spec import CARD_STATEMENTS, PanelSpec
 
 SCORE_LINES_SCHEMA = "line_id bigint, model_name string, customer_id string, prediction double"
@@ -41,9 +41,9 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     Feature tables are written without dictionaries: their values rarely repeat, and a thousand dictionaries per task
     cost more memory and time than they save.
     """
-    require_replaceable(rows.sparkSession, path)
     dictionaries = len(rows.schema) <= _MAX_DICTIONARY_COLUMNS
-    rows.write.mode("overwrite").option("parquet.enable.dictionary", dictionaries).parquet(path)
+    with replacing(rows.sparkSession, path) as target:
+        rows.write.option("parquet.enable.dictionary", dictionaries).parquet(target, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -18,8 +18,8 @@ from riskpanel.queries.prediction_files_sql import UPSERT_MODEL_SCORES
 from riskpanel.sources.csv_files import read_predictions, write_predictions
 from riskpanel.sources.keyed_table import KeyedTable
 from riskpanel.sources.raw_lines import read_body_lines
-from riskpanel.sources.storage import exists
-from riskpanel.sources.tables import read_table, table_path
+from riskpanel.sources.storage import SUPERSEDED, exists
+from riskpanel.sources.tables import read_table, store, table_path
 from riskpanel.spec import CARD_STATEMENTS, MissingColumnsError, PanelSpec
 from riskpanel.workspace import new_folder, scratch_folder, shared_folder
 from tests.comparison import assert_same_table, run_sql
@@ -203,6 +203,27 @@ def test_only_earlier_outputs_are_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_replaced_output_is_kept_where_readers_of_its_parent_skip_it(spark, tmp_path):
+    store(spark.range(3), str(tmp_path / "batch=0"))
+    store(spark.range(5, 7), f"{tmp_path}/batch=0/")
+    assert sorted(spark.read.parquet(str(tmp_path)).collect()) == [(5, 0), (6, 0)]
+    (earlier,) = (tmp_path / SUPERSEDED).iterdir()
+    assert sorted(spark.read.parquet(str(earlier)).collect()) == [(0,), (1,), (2,)]
+
+
+def test_a_rerun_that_fails_leaves_the_earlier_output(spark, tmp_path):
+    path = str(tmp_path / "table")
+    store(spark.range(3), path)
+    with pytest.raises(PySparkException, match="broken"):
+        store(spark.range(9).selectExpr("IF(id < 8, id, raise_error('broken')) AS id"), path)
+    assert spark.read.parquet(path).count() == 3 and not list((tmp_path / SUPERSEDED).iterdir())
+
+
+def test_a_table_can_be_replaced_by_rows_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "table")
+    assert store(store(spark.range(3), path).where("id = 1"), path).collect() == [(1,)]
+
+
 def test_a_scratch_folder_goes_when_its_job_ends(spark):
     with scratch_folder(spark, "trial") as folder:
         spark.range(1).write.parquet(f"{folder}/rows")
