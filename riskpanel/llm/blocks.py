@@ -2,13 +2,18 @@
 
 A row per n-gram would shuffle ten times the corpus. Instead the texts are dealt into blocks of a few megabytes. Each
 block counts its own *marks*, short hashes of n-grams, and sends them in packed form to the shards that total them; the
-shards answer each block about the marks it sent. However frequent a mark is, a shard gets it once per block.
+shards answer each block about the marks it sent. However frequent a mark is, a shard gets it once per sender.
+
+If every block wrote to every shard of a huge corpus, its packets would hold a mark each. So no sender has more than a
+few thousand partners, and beyond that the shards form a butterfly network: they total what they get, relay it one hop
+on, and pass the answers back the same way. Two hops serve over 100 TB. The totals do not depend on the route.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from math import ceil
 
 import numpy as np
@@ -30,6 +35,12 @@ Grader = Callable[[np.ndarray], np.ndarray]
 _BLOCKS_PER_SHARD = 2
 _MAX_BLOCKS_PER_TASK = 32
 _BYTES_PER_ROW = 64
+_MAX_PARTNERS = 4096
+
+_SHARD = "shard"
+_SENDER = "sender"
+_QUESTIONS = f"{_SHARD} int, marks binary, amounts binary, {_SENDER} int"
+_ANSWERS = f"{_SENDER} int, marks binary, amounts binary"
 
 
 @dataclass(frozen=True)
@@ -45,9 +56,9 @@ class Blocks:
         """Deal documents by hash, so that neither a source nor a group of copies gathers in one block."""
         texts = docs.select(doc_id(), whole_text())
         size = texts.agg(F.sum(F.octet_length(TEXT) + _BYTES_PER_ROW)).first()[0] or 1
-        count = max(ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-        block = F.pmod(F.xxhash64(DOC_ID, TEXT), F.lit(count)).cast("int")
-        return cls(texts.select(block.alias(BLOCK), "*"), count, size)
+        blocks = max(ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+        block = F.pmod(F.xxhash64(DOC_ID, TEXT), F.lit(blocks)).cast("int")
+        return cls(texts.select(block.alias(BLOCK), "*"), blocks, size)
 
     @property
     def mark_bytes(self) -> int:
@@ -70,27 +81,86 @@ class Blocks:
 
         ``grade`` turns totals into bytes. Marks of grade 0 are not sent back, so that should be the common case.
         """
+        hop = Hop.first(ceil(self.count / _BLOCKS_PER_SHARD))
 
         def send(rows: pa.Table) -> pa.Table:
             marks, places = _distinct(marks_of(rows))
-            shard = np.ascontiguousarray(marks[:, :4]).view(np.uint32).ravel() % shards
-            packets = _packets(shard, marks, np.bincount(places).astype(np.uint32), "shard")
-            return packets.append_column(BLOCK, pa.repeat(rows[BLOCK][0], len(packets)))
+            return hop.questions(rows[BLOCK][0], marks, np.bincount(places))
+
+        def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            return apply(rows, lambda marks: _grades(marks, answers))
+
+        answered = self._answered(self.grouped(self.rows).applyInArrow(send, _QUESTIONS), hop, grade)
+        return self.grouped(self.rows).cogroup(answered).applyInArrow(receive, schema)
+
+    def _answered(self, sent: DataFrame, hop: Hop, grade: Callable[[np.ndarray], np.ndarray]) -> GroupedData:
+        """By sender, the grades of the marks that were sent over this hop."""
 
-        def answer(packets: pa.Table) -> pa.Table:
-            marks, counts, sizes = _unpacked(packets, np.uint32)
+        def answer(questions: pa.Table) -> pa.Table:
+            marks, counts, senders = hop.unpacked(questions)
             _, places = _distinct(marks)
-            grades = grade(np.bincount(places, counts)).astype(np.uint8)[places]
-            told = np.flatnonzero(grades)
-            return _packets(np.repeat(packets[BLOCK].to_numpy(), sizes)[told], marks[told], grades[told], BLOCK)
+            return _answers(senders, marks, grade(np.bincount(places, counts)).astype(np.uint8)[places])
+
+        def relay(questions: pa.Table) -> pa.Table:
+            marks, counts, _ = hop.unpacked(questions)
+            different, places = _distinct(marks)
+            return hop.onward.questions(questions[_SHARD][0], different, np.bincount(places, counts))
+
+        def pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+            marks, _, senders = hop.unpacked(questions)
+            return _answers(senders, marks, _grades(marks, answers))
+
+        shards = self.grouped(sent, _SHARD)
+        if hop.is_last:
+            return self.grouped(shards.applyInArrow(answer, _ANSWERS), _SENDER)
+        answered = self._answered(shards.applyInArrow(relay, _QUESTIONS), hop.onward, grade)
+        return self.grouped(shards.cogroup(answered).applyInArrow(pass_back, _ANSWERS), _SENDER)
+
+
+@dataclass(frozen=True)
+class Hop:
+    """A step of marks towards the shard that their first bytes name: it puts one digit of the shard's number right."""
+
+    radix: int
+    digits: int
+    digit: int = 0
+
+    @classmethod
+    def first(cls, shards: int) -> Hop:
+        """The first of the fewest hops that connect at least so many shards."""
+        digits = next(digits for digits in count(1) if _MAX_PARTNERS**digits >= shards)
+        return cls(next(radix for radix in count(1) if radix**digits >= shards), digits)
+
+    @property
+    def is_last(self) -> bool:
+        """Whether all counts of a mark meet at the end of this hop."""
+        return self.digit == self.digits - 1
 
-        def receive(rows: pa.Table, packets: pa.Table) -> pa.Table:
-            return apply(rows, lambda marks: _grades(marks, packets))
+    @property
+    def onward(self) -> Hop:
+        """The next hop."""
+        return Hop(self.radix, self.digits, self.digit + 1)
+
+    def addresses(self, sender: int, marks: np.ndarray) -> np.ndarray:
+        """The shard to which a block or shard sends each mark."""
+        here, stride = sender % self.radix**self.digits, self.radix**self.digit
+        home = np.ascontiguousarray(marks[:, :4]).view(np.uint32).ravel().astype(np.int64)
+        return here + (home // stride % self.radix - here // stride % self.radix) * stride
+
+    def questions(self, sender: pa.Int32Scalar, marks: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """A sender's packets of marks and their counts."""
+        packets = _packets(self.addresses(sender.as_py(), marks), marks, counts.astype(self._count_type), _SHARD)
+        return packets.append_column(_SENDER, pa.repeat(sender, len(packets)))
+
+    def unpacked(self, questions: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The marks that a shard has received, each with its count and its sender."""
+        marks, counts, sizes = _unpacked(questions, self._count_type)
+        return marks, counts, np.repeat(questions[_SENDER].to_numpy(), sizes)
 
-        shards = ceil(self.count / _BLOCKS_PER_SHARD)
-        sent = self.grouped(self.rows).applyInArrow(send, f"shard int, marks binary, amounts binary, {BLOCK} int")
-        answers = self.grouped(sent, "shard").applyInArrow(answer, f"{BLOCK} int, marks binary, amounts binary")
-        return self.grouped(self.rows).cogroup(self.grouped(answers)).applyInArrow(receive, schema)
+    @property
+    def _count_type(self) -> type:
+        """The counts of one block fit in 32 bits, but not the totals of thousands."""
+        return np.uint64 if self.digit else np.uint32
 
 
 def shortened(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -132,6 +202,11 @@ def _unpacked(packets: pa.Table, amount_type: type) -> tuple[np.ndarray, np.ndar
     return raw_bytes(packets["marks"])[0].reshape(len(amounts), -1), amounts, np.diff(bounds) // amounts.itemsize
 
 
+def _answers(senders: np.ndarray, marks: np.ndarray, grades: np.ndarray) -> pa.Table:
+    told = np.flatnonzero(grades)
+    return _packets(senders[told], marks[told], grades[told], _SENDER)
+
+
 def _grades(marks: np.ndarray, packets: pa.Table) -> np.ndarray:
     if not len(packets):
         return np.zeros(len(marks), np.uint8)
