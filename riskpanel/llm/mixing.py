@@ -7,18 +7,22 @@ document is drawn with the weight of its cell. Only DataFrame functions are used
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpanel.llm.documents import DOC_ID
-from riskpanel.llm.staging import scratch_tables, stored
+from riskpanel.llm.staging import Store, scratch_tables, stored
 from riskpanel.operators.skew import lookup_join
 
 TOKENS = "tokens"
 
+# Adds to the cells a named column: the total of an amount over the cells that share the value of a level column.
+LevelTotals = Callable[[DataFrame, str, Column, str], DataFrame]
+
 _SWEEPS_PER_JOB = 8
 # Up to so many cells are raked by a single task, which needs no shuffle between the steps.
 _CELLS_PER_TASK = 100_000
@@ -86,44 +90,56 @@ def raked(
     with scratch_tables(cells.sparkSession, "raking") as store:
         cells = store(cells)
         few = cells.count() <= _CELLS_PER_TASK
-        state = store(_with_targets(cells.coalesce(1) if few else cells, margins, share))
+        with_total = _total_by_window if few else partial(_total_by_lookup, store)
+        state = store(_with_targets(cells.coalesce(1) if few else cells, margins, share, with_total))
         for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-            state = store(_swept(state.coalesce(1) if few else state, len(margins)))
+            state = store(_swept(state.coalesce(1) if few else state, len(margins), with_total))
             if (state.agg(F.least(F.max("gap"), F.max("movement"))).first()[0] or 0) <= tolerance:
                 break
         return stored(state.select("cell", _probability().alias("probability")), "cell-probabilities")
 
 
-def _with_targets(cells: DataFrame, margins: Sequence[Margin], share: float) -> DataFrame:
-    """Give each cell, for each margin, its ``level_<no>`` and the tokens that the level should have in all."""
-    numbers = range(len(margins))
-    levels = cells.withColumns({f"level_{no}": F.col("cell")[margin.column] for no, margin in enumerate(margins)})
-    supplied = levels.withColumns({f"supply_{no}": _level_total(F.col(TOKENS), no) for no in numbers})
-    weights = [margin.weight(F.col(f"level_{no}"), F.col(f"supply_{no}")) for no, margin in enumerate(margins)]
-    weight_sums = (F.sum(weights[no] * F.col(TOKENS) / F.col(f"supply_{no}")) for no in numbers)
-    tokens, *sums = supplied.agg(F.sum(TOKENS), *weight_sums).first()
-    targets = {f"target_{no}": weights[no] * (share * tokens / sums[no] if sums[no] else 0.0) for no in numbers}
-    return supplied.withColumns({**targets, "weight": F.lit(float(share))})
-
+def _with_targets(cells: DataFrame, margins: Sequence[Margin], share: float, with_total: LevelTotals) -> DataFrame:
+    """Give each cell, for each margin, its ``level_<no>`` and the tokens that the level should have in all.
 
-def _swept(state: DataFrame, margins: int) -> DataFrame:
+    A level is wrapped in a struct, in which null joins like any other value.
+    """
+    weights, weight_sums = [], []
+    for no, margin in enumerate(margins):
+        level, supply = F.col("cell")[margin.column], f"supply_{no}"
+        cells = with_total(cells.withColumn(f"level_{no}", F.struct(level)), supply, F.col(TOKENS), f"level_{no}")
+        weights.append(margin.weight(level, F.col(supply)))
+        weight_sums.append(F.sum(weights[no] * F.col(TOKENS) / F.col(supply)))
+    tokens, *sums = cells.agg(F.sum(TOKENS), *weight_sums).first()
+    scales = (share * tokens / total if total else 0.0 for total in sums)
+    targets = {f"target_{no}": weights[no] * scale for no, scale in enumerate(scales)}
+    return cells.withColumns({**targets, "weight": F.lit(float(share))})
+
+
+def _swept(state: DataFrame, margins: int, with_total: LevelTotals) -> DataFrame:
     """Rake several times over all margins; add how far each cell moved and how far its levels are still off."""
 
-    def drawn(no: int) -> Column:
-        return _level_total(F.col(TOKENS) * _probability(), no)
+    def with_drawn(cells: DataFrame, no: int) -> DataFrame:
+        return with_total(cells, "drawn", F.col(TOKENS) * _probability(), f"level_{no}")
 
-    state = state.withColumn("before", _probability())
+    state = state.withColumns({"before": _probability(), "gap": F.lit(0.0)})
     for no in [*range(margins)] * _SWEEPS_PER_JOB:
-        factor = F.coalesce(F.try_divide(F.col(f"target_{no}"), drawn(no)), F.lit(0.0))
-        state = state.withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
-    gaps = (F.abs(F.try_divide(drawn(no), F.col(f"target_{no}")) - 1) for no in range(margins))
-    movement = F.abs(_probability() - F.col("before"))
-    return state.withColumns({"gap": F.greatest(F.lit(0.0), *gaps), "movement": movement})
+        factor = F.coalesce(F.try_divide(f"target_{no}", "drawn"), F.lit(0.0))
+        state = with_drawn(state, no).withColumn("weight", F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT)))
+    for no in range(margins):
+        gap = F.abs(F.try_divide("drawn", f"target_{no}") - 1)
+        state = with_drawn(state, no).withColumn("gap", F.greatest("gap", gap))
+    return state.withColumn("movement", F.abs(_probability() - F.col("before")))
+
+
+def _total_by_window(cells: DataFrame, name: str, amount: Column, level: str) -> DataFrame:
+    return cells.withColumn(name, F.sum(amount).over(Window.partitionBy(level)))
 
 
-def _level_total(amount: Column, margin_no: int) -> Column:
-    """The window holds the cells of one level, whose number does not depend on the number of documents."""
-    return F.sum(amount).over(Window.partitionBy(f"level_{margin_no}"))
+def _total_by_lookup(store: Store, cells: DataFrame, name: str, amount: Column, level: str) -> DataFrame:
+    """A language may have a cell for each of millions of sources, so its total is summed in parts and looked up."""
+    cells = store(cells.drop(name))
+    return lookup_join(cells, store(cells.groupBy(level).agg(F.sum(amount).alias(name))), [level], "cell")
 
 
 def _probability() -> Column:
