@@ -21,6 +21,7 @@ SUPPORT = 0.3
 OPPOSITION = 0.15
 
 _SCAN_CHUNK = 128
+_PAGE_CHARACTERS = 256
 
 
 def find_personal_data(
@@ -79,16 +80,17 @@ def _score(context: Column, recognizer: Recognizer) -> Column:
 def _masked(text: Column, spans: Column) -> Column:
     """A span that lies within earlier ones gets no placeholder of its own."""
 
-    def pieces(ordered: Column, reached: Column) -> Column:
+    def pieces(ordered: Column, reached: Column, pages: Column) -> Column:
         def piece(span: Column, no: Column) -> Column:
             done = F.coalesce(F.get(reached, no - 1), F.lit(0))
-            gap = F.substring(text, done + 1, span["start"] - done)
+            gap = _between(pages, done, span["start"])
             return F.when(span["end"] > done, F.concat(gap, F.lit("<"), F.upper(span["kind"]), F.lit(">")))
 
         return F.concat(F.array_join(F.transform(ordered, piece), ""), F.substr(text, F.array_max(reached) + 1))
 
     def rebuilt(ordered: Column) -> Column:
-        return _let(_running(ordered["end"], F.greatest), lambda reached: pieces(ordered, reached))
+        ends = _running(ordered["end"], F.greatest)
+        return _let(ends, lambda reached: _let(_pages(text), lambda pages: pieces(ordered, reached, pages)))
 
     def longest_first(one: Column, other: Column) -> Column:
         ahead = one["start"] - other["start"]
@@ -97,6 +99,18 @@ def _masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, _let(F.array_sort(spans, longest_first), rebuilt)).otherwise(text)
 
 
+def _pages(text: Column) -> Column:
+    """The text in pieces of equal length. ``substring`` counts from the start, too slow for each of many spans."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARACTERS}}}"), 0)
+
+
+def _between(pages: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end``, read from only the pages that hold them."""
+    first, last = ((place / _PAGE_CHARACTERS).cast("int") for place in (start, end))
+    covering = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(covering, start % _PAGE_CHARACTERS + 1, end - start)
+
+
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array of one or more whole numbers, none of them negative.
 

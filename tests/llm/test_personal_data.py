@@ -83,3 +83,9 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     found = find_personal_data(corpus(spark, ["a@b.c"] * 3, [1, 1, None])).select("doc_id", "masked")
     assert found.collect() == [(1, "<EMAIL>"), (1, "<EMAIL>"), (None, "<EMAIL>")]
     assert _found(spark, []) == []
+
+
+def test_a_long_text_full_of_spans_is_masked_whole(spark):
+    gaps = [" " + ("é😀\n漢x" * 150)[: no % 700] + " " for no in range(3000)]
+    found = find_personal_data(corpus(spark, ["someone@mail.example".join(gaps)])).first()
+    assert found.masked == "<EMAIL>".join(gaps)
