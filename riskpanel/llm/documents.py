@@ -8,11 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskpanel.llm.staging import stored
+
 DOC_ID = "doc_id"
 TEXT = "text"
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+# A word and its number take 16 bytes, so this is 16 MB.
+_MAX_BROADCAST_WORDS = 1 << 20
+
 
 def doc_id() -> Column:
     """A document's id, widened to 64 bits."""
@@ -25,12 +30,28 @@ def whole_text() -> Column:
 
 
 def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is among the chosen. The ids are hashed, which spares sorting the texts."""
-    return docs.join(chosen.select(DOC_ID).hint("shuffle_hash"), DOC_ID, "left_semi").select(docs["*"])
+    """The rows of ``docs`` whose id is among the chosen; null never is.
+
+    The choice is stored as a bit per id, in words of 64. Up to a million words, which is 67 million ids if they are
+    dense, are broadcast and the texts stay where they are. More are joined by hash, which spares sorting the texts.
+    """
+    word, bit = _word_and_bit(F.col(DOC_ID))
+    words = stored(chosen.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")), "chosen-ids")
+    word, bit = _word_and_bit(docs[DOC_ID])
+    is_chosen = (word == words["word"]) & (bit.bitwiseAND(words["bits"]) != 0)
+    route = "broadcast" if words.count() <= _MAX_BROADCAST_WORDS else "shuffle_hash"
+    return docs.join(words.hint(route), is_chosen, "left_semi")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """One of the rows that are equal in id and text."""
+    """One of the rows that are equal in id and text. The texts are shuffled only if some id does repeat."""
+    if docs.groupBy(DOC_ID).count().where("count > 1").isEmpty():
+        return docs
     twins = Window.partitionBy(DOC_ID, F.xxhash64(TEXT)).orderBy(DOC_ID)
     placed = docs.select(F.struct("*").alias("row"), F.row_number().over(twins).alias("place"))
     return placed.where("place = 1").select("row.*")
+
+
+def _word_and_bit(identifier: Column) -> tuple[Column, Column]:
+    wide = identifier.cast("long")
+    return F.shiftright(wide, 6), F.call_function("shiftleft", F.lit(1).cast("long"), wide.bitwiseAND(63).cast("int"))
