@@ -6,10 +6,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskpanel.functions.numbers import denoised_double, denoised_half, quoted
+from riskpanel.functions.arrays import constant_array
+from riskpanel.functions.numbers import array_of, denoised_double, denoised_half, quoted
 from riskpanel.operators import measures
 from riskpanel.operators.histories import Histories
 from riskpanel.operators.layouts import ATTRIBUTE_NO, CODES, attribute_name, pack
@@ -206,25 +207,31 @@ def features_by_attribute(table: DataFrame, features: FeatureSet) -> DataFrame:
     """A readable view of a feature table, with one row per customer and attribute.
 
     The attribute's features appear as ``latest_value`` or ``latest_code`` and as ``x_<measure>``, null where it has no
-    such feature. Columns that belong to no single attribute are repeated.
+    such feature. Columns that belong to no single attribute are repeated. The rows look their cells up in one array,
+    because Spark generates no code for unpivoting into more than fifty rows.
     """
-    spec, shown = features.spec, (*measures.OF_NUMBERS, *_COUNTS)
-    column_of = {(f.attribute, f.measure): quoted(f.name) for f in features.features if f.measure}
+    spec, measured = features.spec, [feature for feature in features.features if feature.measure]
+    place_of = {(feature.attribute, feature.measure): place for place, feature in enumerate(measured)}
     own_columns = {CUSTOMER, *features.names}
     leading = [column for column in table.columns if column not in own_columns]
     repeated = list(map(quoted, [*leading, *CALENDAR_FEATURES, *payment_position(spec, str)]))
 
-    def cells(attribute_no: int, attribute: str) -> list[str]:
-        own = quoted(attribute)
-        latest = ["double(NULL)", own] if attribute in spec.categorical else [own, "int(NULL)"]
-        typed = (f"{'bigint' if m in _COUNTS else 'double'}({column_of.get((attribute, m), 'NULL')})" for m in shown)
-        return [str(attribute_no), *latest, *typed]
-
-    fields = ["latest_value", "latest_code", *(f"x_{measure.name}" for measure in shown)]
-    values = ", ".join(cell for entry in enumerate(spec.attributes) for cell in cells(*entry))
-    stacked = f"stack({len(spec.attributes)}, {values}) AS ({ATTRIBUTE_NO}, {', '.join(fields)})"
-    stacks = table.selectExpr(CUSTOMER, *repeated, stacked)
-    return stacks.select(CUSTOMER, attribute_name(spec.attributes), *repeated, *fields)
+    def cell(measure: Measure, among: Sequence[str] = spec.attributes) -> Column:
+        places = (place_of.get((name, measure)) if name in among else None for name in spec.attributes)
+        return F.get("cells", constant_array(places, "int")[F.col(ATTRIBUTE_NO)])
+
+    cells = f"CAST({array_of(feature.name for feature in measured)} AS array<double>) AS cells"
+    numbers = f"explode(sequence(0, {len(spec.attributes) - 1})) AS {ATTRIBUTE_NO}"
+    rows = table.selectExpr(CUSTOMER, *repeated, cells).selectExpr("*", numbers)
+    return rows.select(
+        CUSTOMER,
+        attribute_name(spec.attributes),
+        *repeated,
+        cell(measures.LATEST, spec.numeric).alias("latest_value"),
+        cell(measures.LATEST, spec.categorical).cast("int").alias("latest_code"),
+        *(cell(measure).alias(f"x_{measure.name}") for measure in measures.OF_NUMBERS),
+        *(cell(measure).cast("bigint").alias(f"x_{measure.name}") for measure in _COUNTS),
+    )
 
 
 def _block(attributes: Sequence[str], taken: Sequence[Measure]) -> list[Feature]:
