@@ -10,12 +10,13 @@ from riskpanel.models.ensembles import MODEL_KIND
 from riskpanel.operators.curves import RUN
 from riskpanel.operators.features import FeatureSet, features_by_attribute
 from riskpanel.operators.latest import latest_values, recent_changes
+from riskpanel.operators.running import statistics_by_attribute
 from riskpanel.operators.statements import after_pay_differences, payment_gaps
 from riskpanel.plans.scoring import load_ensembles
 from riskpanel.queries import inputs
 from riskpanel.sources.deliveries import adopted
 from riskpanel.sources.tables import read_table
-from riskpanel.spec import ATTRIBUTE, CUSTOMER, DATE, FOLD, MODEL, PREDICTION, SEQUENCE, STATEMENT_COUNT
+from riskpanel.spec import CUSTOMER, DATE, FOLD, MODEL, PREDICTION, SEQUENCE, STATEMENT_COUNT
 from riskpanel.spec import CARD_STATEMENTS as SPEC
 from riskpanel.streaming import scores, statements
 from riskpanel.streaming.replay import StreamJob, replay
@@ -46,7 +47,7 @@ def stream_latest_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running statistics of every numeric attribute of each training customer."""
     setup = _replay(spark, data_dir, "train_statements", statements.track_history_statistics)
-    return setup.table(spark, [CUSTOMER, ATTRIBUTE]).read()
+    return statistics_by_attribute(setup.table(spark, [CUSTOMER]).read())
 
 
 def stream_recent_differences(spark: SparkSession, data_dir: str) -> DataFrame:

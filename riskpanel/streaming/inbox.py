@@ -47,7 +47,11 @@ class StatementInbox:
             make_folder(spark, f"{passed}/{name}")
 
     def upsert(
-        self, updates: DataFrame, key: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        updates: DataFrame,
+        key: Sequence[str],
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        in_place: bool = False,
     ) -> StreamingQuery:
         """As :meth:`StreamSetup.upsert`, but no batch is stored before its files have been checked."""
 
@@ -55,4 +59,4 @@ class StatementInbox:
             self.check_new_files()
             return finish(batch)
 
-        return self._setup.upsert(updates, key, checked)
+        return self._setup.upsert(updates, key, checked, in_place)

@@ -47,12 +47,16 @@ class StreamSetup:
         return KeyedTable(spark, f"{self.output}/current", key)
 
     def upsert(
-        self, updates: DataFrame, key: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        updates: DataFrame,
+        key: Sequence[str],
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        in_place: bool = False,
     ) -> StreamingQuery:
         """Start upserting each batch's changed rows, passed through ``finish``. A replayed batch is stored once."""
 
         def apply(batch: DataFrame, batch_id: int) -> None:
-            if not self.table(batch.sparkSession, key).upsert(finish(batch), "batch", batch_id):
+            if not self.table(batch.sparkSession, key).upsert(finish(batch), "batch", batch_id, in_place):
                 # Spark saves a batch's state only as the batch is read to its end.
                 batch.write.format("noop").mode("overwrite").save()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,10 @@ from riskpanel.models.ensembles import MODEL_KIND, Ensembles
 from riskpanel.operators import measures
 from riskpanel.operators.features import ALL_BLOCKS, FeatureSet, FeatureSwitches, build_features
 from riskpanel.operators.latest import gather_recent
-from riskpanel.operators.layouts import CODES, NUMBERS, attribute_name, pack
+from riskpanel.operators.layouts import CODES, NUMBERS, pack
 from riskpanel.operators.matrix import feature_array
 from riskpanel.operators.measures import Measure
+from riskpanel.operators.running import running_statistics
 from riskpanel.operators.statements import (
     after_pay_differences,
     clean_numbers,
@@ -25,10 +25,10 @@ from riskpanel.operators.statements import (
     rejected_statements,
     valid_statements,
 )
-from riskpanel.operators.summaries import CALENDAR_FEATURES, take_measures
+from riskpanel.operators.summaries import CALENDAR_FEATURES
 from riskpanel.sources.keyed_table import KeyedTable
 from riskpanel.sources.tables import store
-from riskpanel.spec import ATTRIBUTE, CARD_STATEMENTS, CUSTOMER, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
+from riskpanel.spec import CARD_STATEMENTS, CUSTOMER, DATE, SEQUENCE, STATEMENT_COUNT, PanelSpec
 from riskpanel.streaming.inbox import StatementInbox
 from riskpanel.streaming.runtime import StreamSetup
 from riskpanel.workspace import checkpointed
@@ -100,13 +100,17 @@ def track_latest_statements(
 def track_history_statistics(
     spark: SparkSession, setup: StreamSetup, spec: PanelSpec = CARD_STATEMENTS
 ) -> list[StreamingQuery]:
-    """Keep the count, mean, extremes and deviation of every numeric attribute of each customer."""
-    statistics = {"value_count": measures.COUNT} | {f"{m.name}_value": m for m in measures.STATISTICS}
-    renamed = [replace(measure, name=name) for name, measure in statistics.items()]
+    """Keep the count, mean, extremes and deviation of every numeric attribute of each customer, packed into one row.
+
+    The stored table itself is the state that each batch merges with, so the statistics are not kept twice.
+    """
+
+    def merged_with_stored(batch: DataFrame) -> DataFrame:
+        table = setup.table(batch.sparkSession, [CUSTOMER])
+        return running_statistics(batch, inbox.spec.numeric, table.rows_for(batch) if table.exists() else None)
+
     inbox = StatementInbox(spark, setup, spec)
-    numeric = inbox.spec.numeric
-    running = take_measures(pack(inbox.valid(), numeric), renamed, len(numeric))
-    return [inbox.upsert(running.select(CUSTOMER, attribute_name(numeric), *statistics), [CUSTOMER, ATTRIBUTE])]
+    return [inbox.upsert(pack(inbox.valid(), inbox.spec.numeric), [CUSTOMER], merged_with_stored, in_place=True)]
 
 
 def track_recent_statements(

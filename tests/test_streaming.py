@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskpanel.operators.latest import recent_changes
+from riskpanel.operators.running import statistics_by_attribute
 from riskpanel.plans.scoring import load_ensembles
 from riskpanel.queries import inputs, streams_sql
 from riskpanel.sources.keyed_table import KeyedTable
@@ -111,3 +112,12 @@ def test_the_feature_table_counts_a_batch_once_that_failed_halfway(spark, odd_di
     _run(job, spark, setup)
     counted = setup.table(spark, ["customer_id"]).read(["s_2_count"]).groupBy().sum().first()[0]
     assert counted + spark.read.parquet(f"{setup.output}/quarantine").count() == delivered.count()
+
+
+def test_running_statistics_are_kept_once_in_a_row_per_customer(scattered_spark, odd_dir, tmp_path):
+    delivered = inputs.delivered(scattered_spark, odd_dir, "train")
+    setup = replay(delivered, statements.track_history_statistics, str(tmp_path), EVEN_THIRDS)
+    stored = setup.table(scattered_spark, ["customer_id"]).read()
+    expected = run_sql(streams_sql.STREAM_HISTORY_STATS, odd_dir)
+    assert stored.count() == len(expected["customer_id"].unique()) and not list(tmp_path.rglob("*.delta"))
+    assert_same_table(statistics_by_attribute(stored).toArrow(), expected)
