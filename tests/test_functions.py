@@ -8,7 +8,7 @@ import pyarrow as pa
 
 from riskpanel.functions.arrays import constant_array
 from riskpanel.functions.dates import calendar_parts, strict_date
-from riskpanel.functions.numbers import denoised, half_precision, imputed, quoted
+from riskpanel.functions.numbers import denoised, denoised_half, half_precision, imputed, quoted
 from tests.made_up_tables import BAD_DATES, ODD_IDS
 
 
@@ -40,6 +40,14 @@ def test_half_precision_equals_a_cast_to_16_bits(spark):
     np.testing.assert_array_equal(_evaluate(spark, half_precision("x"), _floats()), expected)
 
 
+def test_denoising_to_half_precision_is_exact_with_little_arithmetic(spark):
+    with np.errstate(over="ignore"):
+        halves = (np.rint(_floats() * np.float32(100)) / np.float32(100)).astype(np.float16)
+    sql = denoised_half("x")
+    np.testing.assert_array_equal(_evaluate(spark, sql, _floats()), _without_infinities(halves.astype(np.float64)))
+    assert "log2" not in sql and "pow" not in sql
+
+
 def test_imputation_replaces_everything_that_is_not_a_number(spark):
     filled = _evaluate(spark, imputed("x", "float"), [None, math.nan, math.inf, -math.inf, 0.0, 2.5])
     assert filled.dtype == np.float32
