@@ -65,6 +65,18 @@ def test_a_pooled_account_costs_no_second_wide_scan(scattered_spark, odd_dir, pl
     assert len(re.findall(r"FileScan parquet \[[^\]]* more fields", executed)) == 1
 
 
+def test_all_generated_methods_of_the_features_are_small_enough_to_be_compiled(spark, odd_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    FeatureSet.full(CARD_STATEMENTS).profiles(inputs.valid(session, odd_dir, "test")).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_profiles_are_gathered_without_a_row_per_attribute(spark, odd_dir, plan_of):
+    plan = plan_of(FeatureSet.full(CARD_STATEMENTS).profiles(inputs.valid(spark, odd_dir, "test")))
+    assert "collect_list" in plan and "inline" not in plan
+
+
 def test_one_feature_reads_only_the_keys_and_its_attribute(spark, sample_dir, plan_of):
     features = FeatureSet.by_name(CARD_STATEMENTS, ["p_2_mean"])
     plan = plan_of(features.profiles(inputs.valid(spark, sample_dir, "test")))
