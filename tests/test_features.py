@@ -11,6 +11,7 @@ from riskpanel.operators.features import FeatureSet, FeatureSwitches, build_feat
 from riskpanel.operators.matrix import imputation_report, model_matrix, require_same_features
 from riskpanel.operators.statements import valid_statements
 from riskpanel.plans.feature_tables import refresh_feature_table
+from riskpanel.sources import keyed_table
 from riskpanel.spec import CARD_STATEMENTS, MissingColumnsError, PanelSpec
 from tests.comparison import assert_same_table
 
@@ -149,3 +150,11 @@ def test_refresh_equals_a_rebuild_and_rewrites_only_affected_customers(spark, st
     assert_same_table(refreshed.read().toArrow(), table.toArrow())
     (written,) = set(tmp_path.glob("rows-*")) - base_parts
     assert sorted(row.customer_id for row in spark.read.parquet(str(written)).collect()) == ["A", "B"]
+
+
+def test_a_refresh_stores_the_wide_rows_without_shuffling_them(statements, tmp_path, monkeypatch, capsys):
+    store = keyed_table.store
+    monkeypatch.setattr(keyed_table, "store", lambda rows, path: rows.explain() or store(rows, path))
+    refresh_feature_table(statements, statements, str(tmp_path), "base", FeatureSet.full(SPEC))
+    above_the_features, found, _ = capsys.readouterr().out.partition("profile")
+    assert found and "Exchange" not in above_the_features
